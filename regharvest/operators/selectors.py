@@ -1,0 +1,338 @@
+"""Selectors for the register's page layouts, held as data.
+
+A selector names an element by tag and class: ``has`` tests that the class
+attribute contains a substring (case-sensitive, not a CSS token test) and
+``exact`` that it equals a string. A *scope* is a chain of steps, outermost first,
+that must all be ancestors of the element in that order; a step is one
+selector (any ancestor) or a tuple of selectors that must be a direct
+parent-child chain, like ``a/b/c`` in XPath. Where a field takes a ``sel``,
+a tuple likewise means the element is the last link of such a chain.
+
+The class strings below are the register's own page class names; they must be
+matched exactly as written for the extraction to find the fields.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+
+@dataclass(frozen=True)
+class Sel:
+    """One element test: tag plus a class test."""
+
+    tag: str = "div"
+    has: str | None = None
+    exact: str | None = None
+    sib: int | None = None  # 1-based position among same-tag siblings
+
+    def classes(self):
+        return [c for c in (self.has, self.exact) if c]
+
+
+def has(cls: str, tag: str = "div") -> Sel:
+    return Sel(tag=tag, has=cls)
+
+
+def exact(cls: str, tag: str = "div") -> Sel:
+    return Sel(tag=tag, exact=cls)
+
+
+def tag(name: str, sib: int | None = None) -> Sel:
+    return Sel(tag=name, sib=sib)
+
+
+def second_div() -> Sel:
+    return Sel(tag="div", sib=2)
+
+
+@dataclass(frozen=True)
+class Cell:
+    """The value div of a labelled cell: the own text of the second child div
+    of the ``nth`` element matching ``marker`` within ``scope``."""
+
+    marker: Sel
+    scope: tuple = ()
+    nth: int = 1
+
+
+@dataclass(frozen=True)
+class Text:
+    """The own text of the ``nth`` element matching ``sel`` within ``scope``."""
+
+    sel: object
+    scope: tuple = ()
+    nth: int = 1
+
+
+@dataclass(frozen=True)
+class SiblingCell:
+    """The second child div of the parent of the first ``label`` element."""
+
+    label: Sel
+    scope: tuple = ()
+
+
+@dataclass(frozen=True)
+class Cells:
+    """Every cell value matching ``marker`` within ``scope``, in document order."""
+
+    marker: Sel
+    scope: tuple = ()
+
+
+@dataclass(frozen=True)
+class Texts:
+    """The own text of every element matching ``sel`` within ``scope``."""
+
+    sel: object
+    scope: tuple = ()
+
+
+@dataclass(frozen=True)
+class Exists:
+    """True when an element matching ``sel`` exists within ``scope``."""
+
+    sel: object
+    scope: tuple = ()
+
+
+@dataclass(frozen=True)
+class Count:
+    """How many elements match ``sel`` within ``scope``."""
+
+    sel: object
+    scope: tuple = ()
+
+
+@dataclass(frozen=True)
+class Rows:
+    """Repeated containers: elements matching ``row`` (a selector or a direct
+    chain ending at the row) within ``scope``. Each row's fields are resolved
+    inside that row only, and rows are numbered from 0 in document order."""
+
+    row: object
+    scope: tuple = ()
+    fields: dict = field(default_factory=dict)
+
+
+# -- the register's class names -----------------------------------------------
+
+SELECTED = exact("appTabSelected")
+CURRENT_EXACT = exact("appCategory Current")
+HISTORIC = exact("appCategory Historic")
+DIALOG_ROW = has("appDialogRepeaterRowContent")
+
+# Loaded markers of listing and search pages.
+FIRST_ROW = "appRepeaterRowContent appRowOdd appRowFirst"
+SEARCH_RESULT = "appItemSearchResult"
+RESULTS_BOX = "appSearchResultsChildren"
+RESULT_LABEL = "appReceiveFocus"
+PAGER = "appPagerContainerHeader"
+PAGER_PAGES = "appPages"
+NEXT_ENABLED = "appNext appNextEnabled"
+
+# General tab.
+HEADER_BOX = "appSingleLineNonBlank brViewLocalCompany-companyContextBox-item3"
+OVERSEAS_TABS = "brViewOverseasCompany-tabsBox"
+ENGLISH_NAME_LABEL = "appAttrLabelBox appCompanyName"
+GENERAL_MARKERS = {
+    "company_name_in_khmer": "NameInKhmer",
+    "original_entity_identifier": "OriginalVersionIdentifier",
+    "company_status": "Attribute-Status",
+    "incorporation_date": "brViewLocalCompany-tabsBox-detailsTab-details-hideAttributesBox-RegistrationDate",
+    "re_registration_date": "ReregistrationDate",
+    "tax_identification_number_tin": "brViewLocalCompany-tabsBox-detailsTab-details-tinBox-taxIdentificationNumber-TIN appAttribute",
+    "tax_registration_date": "TINRegistrationDate",
+    "annual_return_last_filed_on": "LatestAnnualFiling",
+}
+EMPLOYEE_MARKERS = {
+    "male": "TotalEmployeesMale",
+    "female": "TotalEmployeesFemale",
+    "number_of_cambodian_employees": "TotalCambodianEmployees",
+    "number_of_foreign_employees": "TotalForeignEmployees",
+}
+ACTIVITIES_BOX = (
+    "brViewLocalCompany-tabsBox-detailsTab-details-localDetailsBox-companyDetails-"
+    "localBusinessActivitiesBox-businessActivitiesBox-categorizerBoxBusinessActivities"
+)
+PREVIOUS_NAMES_BOX = (
+    "brViewLocalCompany-tabsBox-detailsTab-details-historicalInformationBox-"
+    "nameHistoryBox-previousEntityNames-previousEntityName"
+)
+
+# Parent tab: required fields first, then the optional jurisdiction details.
+PARENT_MARKERS = {
+    "full_name_of_parent_company": "Attribute-ParentCompanyName",
+    "address_of_parent_company": "postalAddressRoot",
+    "start_date": "StartDate",
+    "commercial_registration_number_of_parent_company": "Attribute-ParentRegistrationNumber",
+    "date_of_registration_of_parent_company": "Attribute-ParentRegistrationDate",
+    "country_of_registration_of_parent_company": "appDc-country",
+    "criminal_conduct_and_consent": "Attribute-ParentCompanyConsentYn",
+}
+PARENT_OPTIONAL = {"further_details_of_jurisdiction_of_parent_company": "Attribute-ParentJurisdictionDetails"}
+
+# Addresses tab.
+PHYSICAL_BOX = "brViewLocalCompany-tabsBox-addressesTab-roaBox-registeredOfficeAddressPhysicalBox"
+POSTAL_BOX = (
+    "brViewLocalCompany-tabsBox-addressesTab-roaBox-roaAdditionalAddressesBox-"
+    "registeredOfficeAddressPostalBox-registeredOfficeAddressPostal-withPostalIsPhysical-"
+    "withoutUpload-editAddress-categorizerBox"
+)
+POSTAL_HISTORY_BOX = POSTAL_BOX + "-postalAddresses"
+ADDRESS_CELL = "appAttribute address"
+DATE_CELL = "Date"
+
+# Directors tab.
+DIRECTOR_MARKERS = {
+    "name_khmer": "individualNameKhmer",
+    "name_english": "individualNameEnglish",
+    "postal_registered_office_address": "postalAddressRoot",
+    "telephone": "appPhoneNumber",
+    "chairman_of_the_board_of_directors": "ChairmanYn",
+}
+CEASED_MARKER = "Attribute-CeasedDate"
+
+
+# -- section specs --------------------------------------------------------------
+
+def general_fields():
+    out = {name: Cell(has(m)) for name, m in GENERAL_MARKERS.items()}
+    out["company_name_in_english"] = SiblingCell(exact(ENGLISH_NAME_LABEL), (SELECTED,))
+    return out
+
+
+def employee_fields():
+    return {name: Cell(has(m)) for name, m in EMPLOYEE_MARKERS.items()}
+
+
+def header_fields():
+    return {"header_label": Cell(has(HEADER_BOX))}
+
+
+def overseas_fields():
+    # box/ul/li[2]/a/span: the title of the second tab of the overseas tab box.
+    return {
+        "second_tab_titles": Texts((has(OVERSEAS_TABS), tag("ul"), tag("li", 2), tag("a"), tag("span")))
+    }
+
+
+def previous_name_fields():
+    box = (has(PREVIOUS_NAMES_BOX),)
+    return {
+        "names": Cells(has("appAttrText"), box),
+        "start_date": Cell(has("StartDate"), box),
+        "end_date": Cell(has("EndDate"), box),
+    }
+
+
+def activity_rows():
+    return Rows(
+        row=has("appRepeaterRowContent"),
+        scope=(has(ACTIVITIES_BOX),),
+        fields={
+            "objective": Text(exact("appAttrValue"), nth=1),
+            "main_business_activities": Text(exact("appAttrValue"), nth=2),
+        },
+    )
+
+
+def parent_fields():
+    scope = (SELECTED,)
+    out = {name: Cell(has(m), scope) for name, m in PARENT_MARKERS.items()}
+    out.update({name: Cell(has(m), scope) for name, m in PARENT_OPTIONAL.items()})
+    return out
+
+
+def physical_fields():
+    return {
+        "Physical_registered_office_address": Cell(
+            has(ADDRESS_CELL), (has("Current"), has("appPhysicalAddress"))
+        ),
+        "start_date": Cell(has("StartDate"), (has("Current"),)),
+    }
+
+
+def postal_fields():
+    box = (has("appPostalAddress"),)
+    return {
+        "postal_box_count": Count(has("appPostalAddress")),
+        "postal_registered_office_address": Cell(has(ADDRESS_CELL), box),
+        "start_date": Cell(has("StartDate"), box),
+        "contact_email": Cell(has("EntityEmailAddresses")),
+        "contact_telephone_number": Cell(has("appPhoneNumber")),
+    }
+
+
+def physical_history_rows():
+    return Rows(
+        row=DIALOG_ROW,
+        scope=(has(PHYSICAL_BOX), HISTORIC),
+        fields={
+            "physical_registered_office_address": Cell(has(ADDRESS_CELL)),
+            "start_date": Cell(has(DATE_CELL), nth=1),
+            "end_date": Cell(has(DATE_CELL), nth=2),
+        },
+    )
+
+
+def postal_history_rows():
+    return Rows(
+        row=(exact("appDialogRepeaterContent"), tag("div")),
+        scope=(has(POSTAL_BOX), HISTORIC, has(POSTAL_HISTORY_BOX)),
+        fields={
+            "postal_registered_office_address": Cell(has(ADDRESS_CELL)),
+            "start_date": Cell(has(DATE_CELL), nth=1),
+            "end_date": Cell(has(DATE_CELL), nth=2),
+        },
+    )
+
+
+def director_rows(former: bool):
+    fields = {name: Cell(has(m)) for name, m in DIRECTOR_MARKERS.items()}
+    if former:
+        fields["ceased"] = Cell(has(CEASED_MARKER))
+    return Rows(row=DIALOG_ROW, scope=(HISTORIC if former else CURRENT_EXACT,), fields=fields)
+
+
+def zip_director_fields():
+    return {name: Cells(has(m), (SELECTED,)) for name, m in DIRECTOR_MARKERS.items()}
+
+
+LABEL_SPAN = exact(RESULT_LABEL, tag="span")
+
+
+def listing_rows():
+    return Rows(row=LABEL_SPAN, scope=(exact(RESULTS_BOX),), fields={"label": Text(LABEL_SPAN)})
+
+
+def pager_fields():
+    return {
+        "current_page_text": Text((exact(PAGER_PAGES), tag("span")), (has(PAGER),)),
+        "linked_page_texts": Texts((exact(PAGER_PAGES), tag("a")), (has(PAGER),)),
+        "has_next": Exists((exact(NEXT_ENABLED), tag("a")), (has(PAGER),)),
+    }
+
+
+def search_fields():
+    # The label sits in a span inside the result link; the link's own text is
+    # used when it has any.
+    first_link = (has(FIRST_ROW), has(SEARCH_RESULT, tag="a"))
+    return {
+        "first_link": Exists(has(SEARCH_RESULT, tag="a"), (has(FIRST_ROW),)),
+        "first_link_text": Text(has(SEARCH_RESULT, tag="a"), (has(FIRST_ROW),)),
+        "first_link_span": Text(tag("span"), first_link),
+        "hits": Count(LABEL_SPAN, (exact(RESULTS_BOX),)),
+    }
+
+
+# Loaded marker of each tab: the element the capture waited for.
+READY_MARKERS = {
+    "listing": Exists(exact(FIRST_ROW)),
+    "search": Exists(has(SEARCH_RESULT, tag="a"), (has(FIRST_ROW),)),
+    "general": Exists((has("NameInKhmer"), second_div())),
+    "parent": Exists(has("Attribute-ParentCompanyName"), (SELECTED,)),
+    "addresses": Exists(has(ADDRESS_CELL), (has("Current"), has("appPhysicalAddress"))),
+    "directors": Exists(has("individualNameEnglish"), (SELECTED,)),
+}
