@@ -1,24 +1,28 @@
-"""Turn page HTML into a flat table of element nodes.
+"""Turn page HTML into an array of element nodes, one array per page.
 
 This is the only Python that runs on executors for page extraction. Each page
 is tokenised with the standard library's ``html.parser`` and rebuilt into a
 tree that tolerates untidy markup (unclosed ``<p>``/``<li>``, stray end tags,
-void elements). Every element becomes one row; all selection, cleaning and
-nesting then happens in Spark column expressions over these rows.
-
-Row layout (see ``NODE_FIELDS``):
-
-* ``node_no``  document (pre-)order of the element, 1-based; 0 is the page root
-* ``tag``      lower-case tag name, ``#root`` for the root row
-* ``cls``      the ``class`` attribute, or NULL when it is not one the caller keeps
-* ``sib_no``   1-based position among the parent's children with the same tag
-* ``text``     the element's own text up to its first child element, entities
-               decoded, NULL when empty
-* ``path``     the ancestors from the outermost down to the parent, each as
-               ``(node_no, tag, cls, sib_no)``
+void elements). The page keeps its row: the stage adds one column, ``nodes``,
+so it is a narrow map with no shuffle, and all selection, cleaning and nesting
+then happens in Spark column expressions over that array.
+
+Each node (see ``NODE_TYPE``) holds:
+
+* ``no``      1-based document (pre-)order; ``nodes[no - 1]`` is the node itself
+* ``tag``     lower-case tag name
+* ``cls``     the ``class`` attribute, ``''`` when absent
+* ``sib``     1-based position among the parent's children with the same tag
+* ``parent``  ``no`` of the parent element, 0 at the top
+* ``path``    ``no`` of every ancestor, outermost first
+* ``div2``    ``no`` of the element's second child ``div`` (the value of a
+              labelled cell), 0 when it has none
+* ``text``    the element's own text up to its first child element, entities
+              decoded, NULL when empty
+* ``full``    all descendant text, kept for ``a`` and ``span`` only
 
 Markup inside ``<script>``, ``<style>`` and comments is not markup: the parser
-reports it as data, and that data is dropped.
+reports it as data or comments, and both are dropped.
 """
 
 from __future__ import annotations
@@ -38,86 +42,83 @@ CLOSES_P = frozenset(
 )
 # Elements whose content is raw text rather than markup.
 RAW_TEXT_TAGS = frozenset(("script", "style"))
+# Elements whose whole descendant text is kept in ``full``.
+FULL_TEXT_TAGS = frozenset(("a", "span"))
 
-ENTRY_TYPE = pa.struct(
+NODE_TYPE = pa.struct(
     [
-        ("node_no", pa.int32()),
+        ("no", pa.int32()),
         ("tag", pa.string()),
         ("cls", pa.string()),
-        ("sib_no", pa.int32()),
+        ("sib", pa.int32()),
+        ("parent", pa.int32()),
+        ("path", pa.list_(pa.int32())),
+        ("div2", pa.int32()),
+        ("text", pa.string()),
+        ("full", pa.string()),
     ]
 )
-NODE_FIELDS = [
-    ("node_no", pa.int32()),
-    ("tag", pa.string()),
-    ("cls", pa.string()),
-    ("sib_no", pa.int32()),
-    ("text", pa.string()),
-    ("path", pa.list_(ENTRY_TYPE)),
-]
-NODE_DDL = (
-    "node_no INT, tag STRING, cls STRING, sib_no INT, text STRING, "
-    "path ARRAY<STRUCT<node_no: INT, tag: STRING, cls: STRING, sib_no: INT>>"
+NODES_DDL = (
+    "ARRAY<STRUCT<no: INT, tag: STRING, cls: STRING, sib: INT, parent: INT, "
+    "path: ARRAY<INT>, div2: INT, text: STRING, full: STRING>>"
 )
 
 
 class _Element:
-    __slots__ = ("node_no", "tag", "cls", "sib_no", "parts", "open_text", "child_counts", "emit")
+    __slots__ = ("no", "tag", "cls", "sib", "parent", "path", "div2", "parts", "open_text", "counts", "full")
 
-    def __init__(self, node_no, tag, cls, sib_no, emit):
-        self.node_no = node_no
+    def __init__(self, no, tag, cls, sib, parent, path):
+        self.no = no
         self.tag = tag
         self.cls = cls
-        self.sib_no = sib_no
+        self.sib = sib
+        self.parent = parent
+        self.path = path
+        self.div2 = 0
         self.parts = []
         self.open_text = True
-        self.child_counts = {}
-        self.emit = emit
+        self.counts = {}
+        self.full = [] if tag in FULL_TEXT_TAGS else None
 
 
 class _TreeBuilder(HTMLParser):
     """Collects elements in document order with their ancestor chain."""
 
-    def __init__(self, tags, keep_class):
+    def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.tags = tags
-        self.keep_class = keep_class
-        self.root = _Element(0, "#root", None, 1, True)
+        self.root = _Element(0, "#root", "", 1, 0, ())
         self.stack = [self.root]
-        self.rows = []  # (element, path tuple)
-        self.count = 0
+        self.elements = []
         self.raw_depth = 0
 
-    # -- tree shaping -------------------------------------------------
     def _pop_through(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 del self.stack[i:]
-                return True
-        return False
+                return
+        # A stray end tag with no open element of that name is ignored.
 
     def _open(self, tag, attrs, push):
         parent = self.stack[-1]
         parent.open_text = False
-        counts = parent.child_counts
-        sib = counts.get(tag, 0) + 1
-        counts[tag] = sib
-        self.count += 1
-        cls = None
+        sib = parent.counts.get(tag, 0) + 1
+        parent.counts[tag] = sib
+        if tag == "div" and sib == 2:
+            parent.div2 = len(self.elements) + 1
+        cls = ""
         for name, value in attrs:
             if name == "class":
-                cls = value if value is not None else ""
+                cls = value or ""
                 break
-        if cls is not None and not self.keep_class(cls):
-            cls = None
-        emit = self.tags is None or tag in self.tags
-        el = _Element(self.count, tag, cls, sib, emit)
-        if emit:
-            self.rows.append((el, tuple((a.node_no, a.tag, a.cls, a.sib_no) for a in self.stack[1:])))
+        path = parent.path + ((parent.no,) if parent.no else ())
+        el = _Element(len(self.elements) + 1, tag, cls, sib, parent.no, path)
+        self.elements.append(el)
         if push:
             self.stack.append(el)
 
     def handle_starttag(self, tag, attrs):
+        if self.raw_depth:
+            return
         if tag in CLOSES_P and any(e.tag == "p" for e in self.stack):
             self._pop_through("p")
         elif tag == "li":
@@ -128,17 +129,20 @@ class _TreeBuilder(HTMLParser):
                     break
                 if t in ("ul", "ol"):
                     break
-        push = tag not in VOID_TAGS
-        self._open(tag, attrs, push)
+        self._open(tag, attrs, tag not in VOID_TAGS)
         if tag in RAW_TEXT_TAGS:
-            self.raw_depth += 1
+            self.raw_depth = 1
 
     def handle_startendtag(self, tag, attrs):
+        if self.raw_depth:
+            return
         self._open(tag, attrs, False)
 
     def handle_endtag(self, tag):
-        if tag in RAW_TEXT_TAGS and self.raw_depth:
-            self.raw_depth -= 1
+        if self.raw_depth:
+            if tag not in RAW_TEXT_TAGS:
+                return
+            self.raw_depth = 0
         self._pop_through(tag)
 
     def handle_data(self, data):
@@ -147,80 +151,60 @@ class _TreeBuilder(HTMLParser):
         top = self.stack[-1]
         if top.open_text:
             top.parts.append(data)
+        for el in self.stack:
+            if el.full is not None:
+                el.full.append(data)
 
 
-def parse_page(html, tags=None, keep_class=None):
-    """Return the element rows of one page as a list of tuples in NODE_FIELDS order.
+def parse_page(html):
+    """Return the element nodes of one page as tuples in ``NODE_TYPE`` order.
 
-    ``tags`` limits which elements get a row (ancestors are always kept in
-    ``path``); ``keep_class`` is a predicate deciding which class values are
-    kept, the rest become NULL. Malformed input never raises: whatever was
-    built before the error is returned.
+    Malformed input never raises: whatever was built before the error is
+    returned, so one bad page cannot fail its task.
     """
-    keep = keep_class or (lambda c: True)
-    builder = _TreeBuilder(tags, keep)
+    builder = _TreeBuilder()
     try:
         builder.feed(html or "")
         builder.close()
     except Exception:
         pass
-    out = [(0, "#root", None, 1, None, ())]
-    for el, path in builder.rows:
+    out = []
+    for el in builder.elements:
         text = "".join(el.parts) if el.parts else None
-        out.append((el.node_no, el.tag, el.cls, el.sib_no, text or None, path))
+        full = "".join(el.full) if el.full else None
+        out.append((el.no, el.tag, el.cls, el.sib, el.parent, list(el.path), el.div2, text or None, full or None))
     return out
 
 
-def class_filter(substrings):
-    """Predicate keeping a class value that contains any of ``substrings``."""
-    subs = tuple(sorted(set(substrings)))
-    if not subs:
-        return lambda c: True
-    return lambda c: any(s in c for s in subs)
-
-
-def nodes_batches(batches, html_col, carry, tags, keep_substrings):
-    """``mapInArrow`` body: page batches in, node batches out.
-
-    ``carry`` names the input columns repeated on every node row.
-    """
-    keep = class_filter(keep_substrings) if keep_substrings is not None else None
-    tagset = frozenset(tags) if tags is not None else None
+def _nodes_array(pages):
+    """Build one Arrow ``list<NODE_TYPE>`` array from a list of HTML strings."""
+    cols = [[] for _ in range(9)]
+    paths = []
+    path_offsets = [0]
+    offsets = [0]
+    for html in pages:
+        nodes = parse_page(html) if html is not None else []
+        for node in nodes:
+            for i in (0, 1, 2, 3, 4, 6, 7, 8):
+                cols[i].append(node[i])
+            paths.extend(node[5])
+            path_offsets.append(len(paths))
+        offsets.append(offsets[-1] + len(nodes))
+    path_array = pa.ListArray.from_arrays(
+        pa.array(path_offsets, type=pa.int32()), pa.array(paths, type=pa.int32())
+    )
+    fields = list(NODE_TYPE)
+    arrays = []
+    for i, f in enumerate(fields):
+        arrays.append(path_array if i == 5 else pa.array(cols[i], type=f.type))
+    structs = pa.StructArray.from_arrays(arrays, fields=fields)
+    return pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), structs)
+
+
+def nodes_batches(batches, html_col, carry):
+    """``mapInArrow`` body: page batches in, the carried columns plus ``nodes`` out."""
     for batch in batches:
         pages = batch.column(html_col).to_pylist()
-        carried = [batch.column(c) for c in carry]
-        take = []
-        cols = {name: [] for name, _ in NODE_FIELDS}
-        offsets = [0]
-        flat = {"node_no": [], "tag": [], "cls": [], "sib_no": []}
-        for i, html in enumerate(pages):
-            for node_no, tag, cls, sib_no, text, path in parse_page(html, tagset, keep):
-                take.append(i)
-                cols["node_no"].append(node_no)
-                cols["tag"].append(tag)
-                cols["cls"].append(cls)
-                cols["sib_no"].append(sib_no)
-                cols["text"].append(text)
-                for a in path:
-                    flat["node_no"].append(a[0])
-                    flat["tag"].append(a[1])
-                    flat["cls"].append(a[2])
-                    flat["sib_no"].append(a[3])
-                offsets.append(len(flat["node_no"]))
-        idx = pa.array(take, type=pa.int32())
-        arrays = [c.take(idx) for c in carried]
-        entries = pa.StructArray.from_arrays(
-            [
-                pa.array(flat["node_no"], type=pa.int32()),
-                pa.array(flat["tag"], type=pa.string()),
-                pa.array(flat["cls"], type=pa.string()),
-                pa.array(flat["sib_no"], type=pa.int32()),
-            ],
-            fields=list(ENTRY_TYPE),
-        )
-        path = pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), entries)
-        for name, typ in NODE_FIELDS[:-1]:
-            arrays.append(pa.array(cols[name], type=typ))
-        arrays.append(path)
-        names = list(carry) + [n for n, _ in NODE_FIELDS]
-        yield pa.RecordBatch.from_arrays(arrays, names=names)
+        arrays = [batch.column(c) for c in carry]
+        arrays.append(_nodes_array(pages))
+        yield pa.RecordBatch.from_arrays(arrays, names=list(carry) + ["nodes"])
