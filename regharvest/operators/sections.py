@@ -329,10 +329,11 @@ def zipped_directors() -> Column:
 def search_section() -> Column:
     link = first(L.RESULT_LINK, within=(has(L.FIRST_ROW),))
     return let(
-        link["full"],
-        lambda label: F.struct(
-            label.alias("first_label"),
-            paren_id(label).alias("hit_id"),
+        link,
+        lambda a: F.struct(
+            a.isNotNull().alias("has_hit"),
+            a["full"].alias("first_label"),
+            paren_id(a["full"]).alias("hit_id"),
             count(L.LABEL_SPAN, within=(exact(L.RESULTS_BOX),)).alias("hits"),
         ),
     )
