@@ -156,3 +156,42 @@ def nested_as_json(df: DataFrame) -> DataFrame:
         *[json_text(F.col(c)).alias(c) if c in NESTED_FIELDS else F.col(c) for c in df.columns]
     )
 
+
+
+# -- incremental merge state --------------------------------------------------------
+#
+# A stream cannot rely on updates arriving in ``seq`` order, so the merge keeps,
+# per company and field, the newest present value *with its seq*:
+# ``struct(seq, v)``. Structs order by their first member, so ``greatest`` of
+# two states (and ``max`` over updates) keeps the value with the larger seq,
+# whatever the arrival order. Applying a batch twice changes nothing.
+
+def field_state(updates: DataFrame, seq: str = "seq") -> DataFrame:
+    """Per company, each field's newest present value as ``struct(seq, v)``."""
+    aggs = [
+        F.max(F.when(F.col(f).isNotNull(), F.struct(F.col(seq).alias("seq"), F.col(f).alias("v")))).alias(f)
+        for f in VALUE_FIELDS
+    ]
+    return updates.groupBy("company_id").agg(*aggs)
+
+
+def merge_state(old: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Combine two field states; the larger seq wins per field."""
+    if old is None:
+        return new
+    o, n = old.alias("o"), new.alias("n")
+    joined = o.join(n, F.col("o.company_id") == F.col("n.company_id"), "full")
+    return joined.select(
+        F.coalesce(F.col("n.company_id"), F.col("o.company_id")).alias("company_id"),
+        *[F.greatest(F.col(f"o.{f}"), F.col(f"n.{f}")).alias(f) for f in VALUE_FIELDS],
+    )
+
+
+def apply_state(store: DataFrame, state: DataFrame) -> DataFrame:
+    """The store with every field that the state holds overwritten."""
+    o, s = store.select(*RECORD_FIELDS).alias("o"), state.alias("s")
+    joined = o.join(s, F.col("o.company_id") == F.col("s.company_id"), "full")
+    return joined.select(
+        F.coalesce(F.col("s.company_id"), F.col("o.company_id")).alias("company_id"),
+        *[F.coalesce(F.col(f"s.{f}.v"), F.col(f"o.{f}")).alias(f) for f in VALUE_FIELDS],
+    )
