@@ -23,7 +23,7 @@ from regharvest.functions.selectors import any_match, exact, has, has_cell
 # Ship the parser with each task, so executors need no installed copy of it.
 cloudpickle.register_pickle_by_value(html_module)
 
-PAGE_COLUMNS = ("capture_id", "visit_id", "request_key", "tab", "page_no", "url", "captured_at", "loaded_at")
+PAGE_COLUMNS = ("capture_id", "visit_id", "request_key", "tab", "page_no", "captured_at", "loaded_at")
 
 
 def parse_pages(captures: DataFrame, carry=PAGE_COLUMNS) -> DataFrame:
