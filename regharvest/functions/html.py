@@ -28,6 +28,7 @@ reports it as data or comments, and both are dropped.
 from __future__ import annotations
 
 from html.parser import HTMLParser
+from itertools import accumulate, chain
 
 import pyarrow as pa
 
@@ -172,33 +173,32 @@ def parse_page(html):
     for el in builder.elements:
         text = "".join(el.parts) if el.parts else None
         full = "".join(el.full) if el.full else None
-        out.append((el.no, el.tag, el.cls, el.sib, el.parent, list(el.path), el.div2, text or None, full or None))
+        out.append((el.no, el.tag, el.cls, el.sib, el.parent, el.path, el.div2, text or None, full or None))
     return out
 
 
 def _nodes_array(pages):
-    """Build one Arrow ``list<NODE_TYPE>`` array from a list of HTML strings."""
-    cols = [[] for _ in range(9)]
-    paths = []
-    path_offsets = [0]
-    offsets = [0]
+    """Build one Arrow ``list<NODE_TYPE>`` array from a list of HTML strings.
+
+    Rows are transposed into columns with ``zip`` and flattened with
+    ``itertools``, so the per-node work stays in C.
+    """
+    rows, counts = [], []
     for html in pages:
         nodes = parse_page(html) if html is not None else []
-        for node in nodes:
-            for i in (0, 1, 2, 3, 4, 6, 7, 8):
-                cols[i].append(node[i])
-            paths.extend(node[5])
-            path_offsets.append(len(paths))
-        offsets.append(offsets[-1] + len(nodes))
+        rows.extend(nodes)
+        counts.append(len(nodes))
+    fields = list(NODE_TYPE)
+    cols = list(zip(*rows)) if rows else [()] * len(fields)
+    paths = cols[5]
+    path_offsets = pa.array(list(accumulate(map(len, paths), initial=0)), type=pa.int32())
     path_array = pa.ListArray.from_arrays(
-        pa.array(path_offsets, type=pa.int32()), pa.array(paths, type=pa.int32())
+        path_offsets, pa.array(list(chain.from_iterable(paths)), type=pa.int32())
     )
-    fields = list(NODE_TYPE)
-    arrays = []
-    for i, f in enumerate(fields):
-        arrays.append(path_array if i == 5 else pa.array(cols[i], type=f.type))
+    arrays = [path_array if i == 5 else pa.array(cols[i], type=f.type) for i, f in enumerate(fields)]
     structs = pa.StructArray.from_arrays(arrays, fields=fields)
-    return pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), structs)
+    offsets = pa.array(list(accumulate(counts, initial=0)), type=pa.int32())
+    return pa.ListArray.from_arrays(offsets, structs)
 
 
 def nodes_batches(batches, html_col, carry):

@@ -13,13 +13,40 @@ pages are matched.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NODES = "nodes"
 
+_built: dict = {}
+_built_for: list = [None]
+
+
+def per_context(fn):
+    """Build a column expression once per Spark context and reuse it.
+
+    The extraction expressions are large trees, and building one from Python
+    takes thousands of calls into the JVM; the result is immutable, so every
+    query of the same context can share it.
+    """
+
+    @functools.wraps(fn)
+    def wrapper(*args):
+        sc = SparkContext._active_spark_context
+        if sc is not _built_for[0]:
+            _built.clear()
+            _built_for[0] = sc
+        key = (fn.__module__, fn.__qualname__, args)
+        if key not in _built:
+            _built[key] = fn(*args)
+        return _built[key]
+
+    return wrapper
+
 
 @dataclass(frozen=True)
 class Sel:

@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from regharvest.functions import html as html_module
 from regharvest.functions import layout as L
 from regharvest.functions.html import NODES_DDL, nodes_batches
-from regharvest.functions.selectors import any_match, exact, has, has_cell
+from regharvest.functions.selectors import any_match, exact, has, has_cell, per_context
 
 # Ship the parser with each task, so executors need no installed copy of it.
 cloudpickle.register_pickle_by_value(html_module)
@@ -26,11 +26,24 @@ cloudpickle.register_pickle_by_value(html_module)
 PAGE_COLUMNS = ("capture_id", "visit_id", "request_key", "tab", "page_no", "captured_at", "loaded_at")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over the cluster's cores before a CPU-bound stage.
+
+    A large input already arrives in many scan partitions and is left alone
+    (no shuffle); a small table stored in a few row groups would otherwise
+    parse on only a few cores.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def parse_pages(captures: DataFrame, carry=PAGE_COLUMNS) -> DataFrame:
     """Add ``nodes`` (the page's elements) and drop ``html``; other carried
     columns are kept unchanged."""
     cols = [c for c in carry if c in captures.columns]
-    src = captures.select(*cols, "html")
+    src = spread(captures.select(*cols, "html"))
     fields = [f for f in src.schema.fields if f.name != "html"]
     schema = StructType(fields + [StructField("nodes", DataType.fromDDL(NODES_DDL))])
 
@@ -40,9 +53,11 @@ def parse_pages(captures: DataFrame, carry=PAGE_COLUMNS) -> DataFrame:
     return src.mapInArrow(run, schema)
 
 
-def ready_marker(tab: Column) -> Column:
+@per_context
+def ready_marker() -> Column:
     """True when the page holds its tab's loaded marker, the element the
     capture waited for before taking the snapshot."""
+    tab = F.col("tab")
     return (
         F.when(tab == "listing", any_match(exact(L.FIRST_ROW)))
         .when(tab == "search", any_match(L.RESULT_LINK, within=(has(L.FIRST_ROW),)))
@@ -59,7 +74,7 @@ def ready_marker(tab: Column) -> Column:
 
 def ready_pages(pages: DataFrame) -> DataFrame:
     """One row per parsed page with its ``ready`` flag."""
-    return pages.withColumn("ready", F.coalesce(ready_marker(F.col("tab")), F.lit(False)))
+    return pages.withColumn("ready", F.coalesce(ready_marker(), F.lit(False)))
 
 
 def dedup_captures(df: DataFrame) -> DataFrame:

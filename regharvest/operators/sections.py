@@ -29,6 +29,7 @@ from regharvest.functions.selectors import (
     first,
     has,
     nodes_col,
+    per_context,
     rows,
     tag,
 )
@@ -139,6 +140,7 @@ def previous_names() -> Column:
     return let(s, lambda v: F.when(F.size(v["names"]) > 0, v))
 
 
+@per_context
 def general_section() -> Column:
     acts = activities()
     return let(
@@ -164,6 +166,7 @@ def general_section() -> Column:
 
 # -- parent tab -----------------------------------------------------------------
 
+@per_context
 def parent_section() -> Column:
     scope = (L.SELECTED,)
     markers = {**L.PARENT_MARKERS, **L.PARENT_OPTIONAL_MARKERS}
@@ -197,6 +200,7 @@ def _history_rows(row_nodes: Column, address_name: str) -> Column:
     )
 
 
+@per_context
 def addresses_section() -> Column:
     physical = F.struct(
         cell(has(L.ADDRESS_CELL), within=(has(L.CURRENT), has(L.PHYSICAL_ADDRESS))).alias(
@@ -277,6 +281,7 @@ def _director_rows(row_nodes: Column, former: bool) -> Column:
     return F.transform(row_nodes, one)
 
 
+@per_context
 def directors_section() -> Column:
     raw = F.struct(
         _director_rows(rows(has(L.DIALOG_ROW), within=(exact(L.CURRENT_EXACT),)), False).alias("current"),
@@ -295,6 +300,7 @@ def directors_section() -> Column:
     )
 
 
+@per_context
 def zipped_directors() -> Column:
     """The older positional director rule: the k-th cell of each field across
     the whole selected tab forms director k, for k below the number of current
@@ -326,6 +332,7 @@ def zipped_directors() -> Column:
 
 # -- search and listing pages ------------------------------------------------------
 
+@per_context
 def search_section() -> Column:
     link = first(L.RESULT_LINK, within=(has(L.FIRST_ROW),))
     return let(
@@ -339,11 +346,13 @@ def search_section() -> Column:
     )
 
 
+@per_context
 def listing_labels() -> Column:
     """Result labels of a listing page, in document order."""
     return F.transform(find(L.LABEL_SPAN, within=(exact(L.RESULTS_BOX),)), lambda s: s["text"])
 
 
+@per_context
 def pager() -> Column:
     scope = (has(L.PAGER),)
     pages_box = (exact(L.PAGER_PAGES),)

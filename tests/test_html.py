@@ -9,7 +9,7 @@ def test_tree_and_pointers():
     nodes = parse_page('<div class="a"><div>L</div><div>V</div></div>')
     outer, label, value = nodes
     assert outer[:5] == (1, "div", "a", 1, 0)
-    assert label[5] == [1] and value[5] == [1]
+    assert list(label[5]) == [1] and list(value[5]) == [1]
     assert value[3] == 2 and outer[6] == 3  # div2 points at the value div
     assert (label[7], value[7]) == ("L", "V")
 
