@@ -81,3 +81,4 @@ def dedup_captures(df: DataFrame) -> DataFrame:
     """One row per capture_id. Copies of a snapshot are identical, so callers
     apply this to small extracted rows rather than to raw HTML."""
     return df.dropDuplicates(["capture_id"])
+

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from regharvest.operators import listing as LS
 from regharvest.operators.hosts import filter_hosts
+from regharvest.storage import materialize
 from regharvest.operators.ledger import (
     FIRST_POSITION,
     END_POSITION,
@@ -37,7 +38,7 @@ def plan_harvest(captures: DataFrame, allowed_hosts: DataFrame) -> DataFrame:
     listing = filter_hosts(
         captures.where((F.col("request_key") == "000") & (F.col("tab") == "listing")), allowed_hosts
     )
-    return LS.harvest_walks(LS.listing_pages(listing))
+    return LS.harvest_walks(materialize(LS.listing_pages(listing)))
 
 
 def write_packed_ids(walks: DataFrame, path: str) -> None:
@@ -82,7 +83,7 @@ def plan_fetch_by_id(
     """
     pending = pending_work(id_lists, done_log).select(F.col("company_id").alias("request_key")).distinct()
     pages = filter_hosts(captures.join(pending, "request_key", "left_semi"), allowed_hosts)
-    v = with_rejects(visits(visit_pages(pages))).where(F.col("kind") == "lookup")
+    v = materialize(with_rejects(visits(visit_pages(pages))).where(F.col("kind") == "lookup"))
     recs = typed_records(v)
     latest = recs.groupBy("request_key").agg(
         F.max_by(F.struct(*[F.col(f) for f in VALUE_FIELDS]), F.col("visit_id")).alias("r")
@@ -128,8 +129,8 @@ def plan_fetch_by_position(
         F.col("ordinal").cast("string").alias("request_key")
     )
     pages = filter_hosts(captures.join(pending, "request_key", "left_semi"), allowed_hosts)
-    v = with_rejects(visits(visit_pages(pages))).where(
-        (F.col("kind") == "position") & ~F.col("is_overseas")
+    v = materialize(
+        with_rejects(visits(visit_pages(pages))).where((F.col("kind") == "position") & ~F.col("is_overseas"))
     )
     recs = typed_records(v)
     records = recs.select(*RECORD_FIELDS, F.col("visit_id").alias("seq"))

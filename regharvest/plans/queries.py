@@ -15,6 +15,7 @@ from regharvest.operators import ledger as LG
 from regharvest.operators import listing as LS
 from regharvest.operators import sections as S
 from regharvest.operators.hosts import filter_hosts
+from regharvest.storage import materialize
 from regharvest.operators.store import nested_as_json, record_changes, take_first, upsert_records
 from regharvest.operators.store import export_shape
 from regharvest.operators.visits import assemble_company, split_rejects, visit_pages, visits, with_rejects
@@ -32,11 +33,11 @@ def _table(spark, data_dir, name):
 
 
 def _listing(spark, data_dir):
-    return LS.listing_pages(_captures(spark, data_dir))
+    return materialize(LS.listing_pages(_captures(spark, data_dir)))
 
 
 def _visits(spark, data_dir):
-    return with_rejects(visits(visit_pages(_captures(spark, data_dir))))
+    return materialize(with_rejects(visits(visit_pages(_captures(spark, data_dir)))))
 
 
 def _merged_store(spark, data_dir):
@@ -157,11 +158,11 @@ def extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- listings --------------------------------------------------------------------------
 
 def listing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return LS.listing_ids(_listing(spark, data_dir))
+    return LS.listing_ids(LS.listing_pages(_captures(spark, data_dir)))
 
 
 def listing_pager(spark: SparkSession, data_dir: str) -> DataFrame:
-    return LS.listing_pager(_listing(spark, data_dir))
+    return LS.listing_pager(LS.listing_pages(_captures(spark, data_dir)))
 
 
 def walk_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,11 +174,11 @@ def lookup_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return LS.search_listing(LS.listing_ids(_listing(spark, data_dir)), "000")
+    return LS.search_listing(LS.listing_ids(LS.listing_pages(_captures(spark, data_dir))), "000")
 
 
 def label_id_rule_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    return LS.label_id_rule_disagreement(LS.listing_ids(_listing(spark, data_dir)))
+    return LS.label_id_rule_disagreement(LS.listing_ids(LS.listing_pages(_captures(spark, data_dir))))
 
 
 def harvest_listing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +194,7 @@ def position_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_listed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.approx_listed_ids(LS.listing_ids(_listing(spark, data_dir)))
+    return R.approx_listed_ids(LS.listing_ids(LS.listing_pages(_captures(spark, data_dir))))
 
 
 # -- ledgers ---------------------------------------------------------------------------
