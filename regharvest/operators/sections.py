@@ -34,6 +34,7 @@ from regharvest.functions.selectors import (
     tag,
 )
 from regharvest.functions.text import blank_to_null, legacy_paren_id, paren_id
+from regharvest.operators.arrays import zip_fields
 from regharvest.operators.pages import dedup_captures, parse_pages, ready_pages
 from regharvest.schema import EMPLOYEE_FIELDS, PARENT_FIELDS, SCALAR_FIELDS
 
@@ -301,33 +302,18 @@ def directors_section() -> Column:
 
 
 @per_context
-def zipped_directors() -> Column:
-    """The older positional director rule: the k-th cell of each field across
-    the whole selected tab forms director k, for k below the number of current
-    director rows. NULL when any field list is shorter than that."""
+def director_lists() -> Column:
+    """For the older positional rule: the number of current director rows and,
+    per field, every matching cell's value under the selected tab in document
+    order, former directors included."""
     n_rows = F.size(rows(has(L.DIALOG_ROW), within=(exact(L.CURRENT_EXACT),)))
-    lists = F.struct(
+    return F.struct(
+        n_rows.alias("n"),
         *[
             F.transform(cells(has(m), within=(L.SELECTED,)), lambda v: v["text"]).alias(n)
             for n, m in L.DIRECTOR_MARKERS.items()
-        ]
+        ],
     )
-    def build(z):
-        shortest = F.array_min(F.array(*[F.size(z["lists"][n]) for n in DIRECTOR_NAMES]))
-        positions = F.when(z["n"] > 0, F.sequence(F.lit(0), z["n"] - 1)).otherwise(
-            F.array().cast("array<int>")
-        )
-        return F.when(
-            shortest >= z["n"],
-            F.transform(
-                positions,
-                lambda k: F.struct(
-                    k.alias("row_no"), *[F.get(z["lists"][n], k).alias(n) for n in DIRECTOR_NAMES]
-                ),
-            ),
-        )
-
-    return let(F.struct(n_rows.alias("n"), lists.alias("lists")), build)
 
 
 # -- search and listing pages ------------------------------------------------------
@@ -505,10 +491,11 @@ def former_directors(captures: DataFrame) -> DataFrame:
 
 
 def zip_director_fields(captures: DataFrame) -> DataFrame:
-    d = _director_pages(captures, {"zipped": zipped_directors})
-    return d.select("capture_id", "visit_id", F.inline("zipped")).select(
-        "capture_id", "visit_id", F.col("row_no").cast("int").alias("row_no"), *DIRECTOR_NAMES
-    )
+    """Directors by the older positional rule: the k-th cell of each field
+    across the whole tab forms director k; a later value shifts into the gap
+    a missing cell leaves, and a tab with a short list gives no rows."""
+    d = _director_pages(captures, {"lists": director_lists}).select("capture_id", "visit_id", "lists.*")
+    return zip_fields(d, "n", DIRECTOR_NAMES, keep=["capture_id", "visit_id"])
 
 
 def first_hit(captures: DataFrame) -> DataFrame:

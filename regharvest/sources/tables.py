@@ -130,3 +130,21 @@ __all__ = [
     "validate_packed_ids",
     "duplicate_deliveries",
 ]
+
+
+def read_html_files(spark: SparkSession, path: str, glob: str = "*.html") -> DataFrame:
+    """Saved HTML pages from a folder (recursively), one row per file: the
+    file's path, its modification time as ``captured_at`` and its text as
+    ``html``. Pages saved outside the capture table can be put through the
+    same extraction after the caller adds visit, tab and page columns."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true")
+        .load(path)
+    )
+    return files.select(
+        F.col("path"),
+        F.col("modificationTime").alias("captured_at"),
+        F.decode(F.col("content"), "UTF-8").alias("html"),
+    )

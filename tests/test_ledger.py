@@ -54,3 +54,31 @@ def test_compact_and_append(spark):
     finished = spark.createDataFrame([("a",), ("c",), ("c",)], "company_id STRING")
     new = [r["company_id"] for r in new_ledger_entries(finished, ledger).collect()]
     assert new == ["c"]
+
+
+def test_zip_fields_refuses_short_lists(spark):
+    from regharvest.operators.arrays import short_rows, zip_fields
+
+    df = spark.createDataFrame(
+        [(1, 2, ["a", "b", "x"], ["1", "2"]), (2, 2, ["a"], ["1", "2"]), (3, 0, [], [])],
+        "id INT, n INT, names ARRAY<STRING>, phones ARRAY<STRING>",
+    )
+    got = [(r["id"], r["row_no"], r["names"], r["phones"]) for r in zip_fields(df, "n", ["names", "phones"], ["id"]).collect()]
+    assert sorted(got) == [(1, 0, "a", "1"), (1, 1, "b", "2")]
+    assert [r["id"] for r in short_rows(df, "n", ["names", "phones"], ["id"]).collect()] == [2]
+
+
+def test_read_html_files(spark, scratch):
+    import os
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i, body in enumerate(["<div class='appAttrValue'>é &amp; x</div>", "<p>two"]):
+        with open(os.path.join(folder, f"p{i}.html"), "w", encoding="utf-8") as f:
+            f.write(body)
+    with open(os.path.join(folder, "skip.txt"), "w") as f:
+        f.write("not a page")
+    from regharvest.sources.tables import read_html_files
+
+    rows = sorted(r["html"] for r in read_html_files(spark, folder).collect())
+    assert rows == ["<div class='appAttrValue'>é &amp; x</div>", "<p>two"]
