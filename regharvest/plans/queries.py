@@ -313,3 +313,13 @@ def overseas_parent_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_listing_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.store_listing_reconcile(_merged_store(spark, data_dir), _listing(spark, data_dir))
+
+
+# -- loader reports -----------------------------------------------------------------------
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.late_arrivals(_captures(spark, data_dir))
+
+
+def host_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.host_mix(_captures(spark, data_dir), _table(spark, data_dir, "allowed_hosts"))

@@ -271,3 +271,35 @@ def search_hit_mismatch(v: DataFrame) -> DataFrame:
         F.col("header_id").isNotNull() & (F.col("header_id") != F.col("request_key"))
     )
     return lookups.where(differs)
+
+
+def late_arrivals(captures: DataFrame, late_after_hours: float = 1.0) -> DataFrame:
+    """Per tab: snapshots, how many reached the table more than
+    ``late_after_hours`` after they were taken, and the delay's 95th
+    percentile and maximum in seconds. Sizes how long a stream must keep a
+    visit's sections staged. Copies of a snapshot count once."""
+    snaps = captures.groupBy("tab", "capture_id").agg(
+        F.min("captured_at").alias("captured_at"), F.min("loaded_at").alias("loaded_at")
+    )
+    delay = F.col("loaded_at").cast("double") - F.col("captured_at").cast("double")
+    return snaps.groupBy("tab").agg(
+        F.count(F.lit(1)).cast("bigint").alias("captures"),
+        F.count(F.when(delay > late_after_hours * 3600, True)).cast("bigint").alias("late"),
+        F.percentile_approx(delay, 0.95, 10000).cast("bigint").alias("p95_delay_seconds"),
+        F.max(delay).cast("bigint").alias("max_delay_seconds"),
+    )
+
+
+def host_mix(captures: DataFrame, allowed_hosts: DataFrame) -> DataFrame:
+    """Snapshots per URL host (lower case, NULL when the URL cannot be parsed)
+    with whether the host is allowed; look-alike hosts show up here."""
+    from regharvest.functions.text import host_suffixes, url_host
+
+    suffixes = allowed_hosts.select(F.lower("host_suffix").alias("suffix")).distinct()
+    hosts = captures.select("capture_id", url_host(F.col("url")).alias("host")).distinct()
+    per_host = hosts.groupBy("host").agg(F.count(F.lit(1)).cast("bigint").alias("captures"))
+    candidates = per_host.select("host", F.explode(host_suffixes(F.col("host"))).alias("suffix"))
+    allowed = candidates.join(suffixes, "suffix", "left_semi").select("host").distinct().withColumn("allowed", F.lit(True))
+    return per_host.join(allowed, "host", "left").select(
+        "host", "captures", F.coalesce("allowed", F.lit(False)).alias("allowed")
+    )
