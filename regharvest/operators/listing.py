@@ -85,10 +85,11 @@ def walked_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def walk_summary(walked: DataFrame) -> DataFrame:
+def walk_summary(walked: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """One row per listing visit: pages walked, last page, completeness and
-    the number of distinct ready pages."""
-    return walked.groupBy("visit_id").agg(
+    the number of distinct ready pages. With ``pages``, visits none of whose
+    pages is ready are kept too (nothing walked, not complete)."""
+    summary = walked.groupBy("visit_id").agg(
         F.count(F.when(F.col("walked"), True)).cast("int").alias("pages_walked"),
         F.max(F.when(F.col("walked"), F.col("page_no"))).cast("int").alias("last_page"),
         F.coalesce(
@@ -97,10 +98,21 @@ def walk_summary(walked: DataFrame) -> DataFrame:
         F.countDistinct("page_no").cast("int").alias("captured_pages"),
         F.min(F.when(F.col("walked"), F.col("captured_at"))).alias("walk_start"),
     )
+    if pages is None:
+        return summary
+    every = pages.select("visit_id").distinct()
+    return every.join(summary, "visit_id", "left").select(
+        "visit_id",
+        F.coalesce("pages_walked", F.lit(0)).cast("int").alias("pages_walked"),
+        "last_page",
+        F.coalesce("complete", F.lit(False)).alias("complete"),
+        F.coalesce("captured_pages", F.lit(0)).cast("int").alias("captured_pages"),
+        "walk_start",
+    )
 
 
 def walk_listing(pages: DataFrame) -> DataFrame:
-    return walk_summary(walked_pages(pages)).select(
+    return walk_summary(walked_pages(pages), pages).select(
         "visit_id", "pages_walked", "last_page", "complete", "captured_pages"
     )
 
@@ -157,13 +169,13 @@ def harvest_walks(pages: DataFrame) -> DataFrame:
         ).alias("parts"),
         F.sum(F.when(F.col("walked"), F.col("n_ids")).otherwise(0)).cast("bigint").alias("id_count"),
     )
-    summary = walk_summary(walked)
-    return summary.join(packed, "visit_id").select(
+    summary = walk_summary(walked, pages)
+    return summary.join(packed, "visit_id", "left").select(
         "visit_id",
         "pages_walked",
         "complete",
-        "id_count",
-        F.array_join(F.transform("parts", lambda p: p["ids"]), ",").alias("company_ids"),
+        F.coalesce("id_count", F.lit(0)).cast("bigint").alias("id_count"),
+        F.coalesce(F.array_join(F.transform("parts", lambda p: p["ids"]), ","), F.lit("")).alias("company_ids"),
     )
 
 

@@ -31,6 +31,28 @@ from regharvest.operators.visits import split_rejects, typed_records, visit_page
 from regharvest.schema import RECORD_FIELDS, VALUE_FIELDS
 
 
+# -- checking inputs ------------------------------------------------------------------
+
+def run_scan_captures(captures: DataFrame, out: str) -> DataFrame:
+    """Write the valid snapshots (one per capture_id) and the quarantined rows
+    with their reason; returns the valid ones as written."""
+    from regharvest.sources.tables import scan_captures
+
+    valid, quarantine = scan_captures(captures)
+    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    valid.write.mode("overwrite").parquet(f"{out}/captures")
+    return valid.sparkSession.read.parquet(f"{out}/captures")
+
+
+def run_validate_packed_ids(id_lists: DataFrame, out: str) -> DataFrame:
+    """Write the packed id items set aside, with their reason."""
+    from regharvest.sources.tables import validate_packed_ids
+
+    bad = validate_packed_ids(id_lists)
+    bad.write.mode("overwrite").parquet(f"{out}/invalid_ids")
+    return bad.sparkSession.read.parquet(f"{out}/invalid_ids")
+
+
 # -- harvesting listing ids --------------------------------------------------------
 
 def plan_harvest(captures: DataFrame, allowed_hosts: DataFrame) -> DataFrame:

@@ -47,3 +47,12 @@ def test_fetch_by_position_writes_a_complete_snapshot(spark, scratch, data_root)
     latest = J.latest_store_snapshot(spark, f"{scratch}/store")
     assert latest is not None and spark.read.parquet(latest).count() == merged.count() >= store.count()
     assert spark.read.text(f"{scratch}/ordinals").count() >= 0
+
+
+def test_scan_and_validate_writers(spark, scratch, data_root):
+    d = os.path.join(data_root, "odd")
+    caps = read_table(spark, d, "captures")
+    valid = J.run_scan_captures(caps, f"{scratch}/scan")
+    assert valid.count() == caps.select("capture_id").distinct().count() - spark.read.parquet(f"{scratch}/scan/quarantine").select("capture_id").distinct().count()
+    bad = J.run_validate_packed_ids(read_table(spark, d, "id_lists"), f"{scratch}/ids")
+    assert set(r["reason"] for r in bad.collect()) <= {"empty", "blank", "not_digits", "repeat"}

@@ -61,3 +61,15 @@ def test_search_and_rule_disagreement(spark):
     assert LS.search_listing(ids, "").count() == 2
     dis = LS.label_id_rule_disagreement(ids).collect()
     assert [(r["company_id"], r["legacy_id"]) for r in dis] == [("0003", "Y")]
+
+
+def test_visits_without_ready_pages_still_report(spark):
+    from pagekit import page
+
+    unloaded = page('<div class="appSearchResultsChildren"></div>', "Search")
+    rows = [(1, 500, "000", "listing", unloaded, 1), (2, 100, "000", "listing", listing(1, labels(1, 1), False), 1)]
+    pages = LS.listing_pages(captures(spark, rows))
+    walks = {r["visit_id"]: (r["pages_walked"], r["last_page"], r["complete"], r["captured_pages"]) for r in LS.walk_listing(pages).collect()}
+    assert walks == {500: (0, None, False, 0), 100: (1, 1, True, 1)}
+    harvest = {r["visit_id"]: (r["id_count"], r["company_ids"]) for r in LS.harvest_walks(pages).collect()}
+    assert harvest == {500: (0, ""), 100: (1, "00000001")}
