@@ -364,13 +364,15 @@ SECTION_BUILDERS = {
 }
 
 
-def section_pages(captures: DataFrame, tabs, extra=None) -> DataFrame:
+def section_pages(captures: DataFrame, tabs, extra=None, dedup: bool = True) -> DataFrame:
     """Parse the captures of ``tabs`` once and extract each page's section.
 
-    Returns one row per capture_id with the page columns, ``ready`` and one
-    struct column per requested tab (NULL on pages of other tabs). ``extra``
-    maps more column names to Column builders evaluated on the same parse.
-    Copies of a snapshot are dropped after extraction, on small rows.
+    Returns the page columns, ``ready`` and one struct column per requested
+    tab (NULL on pages of other tabs). ``extra`` maps more column names to
+    Column builders evaluated on the same parse. With ``dedup`` copies of a
+    snapshot are dropped after extraction, on small rows, leaving one row per
+    capture_id; callers that only aggregate by visit can skip that shuffle,
+    since identical copies cannot change a minimum or a maximum.
     """
     tabs = list(tabs)
     pages = ready_pages(parse_pages(captures.where(F.col("tab").isin(*tabs))))
@@ -380,7 +382,8 @@ def section_pages(captures: DataFrame, tabs, extra=None) -> DataFrame:
             cols.append(F.when(F.col("tab") == t, SECTION_BUILDERS[t]()).alias(t))
     for name, build in (extra or {}).items():
         cols.append(build().alias(name))
-    return dedup_captures(pages.select(*cols))
+    out = pages.select(*cols)
+    return dedup_captures(out) if dedup else out
 
 
 def general_pages(captures: DataFrame) -> DataFrame:

@@ -22,8 +22,10 @@ DETAIL_TABS = ["general", "parent", "addresses", "directors"]
 
 
 def visit_pages(captures: DataFrame) -> DataFrame:
-    """Parsed visit pages (not listings), one row per capture_id, with sections."""
-    return section_pages(captures, VISIT_TABS)
+    """Parsed visit pages (not listings) with their sections. Copies of a
+    snapshot are kept: :func:`visits` picks per tab by smallest capture_id and
+    takes minima and maxima, which copies cannot change."""
+    return section_pages(captures, VISIT_TABS, dedup=False)
 
 
 def _pick(tab: str, ready_only: bool = True):

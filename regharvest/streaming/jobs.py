@@ -62,8 +62,10 @@ def _touched_visits(spark: SparkSession, root: str, batch_id: int, touched) -> D
     buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
     staged = read_batches(spark, root, "staged", schema, ["bucket"], upto=batch_id)
     rows = staged.where(F.col("bucket").isin(buckets)).join(touched.select("visit_id"), "visit_id", "left_semi")
-    rows = rows.drop("batch_id", "bucket").dropDuplicates(["capture_id"])
-    return with_rejects(visits(rows))
+    # A snapshot delivered in two batches is staged twice; the copies are
+    # identical, and visits() only takes minima and maxima, so they need no
+    # de-duplication here.
+    return with_rejects(visits(rows.drop("batch_id", "bucket")))
 
 
 def _write_rejects_state(v: DataFrame, touched: DataFrame, root: str, batch_id: int) -> None:
