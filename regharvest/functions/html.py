@@ -201,10 +201,18 @@ def _nodes_array(pages):
     return pa.ListArray.from_arrays(offsets, structs)
 
 
-def nodes_batches(batches, html_col, carry):
+# Pages parsed into one output batch. The node arrays are several times the
+# size of the HTML, so output is emitted in small slices of each input batch
+# to keep a Python worker's memory flat whatever the input batch size.
+PAGES_PER_OUTPUT_BATCH = 256
+
+
+def nodes_batches(batches, html_col, carry, pages_per_batch=PAGES_PER_OUTPUT_BATCH):
     """``mapInArrow`` body: page batches in, the carried columns plus ``nodes`` out."""
     for batch in batches:
-        pages = batch.column(html_col).to_pylist()
-        arrays = [batch.column(c) for c in carry]
-        arrays.append(_nodes_array(pages))
-        yield pa.RecordBatch.from_arrays(arrays, names=list(carry) + ["nodes"])
+        for start in range(0, batch.num_rows, pages_per_batch):
+            part = batch.slice(start, pages_per_batch)
+            pages = part.column(html_col).to_pylist()
+            arrays = [part.column(c) for c in carry]
+            arrays.append(_nodes_array(pages))
+            yield pa.RecordBatch.from_arrays(arrays, names=list(carry) + ["nodes"])

@@ -55,3 +55,15 @@ def test_broken_input_does_not_raise():
     assert parse_page(None) == []
     assert parse_page("<div class='x'") is not None
     assert parse_page("<<<>>></div></div>") is not None
+
+
+def test_output_batches_are_sliced():
+    import pyarrow as pa
+
+    from regharvest.functions.html import nodes_batches
+
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 2, 3]), pa.array(["<div>a</div>", None, "<p>b"])], names=["id", "html"])
+    out = list(nodes_batches([batch], "html", ["id"], pages_per_batch=2))
+    assert [b.num_rows for b in out] == [2, 1]
+    assert out[0].column("nodes").to_pylist()[1] == []
+    assert out[1].column("nodes").to_pylist()[0][0]["tag"] == "p"
