@@ -68,8 +68,10 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_hosts_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = _captures(spark, data_dir).dropDuplicates(["capture_id"])
-    return filter_hosts(valid, _table(spark, data_dir, "allowed_hosts"))
+    # The host check is a narrow filter, so it runs before the de-duplication
+    # shuffle and only allowed pages are shuffled.
+    kept = filter_hosts(_captures(spark, data_dir), _table(spark, data_dir, "allowed_hosts"))
+    return kept.dropDuplicates(["capture_id"])
 
 
 # -- page sections ---------------------------------------------------------------------
