@@ -10,7 +10,7 @@ from regharvest.operators import sections as S
 from regharvest.sources.tables import read_packed_ids
 
 # Made-up text for the tests: letters, Khmer, markup characters, NBSP and spaces.
-ALPHABET = st.sampled_from(list("abcXYZ019 &<>\"'();,.-") + [" ", "ក", "ា", "é"])
+ALPHABET = st.sampled_from(list("abcXYZ019 &<>\"'();,.-") + ["\u00a0", "\u1780", "\u17b6", "\u00e9"])
 VALUES = st.text(ALPHABET, min_size=1, max_size=30)
 
 
