@@ -67,3 +67,33 @@ def test_output_batches_are_sliced():
     assert [b.num_rows for b in out] == [2, 1]
     assert out[0].column("nodes").to_pylist()[1] == []
     assert out[1].column("nodes").to_pylist()[0][0]["tag"] == "p"
+
+
+def test_tokenizer_matches_stdlib_parser_on_sample_pages(data_root):
+    """The library's tokenizer gives the same nodes as the standard library's
+    html.parser driving the same tree rules, on every sample page."""
+    import os
+
+    import pyarrow.parquet as pq
+
+    from htmloracle import parse_page as stdlib_parse
+
+    for name in ("sf0.01", "odd"):
+        table = pq.read_table(os.path.join(data_root, name, "captures.parquet"), columns=["html"])
+        for html in table.column("html").to_pylist():
+            assert parse_page(html) == stdlib_parse(html)
+
+
+def test_tokenizer_matches_stdlib_parser_on_untidy_snippets():
+    from htmloracle import parse_page as stdlib_parse
+
+    snippets = [
+        "<div>x<i>y</i>z</div><div><i>y</i>z</div><div>a &amp; b&nbsp;</div><div></div>",
+        '<script>var s = "<div class=\'NameInKhmer\'>fake</div></p>";</script><!-- <div>c</div> --><div class="real">ok</div>',
+        "<div><p>one<p>two</span><div>in</div></div><ul><li>a<li>b</ul><br><div>after</div>",
+        '<A CLASS="Up" HREF=x>T</A><img src=a.png/><br/><div class=unquoted data-x=">">v</div>',
+        "<style>p{}</style><p>a<!DOCTYPE x><?pi?>b</p> 1 < 2 & 3 &lt; 4",
+        '<div class="a &amp; b">&#65;&#x42;</div>',
+    ]
+    for html in snippets:
+        assert parse_page(html) == stdlib_parse(html), html
