@@ -56,3 +56,32 @@ def test_scan_and_validate_writers(spark, scratch, data_root):
     assert valid.count() == caps.select("capture_id").distinct().count() - spark.read.parquet(f"{scratch}/scan/quarantine").select("capture_id").distinct().count()
     bad = J.run_validate_packed_ids(read_table(spark, d, "id_lists"), f"{scratch}/ids")
     assert set(r["reason"] for r in bad.collect()) <= {"empty", "blank", "not_digits", "repeat"}
+
+
+def test_compacted_ledger_files_keep_first_appearance_order(spark, scratch):
+    from regharvest.operators.ledger import compact_ledger, write_compacted
+
+    lines = [("ids", f"{i % 7:08d},{(i * 3) % 11:08d}") for i in range(40)] + [("ordinals", "601,602"), ("ordinals", "601")]
+    done = spark.createDataFrame([(i + 1, led, line) for i, (led, line) in enumerate(lines)], "line_no BIGINT, ledger STRING, line STRING")
+    compacted = compact_ledger(done)
+    write_compacted(compacted, f"{scratch}/compacted")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path
+    fs = path(scratch).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for ledger in ("ids", "ordinals"):
+        folder = f"{scratch}/compacted/ledger={ledger}"
+        parts = sorted(st.getPath().toString() for st in fs.listStatus(path(folder)) if st.getPath().getName().startswith("part-"))
+        values = [r["value"] for p in parts for r in spark.read.text(p).collect()]
+        expected = [r["value"] for r in compacted.where(f"ledger = '{ledger}'").orderBy("first_line_no", "first_cell_no").collect()]
+        assert values == expected and len(values) == len(set(values))
+
+
+def test_upsert_snapshot_is_read_back(spark, scratch, data_root):
+    from regharvest.operators.store import upsert_records
+
+    d = os.path.join(data_root, "odd")
+    store, feed = read_table(spark, d, "store_records"), read_table(spark, d, "record_feed")
+    J.run_upsert(store, feed, f"{scratch}/store")
+    J.run_upsert(store, feed, f"{scratch}/store")  # a rerun writes an equal, newer snapshot
+    latest = J.latest_store_snapshot(spark, f"{scratch}/store")
+    assert sorted(map(str, spark.read.parquet(latest).collect())) == sorted(map(str, upsert_records(store, feed).collect()))
