@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from regharvest.functions import layout as L
 from regharvest.functions.selectors import (
+    any_match,
     at,
     cell,
     cells,
@@ -340,6 +341,8 @@ def listing_labels() -> Column:
 
 @per_context
 def pager() -> Column:
+    """The listing pager: current page number, linked page numbers (integers
+    only, in document order) and whether an enabled Next holds a link."""
     scope = (has(L.PAGER),)
     pages_box = (exact(L.PAGER_PAGES),)
     current = first(tag("span"), within=scope, parents=pages_box)["text"].try_cast("int")
@@ -347,9 +350,7 @@ def pager() -> Column:
         F.transform(find(tag("a"), within=scope, parents=pages_box), lambda a: a["text"].try_cast("int")),
         lambda x: x.isNotNull(),
     )
-    has_next = F.exists(
-        find(tag("a"), within=scope, parents=(exact(L.NEXT_ENABLED),)), lambda a: F.lit(True)
-    )
+    has_next = F.coalesce(any_match(tag("a"), within=scope, parents=(exact(L.NEXT_ENABLED),)), F.lit(False))
     return F.struct(current.alias("current_page"), linked.alias("linked_pages"), has_next.alias("has_next"))
 
 
