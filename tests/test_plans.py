@@ -36,3 +36,33 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     one = sorted(map(str, S.current_directors(caps.coalesce(1)).collect()))
     many = sorted(map(str, S.current_directors(caps.repartition(7)).collect()))
     assert one == many
+
+
+def test_pending_work_is_applied_before_parsing(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from regharvest.operators.hosts import filter_hosts
+    from regharvest.operators.ledger import pending_work
+    from regharvest.operators.visits import visit_pages
+
+    d = os.path.join(data_root, "sf0.001")
+    caps = read_table(spark, d, "captures")
+    pending = pending_work(read_table(spark, d, "id_lists"), read_table(spark, d, "done_log")).select(
+        F.col("company_id").alias("request_key")
+    ).distinct()
+    pages = filter_hosts(caps.join(pending, "request_key", "left_semi"), read_table(spark, d, "allowed_hosts"))
+    plan = plan_text(visit_pages(pages))
+    assert plan.count("MapInArrow") == 1
+    assert "LeftSemi" in plan.split("MapInArrow")[1]  # below the parse in the plan tree
+
+
+def test_reports_parse_pages_once(spark, data_root):
+    from regharvest.operators import listing as LS
+    from regharvest.plans import reports as R
+    from regharvest.storage import materialize
+
+    caps = read_table(spark, os.path.join(data_root, "sf0.001"), "captures")
+    pages = LS.listing_pages(caps)
+    assert plan_text(pages).count("MapInArrow") == 1
+    shared = materialize(pages)
+    assert plan_text(R.register_growth(shared)).count("MapInArrow") == 0
