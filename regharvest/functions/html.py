@@ -21,6 +21,8 @@ Each node (see ``NODE_TYPE``) holds:
 * ``text``    the element's own text up to its first child element, entities
               decoded, NULL when empty
 * ``full``    all descendant text, kept for ``a`` and ``span`` only
+* ``last``    ``no`` of the element's last descendant (its own ``no`` when it
+              has none); its descendants are exactly ``nodes[no : last]``
 
 Markup inside ``<script>``, ``<style>`` and comments is not markup: it is
 skipped along with the rest of their content.
@@ -59,11 +61,12 @@ NODE_TYPE = pa.struct(
         ("div2", pa.int32()),
         ("text", pa.string()),
         ("full", pa.string()),
+        ("last", pa.int32()),
     ]
 )
 NODES_DDL = (
     "ARRAY<STRUCT<no: INT, tag: STRING, cls: STRING, sib: INT, parent: INT, "
-    "path: ARRAY<INT>, div2: INT, text: STRING, full: STRING>>"
+    "path: ARRAY<INT>, div2: INT, text: STRING, full: STRING, last: INT>>"
 )
 
 
@@ -192,8 +195,19 @@ def parse_page(html):
                 break
             pop_through(tag)
             pos = e.end()
+    # In document order descendants follow their element, so walking backwards
+    # settles every child's last descendant before its parent's.
+    last = list(range(len(elements) + 1))
+    for e in reversed(elements):
+        if e[PARENT] and last[e[NO]] > last[e[PARENT]]:
+            last[e[PARENT]] = last[e[NO]]
     return [
-        (e[NO], e[TAG], e[CLS], e[SIB], e[PARENT], e[PATH], e[DIV2], "".join(e[PARTS]) or None if e[PARTS] else None, "".join(e[FULL]) or None if e[FULL] else None)
+        (
+            e[NO], e[TAG], e[CLS], e[SIB], e[PARENT], e[PATH], e[DIV2],
+            "".join(e[PARTS]) or None if e[PARTS] else None,
+            "".join(e[FULL]) or None if e[FULL] else None,
+            last[e[NO]],
+        )
         for e in elements
     ]
 

@@ -112,25 +112,33 @@ def child_of(n: Column, chain: tuple | list) -> Column:
     return cond
 
 
-def _scoped(sel: Sel, within=(), row: Column | None = None, parents=()) -> callable:
+def _scoped(sel: Sel, within=(), parents=()) -> callable:
     def pred(n: Column) -> Column:
         cond = sel.test(n)
         if parents:
             cond = cond & child_of(n, parents)
         if within:
             cond = cond & inside(n, within)
-        if row is not None:
-            cond = cond & F.array_contains(n["path"], row["no"])
         return cond
 
     return pred
 
 
+def _source(row: Column | None) -> Column:
+    """The nodes to search: the whole page, or only the descendants of the
+    node ``row``. In document order those are one contiguous slice, so a
+    lookup inside a row costs the row's size, not the page's, and reading
+    every field of every row of a page stays linear in the page."""
+    if row is None:
+        return nodes_col()
+    return F.slice(nodes_col(), row["no"] + 1, row["last"] - row["no"])
+
+
 def find(sel: Sel, within=(), row: Column | None = None, parents=()) -> Column:
     """All nodes matching ``sel`` in document order, optionally inside the
     ancestor chain ``within``, inside the row node ``row`` and below the direct
     parent chain ``parents``."""
-    return F.filter(nodes_col(), _scoped(sel, within, row, parents))
+    return F.filter(_source(row), _scoped(sel, within, parents))
 
 
 def first(sel: Sel, within=(), row: Column | None = None, parents=(), nth: int = 1) -> Column:
@@ -139,7 +147,7 @@ def first(sel: Sel, within=(), row: Column | None = None, parents=(), nth: int =
 
 
 def any_match(sel: Sel, within=(), row: Column | None = None, parents=()) -> Column:
-    return F.exists(nodes_col(), _scoped(sel, within, row, parents))
+    return F.exists(_source(row), _scoped(sel, within, parents))
 
 
 def count(sel: Sel, within=(), row: Column | None = None, parents=()) -> Column:

@@ -154,5 +154,10 @@ def parse_page(html):
     for el in builder.elements:
         text = "".join(el.parts) if el.parts else None
         full = "".join(el.full) if el.full else None
-        out.append((el.no, el.tag, el.cls, el.sib, el.parent, el.path, el.div2, text or None, full or None))
-    return out
+        out.append([el.no, el.tag, el.cls, el.sib, el.parent, el.path, el.div2, text or None, full or None, el.no])
+    # last descendant: the largest number among elements that have it as an ancestor
+    for row in out:
+        for a in row[5]:
+            if row[0] > out[a - 1][9]:
+                out[a - 1][9] = row[0]
+    return [tuple(row) for row in out]

@@ -175,3 +175,15 @@ def test_ready_markers(spark):
     )
     ready = {r["capture_id"]: r["ready"] for r in S.ready_table(caps).collect()}
     assert ready == {1: True, 2: False, 3: True, 4: False, 5: True, 6: False, 7: True, 8: False}
+
+
+def test_page_with_thousands_of_rows(spark):
+    # Row fields are read from each row's own slice of the page, so a page
+    # with thousands of rows is read in time linear in its size.
+    many = [person(i) for i in range(2000)]
+    caps = captures(spark, [(1, 10, "k", "directors", directors(current=many, former=[person(9999)]))])
+    rows = S.current_directors(caps).collect()
+    assert len(rows) == 2000
+    last = max(rows, key=lambda r: r["row_no"])
+    assert (last["row_no"], last["name_english"], last["telephone"]) == (1999, "PERSON 1999", "555-1999")
+    assert S.former_directors(caps).first()["name_english"] == "PERSON 9999"
