@@ -9,6 +9,7 @@ repeats work on the next run instead of losing it.
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -190,8 +191,7 @@ def write_store_snapshot(store: DataFrame, root: str, snapshot_id: str | None =
     committed, so a snapshot is marked complete last; readers take the newest
     snapshot that has the marker. Snapshot ids sort by creation time.
     """
-    spark = store.sparkSession
-    stamp = spark.sql("SELECT date_format(current_timestamp(), 'yyyyMMddHHmmssSSS') AS t").first()["t"]
+    stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime()) + f"{int(time.time() * 1000) % 1000:03d}"
     sid = snapshot_id or f"{stamp}-{uuid.uuid4().hex[:8]}"
     path = f"{root}/snapshot={sid}"
     store.write.mode("errorifexists").parquet(path)
