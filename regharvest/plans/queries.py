@@ -33,11 +33,14 @@ def _table(spark, data_dir, name):
 
 
 def _listing(spark, data_dir):
+    # Walk reports read the parsed listing pages along several branches, so
+    # the pages are materialized once rather than parsed per branch.
     return materialize(LS.listing_pages(_captures(spark, data_dir)))
 
 
 def _visits(spark, data_dir):
-    return materialize(with_rejects(visits(visit_pages(_captures(spark, data_dir)))))
+    # Every visit query reads the assembled visits along one branch.
+    return with_rejects(visits(visit_pages(_captures(spark, data_dir))))
 
 
 def _merged_store(spark, data_dir):
