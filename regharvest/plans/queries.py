@@ -386,3 +386,8 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots per URL host with whether the host is allowed."""
     return R.host_mix(_captures(spark, data_dir), _table(spark, data_dir, "allowed_hosts"))
+
+
+def walk_page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per incomplete listing walk: why it ended, its first missing page and the pages captured beyond it."""
+    return R.walk_page_gaps(_listing(spark, data_dir))

@@ -303,3 +303,28 @@ def host_mix(captures: DataFrame, allowed_hosts: DataFrame) -> DataFrame:
     return per_host.join(allowed, "host", "left").select(
         "host", "captures", F.coalesce("allowed", F.lit(False)).alias("allowed")
     )
+
+
+def walk_page_gaps(pages: DataFrame) -> DataFrame:
+    """Why each incomplete listing walk ended: ``no_first_page`` (page 1 never
+    loaded), ``gap`` (a later page was captured after a missing one) or
+    ``stopped`` (Next was enabled but nothing after it was captured). Lists the
+    first missing page and the loaded pages captured beyond it, so a rerun can
+    fetch only what is missing."""
+    walked = LS.walked_pages(pages)
+    summary = LS.walk_summary(walked, pages).where(~F.col("complete"))
+    stop = F.coalesce(F.col("last_page"), F.lit(0))
+    beyond = walked.groupBy("visit_id").agg(F.array_sort(F.collect_set("page_no")).alias("loaded"))
+    out = summary.join(beyond, "visit_id", "left").select(
+        "visit_id",
+        "pages_walked",
+        "last_page",
+        (stop + 1).cast("int").alias("first_missing_page"),
+        F.filter(F.coalesce("loaded", F.array().cast("array<int>")), lambda p: p > stop).alias("pages_after_gap"),
+    )
+    kind = (
+        F.when(F.col("last_page").isNull(), F.lit("no_first_page"))
+        .when(F.size("pages_after_gap") > 0, F.lit("gap"))
+        .otherwise(F.lit("stopped"))
+    )
+    return out.select("visit_id", kind.alias("kind"), "pages_walked", "last_page", "first_missing_page", "pages_after_gap")

@@ -73,3 +73,27 @@ def test_visits_without_ready_pages_still_report(spark):
     assert walks == {500: (0, None, False, 0), 100: (1, 1, True, 1)}
     harvest = {r["visit_id"]: (r["id_count"], r["company_ids"]) for r in LS.harvest_walks(pages).collect()}
     assert harvest == {500: (0, ""), 100: (1, "00000001")}
+
+
+def test_walk_page_gaps(spark):
+    from pagekit import page
+
+    from regharvest.plans.reports import walk_page_gaps
+
+    unloaded = page('<div class="appSearchResultsChildren"></div>', "Search")
+    rows = [
+        (1, 100, "000", "listing", listing(1, labels(1, 2), True), 1),
+        (2, 100, "000", "listing", listing(2, labels(3, 2), True), 2),
+        (3, 100, "000", "listing", listing(4, labels(7, 2), True), 4),
+        (4, 200, "000", "listing", listing(1, labels(1, 2), True), 1),
+        (5, 300, "000", "listing", listing(2, labels(3, 1), False), 2),
+        (6, 400, "000", "listing", listing(1, labels(1, 1), False), 1),
+        (7, 500, "000", "listing", unloaded, 1),
+    ]
+    got = {r["visit_id"]: (r["kind"], r["last_page"], r["first_missing_page"], r["pages_after_gap"]) for r in walk_page_gaps(LS.listing_pages(captures(spark, rows))).collect()}
+    assert got == {
+        100: ("gap", 2, 3, [4]),
+        200: ("stopped", 1, 2, []),
+        300: ("no_first_page", None, 1, [2]),
+        500: ("no_first_page", None, 1, []),
+    }
