@@ -1,6 +1,6 @@
 """Section extraction on hand-built pages, including odd ones."""
 
-from pagekit import NBSP, addresses, captures, directors, general, parent, person, search
+from pagekit import NBSP, addresses, captures, cell, directors, general, parent, person, search
 
 from regharvest.operators import sections as S
 
@@ -187,3 +187,28 @@ def test_page_with_thousands_of_rows(spark):
     last = max(rows, key=lambda r: r["row_no"])
     assert (last["row_no"], last["name_english"], last["telephone"]) == (1999, "PERSON 1999", "555-1999")
     assert S.former_directors(caps).first()["name_english"] == "PERSON 9999"
+
+
+def test_generic_extraction_with_a_callers_spec(spark):
+    from regharvest.functions.selectors import exact, has
+    from regharvest.operators.extract import Field, RowSpec, extract_fields, extract_rows
+
+    html = (
+        '<div class="box"><span class="t">Title <b>bold</b></span>'
+        + cell("appAttribute Kind", "k1")
+        + '<div class="item">' + cell("v", "a") + "</div>"
+        + '<div class="item">' + cell("v", "b") + cell("w", "x") + "</div></div>"
+    )
+    caps = captures(spark, [(1, 1, "k", "general", html), (2, 2, "k", "general", "<p>nothing here")])
+    spec = {
+        "title": Field(exact("t", "span"), value="text", required=True),
+        "title_full": Field(exact("t", "span"), value="full"),
+        "kind": Field(has("Kind"), within=(exact("box"),)),
+        "absent": Field(has("Nope"), required=True),
+    }
+    rows = {r["capture_id"]: r for r in extract_fields(caps, spec).collect()}
+    assert (rows[1]["title"], rows[1]["title_full"], rows[1]["kind"], rows[1]["missing"]) == ("Title ", "Title bold", "k1", ["absent"])
+    assert rows[2]["missing"] == ["title", "absent"]
+    items = RowSpec(row=exact("item"), within=(exact("box"),), fields={"v": Field(has("v")), "w": Field(has("w"), required=True)})
+    got = sorted((r["row_no"], r["v"], r["w"], r["missing"]) for r in extract_rows(caps, items).collect())
+    assert got == [(0, "a", None, ["w"]), (1, "b", "x", [])]
