@@ -70,12 +70,19 @@ NODES_DDL = (
 )
 
 
-# Token pattern: a start or end tag (attributes may quote '>'), a comment, a
-# declaration or a processing instruction.
+# Token pattern: a start tag (attributes may quote '>'), an end tag (space
+# allowed after '</'; a bare '</>' is dropped), a comment, a marked section such as CDATA, a
+# declaration, a processing instruction, or the opening of a comment that is
+# never closed (kept as text up to the next '>').
 _TOKEN = re.compile(
     r"""<(?:
-        (?P<close>/)?(?P<name>[a-zA-Z][^\t\n\r\f />\x00]*)(?P<attrs>(?:[^>"']+|"[^"]*"|'[^']*')*)>
+        (?P<name>[a-zA-Z][^\t\n\r\f />\x00]*)(?P<attrs>(?:[^>"']+|"[^"]*"|'[^']*')*)>
+      | /\s*(?P<ename>[a-zA-Z][-.a-zA-Z0-9:_]*)\s*>
+      | /(?P<tname>[a-zA-Z][^\t\n\r\f />\x00]*)[^>]*>
+      | />
       | !--.*?--\s*>
+      | !\[.*?\]\s*\]\s*>
+      | (?P<open_comment>!--[^>]*>)
       | ![^>]*>
       | \?[^>]*>
     )""",
@@ -139,11 +146,13 @@ def parse_page(html):
         pos = m.end()
         name = m.group("name")
         if name is None:
+            end_name = m.group("ename") or m.group("tname")
+            if end_name is not None:
+                pop_through(end_name.lower())
+            elif m.group("open_comment") is not None:
+                data(unescape(m.group(0)))
             continue
         tag = name.lower()
-        if m.group("close"):
-            pop_through(tag)
-            continue
         attrs = m.group("attrs")
         cls = ""
         if "class" in attrs or "CLASS" in attrs.upper():

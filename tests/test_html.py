@@ -94,6 +94,12 @@ def test_tokenizer_matches_stdlib_parser_on_untidy_snippets():
         '<A CLASS="Up" HREF=x>T</A><img src=a.png/><br/><div class=unquoted data-x=">">v</div>',
         "<style>p{}</style><p>a<!DOCTYPE x><?pi?>b</p> 1 < 2 & 3 &lt; 4",
         '<div class="a &amp; b">&#65;&#x42;</div>',
+        '<div>a<!-- open <div class="x">b</div>',
+        '<div>x</div ><div>y</ div><div>z</div foo="1">',
+        "<div><![CDATA[ <b>x</b> ]]>y</div>",
+        "</>a<div>b</>c</div>",
+        '<div>a</div><script>var x = "<div>";',
+        "<input disabled><div hidden class=x>v</div>" + "<div>" * 300 + "deep" + "</div>" * 300,
     ]
     for html in snippets:
         assert parse_page(html) == stdlib_parse(html), html
