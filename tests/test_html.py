@@ -103,3 +103,27 @@ def test_tokenizer_matches_stdlib_parser_on_untidy_snippets():
     ]
     for html in snippets:
         assert parse_page(html) == stdlib_parse(html), html
+
+
+def test_tokenizer_matches_stdlib_parser_on_random_markup():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from htmloracle import parse_page as stdlib_parse
+
+    # Made-up markup fragments, glued at random: well-formed, broken and odd.
+    fragments = [
+        "<div>", "</div>", '<div class="a">', "<div class='b c'>", "<div class=x>", "<p>", "</p>", "<li>", "<ul>",
+        "</ul>", "<span>", "</span>", "<a>", "</a>", "<br>", "<br/>", '<img src="x>y">', "<!--", "-->",
+        "<!-- c -->", "<script>", "</script>", "<style>", "</style>", "<!DOCTYPE html>", "<?x?>", "<![CDATA[",
+        "]]>", "&amp;", "&nbsp;", "&lt", "&#65;", "&", "<", ">", "/", '"', "'", "=", " ", "\n", "x", "ក",
+        "</ div>", "</>", "< div>", "<DIV>", "</DIV>", "<a href=x?y=1&amp;z=2>", "<!---->", '<div\nclass="n">',
+    ]
+
+    @settings(max_examples=400, deadline=None)
+    @given(st.lists(st.sampled_from(fragments), min_size=1, max_size=30))
+    def check(parts):
+        html = "".join(parts)
+        assert parse_page(html) == stdlib_parse(html)
+
+    check()
