@@ -219,3 +219,20 @@ def latest_store_snapshot(spark: SparkSession, root: str) -> str | None:
 def run_upsert(store: DataFrame, updates: DataFrame, store_root: str) -> str:
     """Merge updates into the store and write the result as a new snapshot."""
     return write_store_snapshot(upsert_records(store, updates), store_root)
+
+
+# -- data layout -------------------------------------------------------------------
+
+def run_layout_captures(captures: DataFrame, out: str) -> None:
+    """Rewrite captures partitioned by ``tab`` (within a tab, rows are kept
+    together by visit). Every job filters on tab first, so on this layout the
+    filter prunes whole partitions: listing jobs never open detail pages and
+    the other way round. Read it back with ``read_captures(spark, out_parent)``
+    style paths or ``spark.read.schema(...).parquet(out)``."""
+    (
+        captures.repartition("tab", "visit_id")
+        .sortWithinPartitions("tab", "visit_id", "capture_id")
+        .write.mode("overwrite")
+        .partitionBy("tab")
+        .parquet(out)
+    )

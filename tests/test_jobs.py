@@ -85,3 +85,16 @@ def test_upsert_snapshot_is_read_back(spark, scratch, data_root):
     J.run_upsert(store, feed, f"{scratch}/store")  # a rerun writes an equal, newer snapshot
     latest = J.latest_store_snapshot(spark, f"{scratch}/store")
     assert sorted(map(str, spark.read.parquet(latest).collect())) == sorted(map(str, upsert_records(store, feed).collect()))
+
+
+def test_captures_partitioned_by_tab_prune_and_agree(spark, scratch, data_root):
+    from regharvest.operators import sections as S
+
+    d = os.path.join(data_root, "odd")
+    caps = read_table(spark, d, "captures")
+    J.run_layout_captures(caps, f"{scratch}/captures.parquet")
+    laid_out = read_table(spark, scratch, "captures")
+    general = S.company_general(laid_out)
+    plan = general._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(tab" in plan and "general" in plan.split("PartitionFilters:")[1].split("]")[0]
+    assert sorted(map(str, general.collect())) == sorted(map(str, S.company_general(caps).collect()))
