@@ -16,14 +16,14 @@ from regharvest.operators.pages import dedup_captures, parse_pages, ready_pages
 from regharvest.operators.sections import listing_labels, pager
 
 
-def listing_pages(captures: DataFrame) -> DataFrame:
-    """Listing captures, one row per capture_id, with ``ready``, their result
-    ``labels`` (document order) and their ``pager``."""
+def listing_pages(captures: DataFrame, dedup: bool = True) -> DataFrame:
+    """Listing captures with ``ready``, their result ``labels`` (document
+    order) and their ``pager``; with ``dedup`` one row per capture_id (a
+    stream leaves copies to its per-walk state instead)."""
     pages = ready_pages(parse_pages(captures.where(F.col("tab") == "listing")))
     cols = [F.col(c) for c in pages.columns if c != "nodes"]
-    return dedup_captures(
-        pages.select(*cols, listing_labels().alias("labels"), pager().alias("pager"))
-    )
+    out = pages.select(*cols, listing_labels().alias("labels"), pager().alias("pager"))
+    return dedup_captures(out) if dedup else out
 
 
 def listing_ids(pages: DataFrame) -> DataFrame:

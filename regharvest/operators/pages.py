@@ -31,8 +31,10 @@ def spread(df: DataFrame) -> DataFrame:
 
     A large input already arrives in many scan partitions and is left alone
     (no shuffle); a small table stored in a few row groups would otherwise
-    parse on only a few cores.
+    parse on only a few cores. Streaming inputs are left as they arrive.
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)

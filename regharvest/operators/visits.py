@@ -46,6 +46,12 @@ def visits(pages: DataFrame) -> DataFrame:
         _pick("search", ready_only=False),
         *[_pick(t) for t in DETAIL_TABS],
     )
+    return classify_visits(grouped)
+
+
+def classify_visits(grouped: DataFrame) -> DataFrame:
+    """Name each visit's kind from its request key and whether it has a
+    search page (``n_search``), and drop visits that are neither kind."""
     kind = (
         F.when(F.col("n_search") > 0, F.lit("lookup"))
         .when(is_digits(F.col("request_key")), F.lit("position"))

@@ -1,14 +1,15 @@
 """Streaming jobs: the done ledger, rejects, company ingestion, feed merges and
 listing harvests, kept up to date as captures or updates arrive.
 
-All jobs are ``readStream`` → ``foreachBatch``. A batch extracts its pages
-right away (narrow, no shuffle) and *stages* the small section rows, because a
-visit's tabs, or a walk's pages, may arrive in different batches, late or
-twice. It then re-assembles only the visits or walks it touched, from the
-staged rows of their buckets, and writes its outputs into folders named after
-the batch id. Replaying a batch overwrites its own folders, so each batch is
-idempotent, and the stream's checkpoint (under ``spark.checkpoint.dir``)
-resumes after a stop.
+Pages are parsed and their sections extracted as they arrive (narrow, no
+shuffle). A visit's tabs, or a walk's pages, may arrive in different batches,
+late or twice, so they are folded into per-visit or per-walk state with
+``applyInPandasWithState`` (:mod:`regharvest.streaming.state`); each batch
+then sees only the current state of the visits or walks it touched, never the
+stream's history. ``foreachBatch`` turns those into outputs written into
+folders named after the batch id. Replaying a batch overwrites its own
+folders and starts from the same versioned state, so each batch is
+idempotent, and the stream's checkpoint resumes after a stop.
 
 Final tables are read back with the ``*_result`` functions, which take the
 newest state of each key across batches.
@@ -23,13 +24,13 @@ from pyspark.sql.streaming import StreamingQuery
 from regharvest.operators import listing as LS
 from regharvest.operators.hosts import filter_hosts
 from regharvest.operators.store import apply_state, field_state, merge_state
-from regharvest.operators.visits import typed_records, visit_pages, visits, with_rejects
+from regharvest.operators.visits import typed_records, with_rejects
 from regharvest.schema import RECORD_FIELDS
+from regharvest.streaming.state import visit_updates, visits_from_state, walk_pages_from_state, walk_updates
 from regharvest.streaming.common import (
     latest_batch,
     read_batch,
     read_batches,
-    visit_bucket,
     write_batch,
 )
 
@@ -40,38 +41,12 @@ def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool = True) -
     return w.start()
 
 
-# -- staged visit sections ------------------------------------------------------------
-
-def _stage_visits(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
-    """Extract this batch's visit pages and stage their sections; returns the
-    touched (visit_id, bucket) pairs."""
-    spark = batch.sparkSession
-    staged = visit_pages(batch).withColumn("bucket", visit_bucket())
-    write_batch(staged, root, "staged", batch_id, partition_by=["bucket"])
-    back = read_batch(spark, root, "staged", batch_id, staged.schema, ["bucket"])
-    return back.select("visit_id", "bucket").distinct(), staged.schema
-
-
-def _touched_visits(spark: SparkSession, root: str, batch_id: int, touched) -> DataFrame:
-    """Current state of every touched visit, from all staged rows so far.
-
-    Only the touched buckets are read (partition pruning); a batch therefore
-    costs in proportion to the visits it touched, not to the whole history.
-    """
-    touched, schema = touched
-    buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
-    staged = read_batches(spark, root, "staged", schema, ["bucket"], upto=batch_id)
-    rows = staged.where(F.col("bucket").isin(buckets)).join(touched.select("visit_id"), "visit_id", "left_semi")
-    # A snapshot delivered in two batches is staged twice; the copies are
-    # identical, and visits() only takes minima and maxima, so they need no
-    # de-duplication here.
-    return with_rejects(visits(rows.drop("batch_id", "bucket")))
-
+# -- visit state ---------------------------------------------------------------------
 
 def _write_rejects_state(v: DataFrame, touched: DataFrame, root: str, batch_id: int) -> None:
     """Every touched visit's current reject list (possibly empty), so a visit
     whose missing tab arrives later is cleared by a later batch."""
-    state = touched[0].select("visit_id").join(
+    state = touched.select("visit_id").join(
         v.select("visit_id", "request_key", "rejects"), "visit_id", "left"
     ).select(
         "visit_id",
@@ -81,6 +56,10 @@ def _write_rejects_state(v: DataFrame, touched: DataFrame, root: str, batch_id:
     write_batch(state, root, "visit_rejects", batch_id)
 
 
+def _visits_of(batch: DataFrame, types: dict) -> DataFrame:
+    return with_rejects(visits_from_state(batch, types))
+
+
 def rejects_result(spark: SparkSession, root: str) -> DataFrame:
     """The reject list as of the newest batch that touched each visit."""
     state = read_batches(spark, root, "visit_rejects")
@@ -95,13 +74,12 @@ def rejects_result(spark: SparkSession, root: str) -> DataFrame:
 def stream_rejects(captures: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Report failed visits as their tabs arrive; the final list equals the batch one."""
 
+    updates, types = visit_updates(captures)
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        touched = _stage_visits(batch, batch_id, root)
-        v = _touched_visits(spark, root, batch_id, touched)
-        _write_rejects_state(v, touched, root, batch_id)
+        _write_rejects_state(_visits_of(batch, types), batch, root, batch_id)
 
-    return _start(captures, run, checkpoint, available_now)
+    return _start(updates, run, checkpoint, available_now)
 
 
 # -- the done ledger as a stream -----------------------------------------------------------
@@ -114,10 +92,11 @@ def stream_new_keys(captures: DataFrame, root: str, checkpoint: str, available_n
     ``first_seen`` is right even when an earlier visit completes later.
     """
 
+    updates, types = visit_updates(captures)
+
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        touched = _stage_visits(batch, batch_id, root)
-        v = _touched_visits(spark, root, batch_id, touched)
+        v = _visits_of(batch, types)
         done = v.where((F.col("kind") == "lookup") & (F.size("rejects") == 0)).select(
             F.col("request_key").alias("company_id"), F.col("first_loaded_at").alias("first_seen")
         )
@@ -130,7 +109,7 @@ def stream_new_keys(captures: DataFrame, root: str, checkpoint: str, available_n
             new = new.join(earlier, "company_id", "left_anti")
         write_batch(new, root, "emitted", batch_id)
 
-    return _start(captures, run, checkpoint, available_now)
+    return _start(updates, run, checkpoint, available_now)
 
 
 def new_keys_result(spark: SparkSession, root: str) -> DataFrame:
@@ -186,18 +165,18 @@ def stream_ingest(
     incomplete visits, and only then append the newly done ids to the ledger.
     """
 
+    updates, types = visit_updates(filter_hosts(captures, allowed_hosts))
+
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        allowed = filter_hosts(batch, allowed_hosts)
-        touched = _stage_visits(allowed, batch_id, root)
-        v = _touched_visits(spark, root, batch_id, touched)
+        v = _visits_of(batch, types)
         recs = typed_records(v.where(F.col("kind") == "lookup")).select(
             *RECORD_FIELDS, F.col("visit_id").alias("seq")
         )
         write_batch(recs, root, "records", batch_id)
         recs = read_batch(spark, root, "records", batch_id, recs.schema)
         _merge_into_store(spark, store, recs, root, batch_id)
-        _write_rejects_state(v, touched, root, batch_id)
+        _write_rejects_state(v, batch, root, batch_id)
         done_before = read_batches(spark, root, "records", recs.schema)
         new_ids = recs.select("company_id").distinct()
         if done_before is not None:
@@ -206,7 +185,7 @@ def stream_ingest(
             )
         new_ids.write.mode("overwrite").text(f"{ledger_path}/batch_id={batch_id}")
 
-    return _start(captures, run, checkpoint, available_now)
+    return _start(updates, run, checkpoint, available_now)
 
 
 # -- listing harvests ----------------------------------------------------------------------
@@ -217,24 +196,14 @@ def stream_harvest(
     """Harvest listing ids as pages arrive; a walk is re-emitted with its new
     value whenever a page of it arrives, so late pages extend it."""
 
+    listing = filter_hosts(
+        captures.where((F.col("request_key") == "000") & (F.col("tab") == "listing")), allowed_hosts
+    )
+    updates = walk_updates(LS.listing_pages(listing, dedup=False))
+
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        listing = filter_hosts(
-            batch.where((F.col("request_key") == "000") & (F.col("tab") == "listing")), allowed_hosts
-        )
-        pages = LS.listing_pages(listing).withColumn("bucket", visit_bucket())
-        write_batch(pages, root, "listing_staged", batch_id, partition_by=["bucket"])
-        back = read_batch(spark, root, "listing_staged", batch_id, pages.schema, ["bucket"])
-        touched = back.select("visit_id", "bucket").distinct()
-        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
-        staged = read_batches(spark, root, "listing_staged", pages.schema, ["bucket"], upto=batch_id)
-        rows = (
-            staged.where(F.col("bucket").isin(buckets))
-            .join(touched.select("visit_id"), "visit_id", "left_semi")
-            .drop("batch_id", "bucket")
-            .dropDuplicates(["capture_id"])
-        )
-        walks = LS.harvest_walks(rows)
+        walks = LS.harvest_walks(walk_pages_from_state(batch))
         write_batch(walks, root, "walks", batch_id)
         settled = read_batch(spark, root, "walks", batch_id, walks.schema)
         (
@@ -247,7 +216,7 @@ def stream_harvest(
             .csv(f"{root}/packed_ids/batch_id={batch_id}")
         )
 
-    return _start(captures, run, checkpoint, available_now)
+    return _start(updates, run, checkpoint, available_now)
 
 
 def harvest_result(spark: SparkSession, root: str) -> DataFrame:
