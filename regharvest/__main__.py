@@ -26,6 +26,7 @@ def jobs() -> dict:
 
 
 def main(argv=None) -> int:
+    """Parse the command line, run one job and write or show its result."""
     parser = argparse.ArgumentParser(prog="regharvest", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", nargs="?", help="job to run")
     parser.add_argument("--data", help="folder holding the input tables")

@@ -84,6 +84,7 @@ def tag(name: str, sib: int | None = None) -> Sel:
 
 
 def nodes_col() -> Column:
+    """The page's ``nodes`` column."""
     return F.col(NODES)
 
 
@@ -147,10 +148,12 @@ def first(sel: Sel, within=(), row: Column | None = None, parents=(), nth: int =
 
 
 def any_match(sel: Sel, within=(), row: Column | None = None, parents=()) -> Column:
+    """True when some node matches (same scoping as :func:`find`)."""
     return F.exists(_source(row), _scoped(sel, within, parents))
 
 
 def count(sel: Sel, within=(), row: Column | None = None, parents=()) -> Column:
+    """How many nodes match (same scoping as :func:`find`)."""
     return F.size(find(sel, within, row, parents))
 
 

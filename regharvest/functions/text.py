@@ -67,4 +67,5 @@ def host_suffixes(host: Column) -> Column:
 
 
 def is_digits(c: Column) -> Column:
+    """True when the text is one or more ASCII digits."""
     return c.rlike("^[0-9]+$")

@@ -66,12 +66,14 @@ KEYS = ("capture_id", "visit_id", "request_key", "tab")
 
 
 def extract_fields(captures: DataFrame, spec: dict) -> DataFrame:
+    """One row per page (copies dropped): the caller's fields and the required ones ``missing``."""
     pages = parse_pages(captures, carry=KEYS)
     out = pages.select(*KEYS, _fields_struct(spec).alias("f")).select(*KEYS, "f.*")
     return dedup_captures(out)
 
 
 def extract_rows(captures: DataFrame, spec: RowSpec) -> DataFrame:
+    """One row per repeated container, numbered from 0 (``row_no``), fields read inside it."""
     pages = parse_pages(captures, carry=KEYS)
     containers = F.transform(rows(spec.row, within=spec.within), lambda r: _fields_struct(spec.fields, r))
     out = dedup_captures(pages.select(*KEYS, containers.alias("rows")))
@@ -91,6 +93,7 @@ def general_spec() -> dict:
 
 
 def current_director_spec() -> RowSpec:
+    """Current director rows with their five required cells, as a generic row spec."""
     return RowSpec(
         row=has(L.DIALOG_ROW),
         within=(exact(L.CURRENT_EXACT),),

@@ -8,7 +8,7 @@ walk's size is bounded by the register (200 results a page).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regharvest.functions.text import PAGE_SIZE, legacy_paren_id, paren_id, position_of
@@ -43,6 +43,7 @@ def listing_ids(pages: DataFrame) -> DataFrame:
 
 
 def listing_pager(pages: DataFrame) -> DataFrame:
+    """Each listing page's current page, linked pages and whether Next is enabled."""
     return pages.select(
         "capture_id",
         "visit_id",
@@ -112,6 +113,7 @@ def walk_summary(walked: DataFrame, pages: DataFrame | None = None) -> DataFrame
 
 
 def walk_listing(pages: DataFrame) -> DataFrame:
+    """One row per listing visit: pages walked, last page, completeness and ready pages."""
     return walk_summary(walked_pages(pages), pages).select(
         "visit_id", "pages_walked", "last_page", "complete", "captured_pages"
     )
@@ -125,6 +127,7 @@ def walked_ids(pages: DataFrame, walked: DataFrame | None = None) -> DataFrame:
 
 
 def complete_walks(pages: DataFrame, walked: DataFrame | None = None) -> DataFrame:
+    """Walk summaries of the walks that reached a page without Next."""
     walked = walked if walked is not None else walked_pages(pages)
     return walk_summary(walked).where("complete")
 
@@ -137,6 +140,7 @@ def latest_complete_walk(pages: DataFrame, walked: DataFrame | None = None) -> D
 
 
 def earliest_complete_walk(pages: DataFrame, walked: DataFrame | None = None) -> DataFrame:
+    """A one-row frame holding the visit_id of the complete walk with the smallest visit_id."""
     return complete_walks(pages, walked).agg(F.min("visit_id").alias("visit_id")).where(
         F.col("visit_id").isNotNull()
     )
@@ -208,11 +212,8 @@ def search_listing(rows: DataFrame, query: str = "000") -> DataFrame:
 
 
 def label_id_rule_disagreement(rows: DataFrame) -> DataFrame:
+    """Listing rows whose id differs between the last-bracket and the two-split rule."""
     legacy = legacy_paren_id(F.col("label"))
     return rows.where(~F.col("company_id").eqNullSafe(legacy)).select(
         "capture_id", "slot", "label", "company_id", legacy.alias("legacy_id")
     )
-
-
-def first_position(page_no: Column, slot: Column) -> Column:
-    return position_of(page_no, slot)

@@ -88,6 +88,7 @@ def general_scalars() -> Column:
 
 
 def header_label() -> Column:
+    """The page-header label cell of a general tab."""
     return cell(has(L.HEADER_BOX))["text"]
 
 
@@ -144,6 +145,7 @@ def previous_names() -> Column:
 
 @per_context
 def general_section() -> Column:
+    """All general-tab values of a page: scalars, header, overseas flag, activities, employees, previous names and missing required values."""
     acts = activities()
     return let(
         F.struct(
@@ -170,6 +172,7 @@ def general_section() -> Column:
 
 @per_context
 def parent_section() -> Column:
+    """The parent-company values of a parent tab and its missing required values."""
     scope = (L.SELECTED,)
     markers = {**L.PARENT_MARKERS, **L.PARENT_OPTIONAL_MARKERS}
     nodes = F.struct(*[cell(has(markers[f]), within=scope).alias(f) for f in PARENT_FIELDS])
@@ -204,6 +207,7 @@ def _history_rows(row_nodes: Column, address_name: str) -> Column:
 
 @per_context
 def addresses_section() -> Column:
+    """Current and former physical and postal addresses of an addresses tab and its missing required values."""
     physical = F.struct(
         cell(has(L.ADDRESS_CELL), within=(has(L.CURRENT), has(L.PHYSICAL_ADDRESS))).alias(
             "Physical_registered_office_address"
@@ -285,6 +289,7 @@ def _director_rows(row_nodes: Column, former: bool) -> Column:
 
 @per_context
 def directors_section() -> Column:
+    """Current and former directors of a directors tab, read within each row, and missing required values."""
     raw = F.struct(
         _director_rows(rows(has(L.DIALOG_ROW), within=(exact(L.CURRENT_EXACT),)), False).alias("current"),
         _director_rows(rows(has(L.DIALOG_ROW), within=(L.HISTORIC,)), True).alias("former"),
@@ -321,6 +326,7 @@ def director_lists() -> Column:
 
 @per_context
 def search_section() -> Column:
+    """Whether a search page shows a first hit, its label and id, and how many results it lists."""
     link = first(L.RESULT_LINK, within=(has(L.FIRST_ROW),))
     return let(
         link,
@@ -393,6 +399,7 @@ def general_pages(captures: DataFrame) -> DataFrame:
 
 
 def company_general(captures: DataFrame) -> DataFrame:
+    """The nine scalar fields of each loaded general tab, keyed by the requested id."""
     g = general_pages(captures)
     return g.select(
         "capture_id",
@@ -403,6 +410,7 @@ def company_general(captures: DataFrame) -> DataFrame:
 
 
 def company_header_id(captures: DataFrame) -> DataFrame:
+    """The header label of each loaded general tab with its id under both id rules."""
     g = general_pages(captures)
     label = F.col("general.header_label")
     return g.select(
@@ -416,11 +424,13 @@ def company_header_id(captures: DataFrame) -> DataFrame:
 
 
 def classify_overseas(captures: DataFrame) -> DataFrame:
+    """Whether each loaded general tab is an overseas company's."""
     g = general_pages(captures)
     return g.select("capture_id", "visit_id", "request_key", F.col("general.is_overseas").alias("is_overseas"))
 
 
 def business_activities(captures: DataFrame) -> DataFrame:
+    """Activity rows of each loaded general tab, numbered from 0."""
     g = general_pages(captures)
     return g.select(
         "capture_id", "visit_id", F.posexplode("general.activities").alias("row_no", "a")
@@ -434,17 +444,20 @@ def business_activities(captures: DataFrame) -> DataFrame:
 
 
 def employee_counts(captures: DataFrame) -> DataFrame:
+    """Employee counts of each loaded general tab; pages with none left give no row."""
     g = general_pages(captures).where(F.col("general.employees").isNotNull())
     return g.select("capture_id", "visit_id", *[F.col("general.employees")[f].alias(f) for f in EMPLOYEE_FIELDS])
 
 
 def previous_names_table(captures: DataFrame) -> DataFrame:
+    """Former names of each loaded general tab with the first start and end date."""
     g = general_pages(captures).where(F.col("general.previous_names").isNotNull())
     p = F.col("general.previous_names")
     return g.select("capture_id", "visit_id", p["names"].alias("names"), p["start_date"].alias("start_date"), p["end_date"].alias("end_date"))
 
 
 def parent_company(captures: DataFrame) -> DataFrame:
+    """Parent-company values of each loaded parent tab."""
     p = section_pages(captures, ["parent"]).where("ready")
     return p.select("capture_id", "visit_id", *[F.col("parent")[f].alias(f) for f in PARENT_FIELDS])
 
@@ -454,11 +467,13 @@ def _address_pages(captures: DataFrame) -> DataFrame:
 
 
 def physical_address(captures: DataFrame) -> DataFrame:
+    """Current registered office and start date of each loaded addresses tab that has both."""
     a = _address_pages(captures).where(~F.array_contains("addresses.missing", "addresses.physical_office_addresses.start_date"))
     return a.select("capture_id", "visit_id", *[F.col("addresses.physical")[n].alias(n) for n in PHYSICAL_NAMES])
 
 
 def postal_address(captures: DataFrame) -> DataFrame:
+    """Current postal address, start date, email and telephone of each addresses tab that has all four."""
     a = _address_pages(captures)
     lacking = F.exists(
         F.col("addresses.missing"), lambda m: m.startswith("addresses.postal_office_address.")
@@ -475,10 +490,12 @@ def _exploded(df: DataFrame, col: str, names) -> DataFrame:
 
 
 def physical_address_history(captures: DataFrame) -> DataFrame:
+    """Former registered offices of each loaded addresses tab, numbered from 0."""
     return _exploded(_address_pages(captures), "addresses.physical_history", PHYSICAL_HISTORY_NAMES)
 
 
 def postal_address_history(captures: DataFrame) -> DataFrame:
+    """Former postal addresses of each loaded addresses tab, numbered from 0."""
     return _exploded(_address_pages(captures), "addresses.postal_history", POSTAL_HISTORY_NAMES)
 
 
@@ -487,10 +504,12 @@ def _director_pages(captures: DataFrame, extra=None) -> DataFrame:
 
 
 def current_directors(captures: DataFrame) -> DataFrame:
+    """Current directors of each loaded directors tab, numbered from 0."""
     return _exploded(_director_pages(captures), "directors.current", DIRECTOR_NAMES)
 
 
 def former_directors(captures: DataFrame) -> DataFrame:
+    """Former directors of each loaded directors tab with the date each ceased."""
     return _exploded(_director_pages(captures), "directors.former", FORMER_NAMES)
 
 
@@ -503,6 +522,7 @@ def zip_director_fields(captures: DataFrame) -> DataFrame:
 
 
 def first_hit(captures: DataFrame) -> DataFrame:
+    """Each search page's first result label, the id in it and its number of results."""
     s = section_pages(captures, ["search"])
     return s.select(
         "capture_id",

@@ -166,5 +166,6 @@ def as_json_fields(df: DataFrame) -> DataFrame:
 
 
 def assemble_company(v: DataFrame) -> DataFrame:
+    """One record per complete visit, nested fields as JSON text."""
     recs = typed_records(v)
     return as_json_fields(recs.select("visit_id", "company_id", *SCALAR_FIELDS, *NESTED_FIELDS))

@@ -1,0 +1 @@
+"""Jobs composed from the operators: queries, writing jobs and reports."""

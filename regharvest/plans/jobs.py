@@ -78,6 +78,7 @@ def write_packed_ids(walks: DataFrame, path: str) -> None:
 
 
 def run_harvest(captures: DataFrame, allowed_hosts: DataFrame, out: str) -> DataFrame:
+    """Write each walk's packed id file and a table of walk summaries; returns the walks."""
     walks = plan_harvest(captures, allowed_hosts)
     write_packed_ids(walks, f"{out}/packed_ids")
     walks.select("visit_id", "pages_walked", "complete", "id_count").write.mode("overwrite").parquet(

@@ -71,6 +71,7 @@ def done_positions(done_log: DataFrame) -> DataFrame:
 
 
 def position_drift(pages: DataFrame, done_log: DataFrame) -> DataFrame:
+    """Done result positions whose company differs between the earliest and the latest complete walk."""
     walked = LS.walked_pages(pages)
     first_ids = _positions_in(pages, LS.earliest_complete_walk(pages, walked), walked, "first_walk_id")
     last_ids = _positions_in(pages, LS.latest_complete_walk(pages, walked), walked, "last_walk_id")
@@ -81,6 +82,7 @@ def position_drift(pages: DataFrame, done_log: DataFrame) -> DataFrame:
 
 
 def next_work_ids(pages: DataFrame, v: DataFrame, done_log: DataFrame) -> DataFrame:
+    """Ids of the latest complete walk neither in the ids ledger nor recorded by a complete lookup visit."""
     walked = LS.walked_pages(pages)
     listed = (
         LS.walk_ids_of(pages, LS.latest_complete_walk(pages, walked), walked)
@@ -123,6 +125,7 @@ def director_company_index(merged: DataFrame) -> DataFrame:
 
 
 def overseas_parent_countries(merged: DataFrame) -> DataFrame:
+    """Overseas companies of a store per parent country of registration (NULL is a group)."""
     return (
         merged.where(F.col("parent_company").isNotNull())
         .groupBy(F.col("parent_company.country_of_registration_of_parent_company").alias("country"))
@@ -210,6 +213,7 @@ def visit_outcomes(v: DataFrame) -> DataFrame:
 
 
 def reject_summary(rejects: DataFrame) -> DataFrame:
+    """Failed visits and requested ids per reason and field."""
     return rejects.groupBy("reason", "field").agg(
         F.countDistinct("visit_id").cast("bigint").alias("visits"),
         F.countDistinct("request_key").cast("bigint").alias("request_keys"),
@@ -217,6 +221,7 @@ def reject_summary(rejects: DataFrame) -> DataFrame:
 
 
 def id_list_progress(id_lists: DataFrame, done_log: DataFrame, v: DataFrame) -> DataFrame:
+    """Per id file: distinct ids done, ready, failed and never captured."""
     items = read_packed_ids(id_lists).where(F.col("company_id") != "").select("list_id", "company_id").distinct()
     done = ledger_values(done_log, "ids").select(F.col("value").alias("company_id"), F.lit(True).alias("is_done"))
     outcome = visit_outcomes(v).select(
@@ -234,6 +239,7 @@ def id_list_progress(id_lists: DataFrame, done_log: DataFrame, v: DataFrame) ->
 
 
 def store_listing_reconcile(merged: DataFrame, pages: DataFrame) -> DataFrame:
+    """Ids in exactly one of the store and the latest complete walk, with the side and first label."""
     walked = LS.walked_pages(pages)
     listed = (
         LS.walk_ids_of(pages, LS.latest_complete_walk(pages, walked), walked)
@@ -251,6 +257,7 @@ def store_listing_reconcile(merged: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def overseas_visit_gaps(v: DataFrame) -> DataFrame:
+    """Visits of overseas companies that have no loaded parent tab."""
     gaps = v.where(F.col("is_overseas") & F.col("parent").isNull())
     return gaps.select(
         "visit_id",
@@ -261,6 +268,7 @@ def overseas_visit_gaps(v: DataFrame) -> DataFrame:
 
 
 def search_hit_mismatch(v: DataFrame) -> DataFrame:
+    """Lookup visits whose first hit or page header names another company than requested."""
     lookups = v.where(F.col("kind") == "lookup").select(
         "visit_id",
         "request_key",

@@ -96,4 +96,5 @@ TABS = ["listing", "search", "general", "parent", "addresses", "directors"]
 
 
 def table_schema(name: str) -> StructType:
+    """The declared schema of one input table."""
     return StructType.fromDDL(TABLE_DDL[name])

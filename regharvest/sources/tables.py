@@ -17,6 +17,7 @@ from regharvest.schema import TABS, table_schema
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` lives under ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
@@ -26,6 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captures table with its declared schema."""
     return read_table(spark, data_dir, "captures")
 
 

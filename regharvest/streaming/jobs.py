@@ -113,6 +113,7 @@ def stream_new_keys(captures: DataFrame, root: str, checkpoint: str, available_n
 
 
 def new_keys_result(spark: SparkSession, root: str) -> DataFrame:
+    """Every emitted key once, with the earliest arrival among its complete visits."""
     emitted = read_batches(spark, root, "emitted").select("company_id")
     seen = read_batches(spark, root, "seen").groupBy("company_id").agg(F.min("first_seen").alias("first_seen"))
     return emitted.join(seen, "company_id", "left")
@@ -220,6 +221,7 @@ def stream_harvest(
 
 
 def harvest_result(spark: SparkSession, root: str) -> DataFrame:
+    """Each walk's newest harvest row."""
     walks = read_batches(spark, root, "walks")
     latest = walks.groupBy("visit_id").agg(
         F.max_by(F.struct("pages_walked", "complete", "id_count", "company_ids"), "batch_id").alias("w")
