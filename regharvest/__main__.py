@@ -46,7 +46,7 @@ def main(argv=None) -> int:
     spark = SparkSession.builder.appName(f"regharvest-{args.job}").getOrCreate()
     result = registry[args.job](spark, args.data)
     if args.out:
-        writer = result.write.mode("overwrite")
+        writer = result.write
         if args.format == "csv":
             writer = writer.option("header", True).option("escape", '"')
         getattr(writer, args.format)(args.out)

@@ -90,7 +90,7 @@ def write_compacted(compacted: DataFrame, path: str) -> None:
         compacted.repartitionByRange("ledger", "first_line_no", "first_cell_no")
         .sortWithinPartitions("ledger", "first_line_no", "first_cell_no")
         .select("ledger", "value")
-        .write.mode("overwrite")
+        .write
         .partitionBy("ledger")
         .text(path)
     )

@@ -131,11 +131,12 @@ def export_shape(records: DataFrame) -> DataFrame:
     )
 
 
-def export_records(records: DataFrame, path: str, fmt: str = "json", mode: str = "overwrite") -> None:
+def export_records(records: DataFrame, path: str, fmt: str = "json", mode: str = "errorifexists") -> None:
     """Write records in the fixed field order, in the format chosen at run time.
 
     JSON and Parquet keep the nesting; CSV writes each nested field as one
-    JSON text cell.
+    JSON text cell. An existing ``path`` is an error unless the caller asks
+    for another save ``mode``.
     """
     shaped = export_shape(records)
     if fmt == "json":

@@ -40,8 +40,8 @@ def run_scan_captures(captures: DataFrame, out: str) -> DataFrame:
     from regharvest.sources.tables import scan_captures
 
     valid, quarantine = scan_captures(captures)
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    valid.write.mode("overwrite").parquet(f"{out}/captures")
+    quarantine.write.parquet(f"{out}/quarantine")
+    valid.write.parquet(f"{out}/captures")
     return valid.sparkSession.read.parquet(f"{out}/captures")
 
 
@@ -50,7 +50,7 @@ def run_validate_packed_ids(id_lists: DataFrame, out: str) -> DataFrame:
     from regharvest.sources.tables import validate_packed_ids
 
     bad = validate_packed_ids(id_lists)
-    bad.write.mode("overwrite").parquet(f"{out}/invalid_ids")
+    bad.write.parquet(f"{out}/invalid_ids")
     return bad.sparkSession.read.parquet(f"{out}/invalid_ids")
 
 
@@ -69,7 +69,7 @@ def write_packed_ids(walks: DataFrame, path: str) -> None:
     (
         walks.select("visit_id", "company_ids")
         .repartition("visit_id")
-        .write.mode("overwrite")
+        .write
         .partitionBy("visit_id")
         .option("header", True)
         .option("quoteAll", True)
@@ -81,7 +81,7 @@ def run_harvest(captures: DataFrame, allowed_hosts: DataFrame, out: str) -> Data
     """Write each walk's packed id file and a table of walk summaries; returns the walks."""
     walks = plan_harvest(captures, allowed_hosts)
     write_packed_ids(walks, f"{out}/packed_ids")
-    walks.select("visit_id", "pages_walked", "complete", "id_count").write.mode("overwrite").parquet(
+    walks.select("visit_id", "pages_walked", "complete", "id_count").write.parquet(
         f"{out}/walks"
     )
     return walks
@@ -128,7 +128,7 @@ def run_fetch_by_id(
 ) -> FetchResult:
     """Write rejects and records, then append the newly done ids to the ledger."""
     res = plan_fetch_by_id(captures, id_lists, done_log, allowed_hosts)
-    res.rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    res.rejects.write.parquet(f"{out}/rejects")
     export_records(res.records, f"{out}/records", fmt)
     write_ledger_lines(new_ledger_entries(res.done, done_log, "ids"), ledger_path)
     return res
@@ -176,7 +176,7 @@ def run_fetch_by_position(
 ) -> DataFrame:
     """Write rejects, then a new store snapshot, then the done positions."""
     res = plan_fetch_by_position(spark, captures, done_log, allowed_hosts, start, stop)
-    res.rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    res.rejects.write.parquet(f"{out}/rejects")
     merged = upsert_records(store, res.records, "seq")
     path = write_store_snapshot(merged, store_root)
     write_ledger_lines(new_ledger_entries(res.done, done_log, "ordinals"), ledger_path)
@@ -228,12 +228,12 @@ def run_layout_captures(captures: DataFrame, out: str) -> None:
     """Rewrite captures partitioned by ``tab`` (within a tab, rows are kept
     together by visit). Every job filters on tab first, so on this layout the
     filter prunes whole partitions: listing jobs never open detail pages and
-    the other way round. Read it back with ``read_captures(spark, out_parent)``
-    style paths or ``spark.read.schema(...).parquet(out)``."""
+    the other way round. Written to ``<folder>/captures.parquet``, it is read by
+    ``read_captures(spark, folder)`` exactly like the flat table."""
     (
         captures.repartition("tab", "visit_id")
         .sortWithinPartitions("tab", "visit_id", "capture_id")
-        .write.mode("overwrite")
+        .write
         .partitionBy("tab")
         .parquet(out)
     )

@@ -7,9 +7,10 @@ late or twice, so they are folded into per-visit or per-walk state with
 ``applyInPandasWithState`` (:mod:`regharvest.streaming.state`); each batch
 then sees only the current state of the visits or walks it touched, never the
 stream's history. ``foreachBatch`` turns those into outputs written into
-folders named after the batch id. Replaying a batch overwrites its own
-folders and starts from the same versioned state, so each batch is
-idempotent, and the stream's checkpoint resumes after a stop.
+folders named after the batch id, once: a replayed batch finds its finished
+output and writes nothing, and its state starts from the same version, so
+each batch is idempotent, nothing is deleted, and the stream's checkpoint
+resumes after a stop.
 
 Final tables are read back with the ``*_result`` functions, which take the
 newest state of each key across batches.
@@ -28,6 +29,7 @@ from regharvest.operators.visits import typed_records, with_rejects
 from regharvest.schema import RECORD_FIELDS
 from regharvest.streaming.state import visit_updates, visits_from_state, walk_pages_from_state, walk_updates
 from regharvest.streaming.common import (
+    attempt_path,
     latest_batch,
     read_batch,
     read_batches,
@@ -184,7 +186,9 @@ def stream_ingest(
             new_ids = new_ids.join(
                 done_before.where(F.col("batch_id") < batch_id).select("company_id"), "company_id", "left_anti"
             )
-        new_ids.write.mode("overwrite").text(f"{ledger_path}/batch_id={batch_id}")
+        lines = attempt_path(spark, ledger_path, "", batch_id)
+        if lines is not None:
+            new_ids.write.text(lines)
 
     return _start(updates, run, checkpoint, available_now)
 
@@ -207,15 +211,16 @@ def stream_harvest(
         walks = LS.harvest_walks(walk_pages_from_state(batch))
         write_batch(walks, root, "walks", batch_id)
         settled = read_batch(spark, root, "walks", batch_id, walks.schema)
-        (
-            settled.select("visit_id", "company_ids")
-            .repartition("visit_id")
-            .write.mode("overwrite")
-            .partitionBy("visit_id")
-            .option("header", True)
-            .option("quoteAll", True)
-            .csv(f"{root}/packed_ids/batch_id={batch_id}")
-        )
+        files = attempt_path(spark, root, "packed_ids", batch_id)
+        if files is not None:
+            (
+                settled.select("visit_id", "company_ids")
+                .repartition("visit_id")
+                .write.partitionBy("visit_id")
+                .option("header", True)
+                .option("quoteAll", True)
+                .csv(files)
+            )
 
     return _start(updates, run, checkpoint, available_now)
 
