@@ -27,6 +27,7 @@ REFERENCE_FILES = {
     "store_field_coverage": "plans/field_coverage.sql",
     "overseas_parent_countries": "plans/parent_countries.sql",
     "director_company_index": "plans/shared_directors.sql",
+    "host_mix": "plans/host_counts.sql",
 }
 # Jobs whose reference SQL reads the merged store.
 OVER_MERGED_STORE = {"store_field_coverage", "overseas_parent_countries", "director_company_index"}
