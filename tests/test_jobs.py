@@ -98,3 +98,14 @@ def test_captures_partitioned_by_tab_prune_and_agree(spark, scratch, data_root):
     plan = general._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(tab" in plan and "general" in plan.split("PartitionFilters:")[1].split("]")[0]
     assert sorted(map(str, general.collect())) == sorted(map(str, S.company_general(caps).collect()))
+
+
+def test_command_line_runner(spark, scratch, data_root, capsys):
+    from regharvest.__main__ import jobs, main
+
+    assert {"assemble_company", "split_rejects", "walk_listing"} <= set(jobs())
+    assert main(["--list"]) == 0
+    assert "walk_listing" in capsys.readouterr().out
+    d = os.path.join(data_root, "sf0.001")
+    assert main(["walk_listing", "--data", d, "--out", f"{scratch}/walks", "--format", "json"]) == 0
+    assert spark.read.json(f"{scratch}/walks").count() == spark.read.parquet(f"{d}/captures.parquet").where("tab = 'listing'").select("visit_id").distinct().count()
