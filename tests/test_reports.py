@@ -37,3 +37,17 @@ def test_host_mix(spark):
         "fakeregister.example": (1, False),
         "register.example.proxy.example": (1, False),
     }
+
+
+def test_host_filter_join_path_agrees_with_literal_path(spark, data_root, monkeypatch):
+    import os
+
+    from regharvest.operators import hosts as H
+    from regharvest.sources.tables import read_table
+
+    d = os.path.join(data_root, "odd")
+    caps, allowed = read_table(spark, d, "captures"), read_table(spark, d, "allowed_hosts")
+    literal = sorted(r["capture_id"] for r in H.filter_hosts(caps, allowed).select("capture_id").collect())
+    monkeypatch.setattr(H, "MAX_LITERAL_HOSTS", 0)
+    joined = sorted(r["capture_id"] for r in H.filter_hosts(caps, allowed).select("capture_id").collect())
+    assert joined == literal and literal
