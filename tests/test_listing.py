@@ -97,3 +97,15 @@ def test_walk_page_gaps(spark):
         300: ("no_first_page", None, 1, [2]),
         500: ("no_first_page", None, 1, []),
     }
+
+
+def test_lookup_ordinals_in_a_chosen_walk(spark):
+    rows = [
+        (1, 100, "000", "listing", listing(1, labels(1, 3), False), 1),
+        (2, 200, "000", "listing", listing(1, labels(50, 2), True), 1),  # incomplete walk
+    ]
+    pages = LS.listing_pages(captures(spark, rows))
+    chosen = {r["ordinal"]: r["company_id"] for r in LS.lookup_ordinals(pages, start=1, stop=10, visit_id=200).collect()}
+    assert chosen == {1: "00000050", 2: "00000051"}
+    latest = {r["ordinal"]: r["company_id"] for r in LS.lookup_ordinals(pages, start=2, stop=10).collect()}
+    assert latest == {2: "00000002", 3: "00000003"}  # the default is the latest complete walk
