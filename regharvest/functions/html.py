@@ -135,34 +135,50 @@ def parse_page(html):
                         full_open = [e for e in full_open if e is not g]
                 return
 
+    lowered = {}
     while pos < n:
         m = search(html, pos)
         if m is None:
             data(unescape(html[pos:]))
             break
-        start = m.start()
+        start, end = m.span()
         if start > pos:
-            data(unescape(html[pos:start]))
-        pos = m.end()
-        name = m.group("name")
+            text = unescape(html[pos:start])
+            top = stack[-1]
+            if top[OPEN]:
+                top[PARTS].append(text)
+            for el in full_open:
+                el[FULL].append(text)
+        pos = end
+        name, attrs, ename, tname, open_comment = m.groups()
         if name is None:
-            end_name = m.group("ename") or m.group("tname")
+            end_name = ename or tname
             if end_name is not None:
-                pop_through(end_name.lower())
-            elif m.group("open_comment") is not None:
+                tag = lowered.get(end_name)
+                if tag is None:
+                    tag = lowered[end_name] = end_name.lower()
+                top = stack[-1]
+                if len(stack) > 1 and top[TAG] == tag and tag != "p" and top[FULL] is None:
+                    stack.pop()  # the common case: closing the innermost element
+                else:
+                    pop_through(tag)
+            elif open_comment is not None:
                 data(unescape(m.group(0)))
             continue
-        tag = name.lower()
-        attrs = m.group("attrs")
+        tag = lowered.get(name)
+        if tag is None:
+            tag = lowered[name] = name.lower()
         cls = ""
-        if "class" in attrs or "CLASS" in attrs.upper():
+        if attrs and ("class" in attrs or "CLASS" in attrs.upper()):
             c = _CLASS.search(attrs)
             if c:
                 v = c.group(1)
                 if v is None:
                     v = c.group(2) if c.group(2) is not None else c.group(3)
                 cls = unescape(v) if v else ""
-        selfclosing = attrs.rstrip().endswith("/")
+        # Self-closing only when '/' sits right before '>' and does not end an
+        # unquoted attribute value ('<a href=x/>' is not self-closing).
+        selfclosing = attrs.endswith("/") and (len(attrs) == 1 or attrs[-2] in " \t\n\r\f\"'")
         if not selfclosing:
             if tag in CLOSES_P and n_p:
                 pop_through("p")

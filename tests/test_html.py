@@ -118,6 +118,7 @@ def test_tokenizer_matches_stdlib_parser_on_random_markup():
         "<!-- c -->", "<script>", "</script>", "<style>", "</style>", "<!DOCTYPE html>", "<?x?>", "<![CDATA[",
         "]]>", "&amp;", "&nbsp;", "&lt", "&#65;", "&", "<", ">", "/", '"', "'", "=", " ", "\n", "x", "ក",
         "</ div>", "</>", "< div>", "<DIV>", "</DIV>", "<a href=x?y=1&amp;z=2>", "<!---->", '<div\nclass="n">',
+        "<br />", "<br/ >", "<x/ >", "<a href=x/>", "<div x='/'/>", "<input disabled >",
     ]
 
     @settings(max_examples=400, deadline=None)
