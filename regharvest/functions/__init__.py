@@ -1 +1,2 @@
-"""Column-level building blocks: the page parser, element selectors, the page layout and text rules."""
+"""Column-level building blocks: the page parser, element selectors, the page layout and text
+rules."""

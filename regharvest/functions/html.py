@@ -4,9 +4,10 @@ This is the only Python that runs on executors for page extraction. Each page
 is tokenised with one regular expression and rebuilt into a tree that
 tolerates untidy markup (unclosed ``<p>``/``<li>``, stray end tags, void
 elements); its nodes match those of the standard library's ``html.parser``
-driving the same tree rules, at about two and a half times the speed. The page keeps its row: the stage adds one column, ``nodes``,
-so it is a narrow map with no shuffle, and all selection, cleaning and nesting
-then happens in Spark column expressions over that array.
+driving the same tree rules, at about two and a half times the speed. The
+page keeps its row: the stage adds one column, ``nodes``, so it is a narrow
+map with no shuffle, and all selection, cleaning and nesting then happens in
+Spark column expressions over that array.
 
 Each node (see ``NODE_TYPE``) holds:
 

@@ -1 +1,2 @@
-"""DataFrame-in, DataFrame-out steps: pages, sections, listings, visits, ledgers, hosts and the store."""
+"""DataFrame-in, DataFrame-out steps: pages, sections, listings, visits, ledgers, hosts and the
+store."""

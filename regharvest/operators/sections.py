@@ -145,7 +145,8 @@ def previous_names() -> Column:
 
 @per_context
 def general_section() -> Column:
-    """All general-tab values of a page: scalars, header, overseas flag, activities, employees, previous names and missing required values."""
+    """All general-tab values of a page: scalars, header, overseas flag, activities, employees,
+    previous names and missing required values."""
     acts = activities()
     return let(
         F.struct(
@@ -207,7 +208,8 @@ def _history_rows(row_nodes: Column, address_name: str) -> Column:
 
 @per_context
 def addresses_section() -> Column:
-    """Current and former physical and postal addresses of an addresses tab and its missing required values."""
+    """Current and former physical and postal addresses of an addresses tab and its missing
+    required values."""
     physical = F.struct(
         cell(has(L.ADDRESS_CELL), within=(has(L.CURRENT), has(L.PHYSICAL_ADDRESS))).alias(
             "Physical_registered_office_address"
@@ -289,7 +291,8 @@ def _director_rows(row_nodes: Column, former: bool) -> Column:
 
 @per_context
 def directors_section() -> Column:
-    """Current and former directors of a directors tab, read within each row, and missing required values."""
+    """Current and former directors of a directors tab, read within each row, and missing required
+    values."""
     raw = F.struct(
         _director_rows(rows(has(L.DIALOG_ROW), within=(exact(L.CURRENT_EXACT),)), False).alias("current"),
         _director_rows(rows(has(L.DIALOG_ROW), within=(L.HISTORIC,)), True).alias("former"),
@@ -473,7 +476,8 @@ def physical_address(captures: DataFrame) -> DataFrame:
 
 
 def postal_address(captures: DataFrame) -> DataFrame:
-    """Current postal address, start date, email and telephone of each addresses tab that has all four."""
+    """Current postal address, start date, email and telephone of each addresses tab that has all
+    four."""
     a = _address_pages(captures)
     lacking = F.exists(
         F.col("addresses.missing"), lambda m: m.startswith("addresses.postal_office_address.")

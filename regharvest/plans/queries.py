@@ -50,13 +50,15 @@ def _merged_store(spark, data_dir):
 # -- sources -------------------------------------------------------------------------
 
 def scan_captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshots with the declared schema, one row per capture_id; rows with an unknown tab, a page number below 1 or empty HTML are left out (see ``run_scan_captures`` for the quarantine)."""
+    """Snapshots with the declared schema, one row per capture_id; rows with an unknown tab, a page
+    number below 1 or empty HTML are left out (see ``run_scan_captures`` for the quarantine)."""
     valid, _ = T.scan_captures(_captures(spark, data_dir))
     return valid
 
 
 def read_packed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every item of every packed id cell, one row each, with its 1-based position; items are exact text."""
+    """Every item of every packed id cell, one row each, with its 1-based position; items are exact
+    text."""
     return T.read_packed_ids(_table(spark, data_dir, "id_lists"))
 
 
@@ -66,7 +68,8 @@ def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_packed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Packed id items that are empty, blank-padded, not eight digits, or a repeat within their cell, with the reason."""
+    """Packed id items that are empty, blank-padded, not eight digits, or a repeat within their
+    cell, with the reason."""
     return T.validate_packed_ids(_table(spark, data_dir, "id_lists"))
 
 
@@ -96,22 +99,26 @@ def company_general(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_header_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The page-header label of each loaded general tab, with its id by the last-bracket and the older two-split rule."""
+    """The page-header label of each loaded general tab, with its id by the last-bracket and the
+    older two-split rule."""
     return S.company_header_id(_captures(spark, data_dir))
 
 
 def classify_overseas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each loaded general tab belongs to an overseas company (second tab titled Parent Company)."""
+    """Whether each loaded general tab belongs to an overseas company (second tab titled Parent
+    Company)."""
     return S.classify_overseas(_captures(spark, data_dir))
 
 
 def business_activities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each activity row of each loaded general tab, numbered from 0, with objective and main activity."""
+    """Each activity row of each loaded general tab, numbered from 0, with objective and main
+    activity."""
     return S.business_activities(_captures(spark, data_dir))
 
 
 def employee_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Employee counts of each loaded general tab, blanks and zeros dropped; pages with none left give no row."""
+    """Employee counts of each loaded general tab, blanks and zeros dropped; pages with none left
+    give no row."""
     return S.employee_counts(_captures(spark, data_dir))
 
 
@@ -136,7 +143,8 @@ def physical_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def postal_address(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current postal address, start date, email and telephone of each addresses tab that has all four."""
+    """Current postal address, start date, email and telephone of each addresses tab that has all
+    four."""
     return S.postal_address(_captures(spark, data_dir))
 
 
@@ -195,12 +203,14 @@ def listing_pager(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def walk_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing walk: pages walked until the first page without Next or a gap, and whether it finished."""
+    """Each listing walk: pages walked until the first page without Next or a gap, and whether it
+    finished."""
     return LS.walk_listing(_listing(spark, data_dir))
 
 
 def lookup_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Result positions 601 to 27400 resolved to the company at their page and slot in the latest complete walk."""
+    """Result positions 601 to 27400 resolved to the company at their page and slot in the latest
+    complete walk."""
     return LS.lookup_ordinals(_listing(spark, data_dir))
 
 
@@ -225,7 +235,8 @@ def register_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def position_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Done result positions whose company differs between the earliest and the latest complete walk."""
+    """Done result positions whose company differs between the earliest and the latest complete
+    walk."""
     return R.position_drift(_listing(spark, data_dir), _table(spark, data_dir, "done_log"))
 
 
@@ -247,7 +258,8 @@ def pending_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_work(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work items of the packed id files whose id is not in the ids ledger (exact text, repeats kept)."""
+    """Work items of the packed id files whose id is not in the ids ledger (exact text, repeats
+    kept)."""
     return LG.pending_work(_table(spark, data_dir, "id_lists"), _table(spark, data_dir, "done_log"))
 
 
@@ -301,7 +313,8 @@ def overseas_visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_work_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids of the latest complete walk that are neither done nor captured complete: the next run's work."""
+    """Ids of the latest complete walk that are neither done nor captured complete: the next run's
+    work."""
     return R.next_work_ids(_listing(spark, data_dir), _visits(spark, data_dir), _table(spark, data_dir, "done_log"))
 
 
@@ -313,7 +326,8 @@ def id_list_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_companies_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each pending listed id, the record of its latest complete lookup visit from allowed hosts."""
+    """For each pending listed id, the record of its latest complete lookup visit from allowed
+    hosts."""
     res = J.plan_fetch_by_id(
         _captures(spark, data_dir),
         _table(spark, data_dir, "id_lists"),
@@ -324,7 +338,8 @@ def fetch_companies_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_companies_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store after upserting records of local companies from position visits of pending positions."""
+    """The store after upserting records of local companies from position visits of pending
+    positions."""
     res = J.plan_fetch_by_position(
         spark,
         _captures(spark, data_dir),
@@ -337,7 +352,8 @@ def fetch_companies_by_position(spark: SparkSession, data_dir: str) -> DataFrame
 # -- the store ---------------------------------------------------------------------------
 
 def upsert_company_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store after merging the record feed: newest present value per field wins, nothing deleted."""
+    """The store after merging the record feed: newest present value per field wins, nothing
+    deleted."""
     return nested_as_json(_merged_store(spark, data_dir))
 
 
@@ -352,7 +368,8 @@ def record_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_company_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored records in export shape: fixed field order, repeated groups as position-keyed maps."""
+    """The stored records in export shape: fixed field order, repeated groups as position-keyed
+    maps."""
     return nested_as_json(export_shape(_table(spark, data_dir, "store_records")))
 
 
@@ -372,7 +389,8 @@ def overseas_parent_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_listing_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Companies listed in the latest complete walk but not stored, and stored but no longer listed."""
+    """Companies listed in the latest complete walk but not stored, and stored but no longer
+    listed."""
     return R.store_listing_reconcile(_merged_store(spark, data_dir), _listing(spark, data_dir))
 
 
@@ -389,5 +407,6 @@ def host_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def walk_page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per incomplete listing walk: why it ended, its first missing page and the pages captured beyond it."""
+    """Per incomplete listing walk: why it ended, its first missing page and the pages captured
+    beyond it."""
     return R.walk_page_gaps(_listing(spark, data_dir))

@@ -71,7 +71,8 @@ def done_positions(done_log: DataFrame) -> DataFrame:
 
 
 def position_drift(pages: DataFrame, done_log: DataFrame) -> DataFrame:
-    """Done result positions whose company differs between the earliest and the latest complete walk."""
+    """Done result positions whose company differs between the earliest and the latest complete
+    walk."""
     walked = LS.walked_pages(pages)
     first_ids = _positions_in(pages, LS.earliest_complete_walk(pages, walked), walked, "first_walk_id")
     last_ids = _positions_in(pages, LS.latest_complete_walk(pages, walked), walked, "last_walk_id")
@@ -82,7 +83,8 @@ def position_drift(pages: DataFrame, done_log: DataFrame) -> DataFrame:
 
 
 def next_work_ids(pages: DataFrame, v: DataFrame, done_log: DataFrame) -> DataFrame:
-    """Ids of the latest complete walk neither in the ids ledger nor recorded by a complete lookup visit."""
+    """Ids of the latest complete walk neither in the ids ledger nor recorded by a complete lookup
+    visit."""
     walked = LS.walked_pages(pages)
     listed = (
         LS.walk_ids_of(pages, LS.latest_complete_walk(pages, walked), walked)
