@@ -108,7 +108,7 @@ def parse_page(html):
     """
     if not html:
         return []
-    root = [0, "#root", "", 1, 0, (), 0, [], True, {}, None]
+    root = [0, "#root", "", 1, 0, (), 0, None, True, None, None]
     stack = [root]
     elements = []
     full_open = []  # open a/span elements collecting all descendant text
@@ -119,7 +119,10 @@ def parse_page(html):
     def data(text):
         top = stack[-1]
         if top[OPEN]:
-            top[PARTS].append(text)
+            if top[PARTS] is None:
+                top[PARTS] = [text]
+            else:
+                top[PARTS].append(text)
         for el in full_open:
             el[FULL].append(text)
 
@@ -147,7 +150,10 @@ def parse_page(html):
             text = unescape(html[pos:start])
             top = stack[-1]
             if top[OPEN]:
-                top[PARTS].append(text)
+                if top[PARTS] is None:
+                    top[PARTS] = [text]
+                else:
+                    top[PARTS].append(text)
             for el in full_open:
                 el[FULL].append(text)
         pos = end
@@ -200,13 +206,20 @@ def parse_page(html):
         parent = stack[-1]
         parent[OPEN] = False
         counts = parent[COUNTS]
-        sib = counts.get(tag, 0) + 1
-        counts[tag] = sib
+        if counts is None:
+            counts = parent[COUNTS] = {tag: 1}
+            sib = 1
+        else:
+            sib = counts.get(tag, 0) + 1
+            counts[tag] = sib
         no = len(elements) + 1
         if sib == 2 and tag == "div":
             parent[DIV2] = no
         pno = parent[NO]
-        el = [no, tag, cls, sib, pno, parent[PATH] + (pno,) if pno else (), 0, [], True, {}, [] if tag in FULL_TEXT_TAGS else None]
+        el = [
+            no, tag, cls, sib, pno, parent[PATH] + (pno,) if pno else (), 0,
+            None, True, None, [] if tag in FULL_TEXT_TAGS else None,
+        ]
         elements.append(el)
         if selfclosing or tag in VOID_TAGS:
             continue
