@@ -16,9 +16,11 @@ from regharvest.operators.visits import typed_records
 from regharvest.schema import SCALAR_FIELDS, VALUE_FIELDS
 from regharvest.sources.tables import ledger_values, read_ledger, read_packed_ids
 
-# Relative standard deviation asked of the distinct-count sketch. At 0.5% an
-# estimate falls outside 2% of the exact count far less than 5% of the time.
-APPROX_RSD = 0.005
+# Relative standard deviation asked of the distinct-count sketch. At 0.8%, 2%
+# is two and a half standard errors, so an estimate falls outside 2% of the
+# exact count in about 1% of runs (well under the 5% allowed); small counts are
+# counted exactly. A tighter setting doubles the sketch for little gain.
+APPROX_RSD = 0.008
 
 
 def register_growth(pages: DataFrame) -> DataFrame:
@@ -166,11 +168,23 @@ def approx_listed_ids(rows: DataFrame) -> DataFrame:
     """Estimated distinct ids per listing visit and over all visits (``visit_id`` NULL).
 
     HyperLogLog++ sketches merge map-side, so the estimate costs a fixed few
-    kilobytes per group however many ids a walk lists.
+    kilobytes per group however many ids a walk lists. The exact page count
+    is a separate aggregate over distinct (visit, page) pairs: computing it as
+    a distinct count in the same aggregate would make Spark expand every row
+    per distinct value and keep a sketch buffer for each, which does not scale.
     """
-    return rows.rollup("visit_id").agg(
-        F.approx_count_distinct("company_id", APPROX_RSD).cast("bigint").alias("approx_ids"),
-        F.countDistinct("capture_id").cast("bigint").alias("pages"),
+    ids = rows.rollup("visit_id").agg(
+        F.approx_count_distinct("company_id", APPROX_RSD).cast("bigint").alias("approx_ids")
+    )
+    pages = (
+        rows.select("visit_id", "capture_id")
+        .distinct()
+        .rollup("visit_id")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("pages"))
+        .withColumnRenamed("visit_id", "pages_visit_id")
+    )
+    return ids.join(pages, ids["visit_id"].eqNullSafe(pages["pages_visit_id"])).select(
+        "visit_id", "approx_ids", "pages"
     )
 
 

@@ -51,3 +51,23 @@ def test_host_filter_join_path_agrees_with_literal_path(spark, data_root, monkey
     monkeypatch.setattr(H, "MAX_LITERAL_HOSTS", 0)
     joined = sorted(r["capture_id"] for r in H.filter_hosts(caps, allowed).select("capture_id").collect())
     assert joined == literal and literal
+
+
+def test_approx_listed_ids_at_size(spark):
+    # Several hundred thousand listed ids: the sketch stays small and the
+    # estimate within 2%; pages are counted exactly.
+    from pyspark.sql import functions as F
+
+    from regharvest.plans.reports import approx_listed_ids
+
+    rows = spark.range(300000).select(
+        (F.col("id") % 3).alias("visit_id"),
+        (F.col("id") % 1500).alias("capture_id"),
+        F.format_string("%08d", F.col("id") % 240000).alias("company_id"),
+    )
+    got = {r["visit_id"]: (r["approx_ids"], r["pages"]) for r in approx_listed_ids(rows).collect()}
+    exact = {v: rows.where(F.col("visit_id") == v).select("company_id").distinct().count() for v in (0, 1, 2)}
+    exact[None] = 240000
+    for k, n in exact.items():
+        assert abs(got[k][0] - n) / n < 0.02, (k, got[k], n)
+    assert got[0][1] == 500 and got[None][1] == 1500
