@@ -43,7 +43,11 @@ def main(argv=None) -> int:
         parser.error("a known job and --data are required")
     from pyspark.sql import SparkSession
 
+    # Pages are large rows: smaller Parquet reader batches keep task memory
+    # flat (a value set by the caller's own configuration wins).
     spark = SparkSession.builder.appName(f"regharvest-{args.job}").getOrCreate()
+    if "spark.sql.parquet.columnarReaderBatchSize" not in dict(spark.sparkContext.getConf().getAll()):
+        spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", "256")
     result = registry[args.job](spark, args.data)
     if args.out:
         writer = result.write
