@@ -13,6 +13,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -185,36 +186,35 @@ def run_fetch_by_position(
 
 # -- the keyed store -----------------------------------------------------------------
 
+SNAPSHOT_LOG_SCHEMA = "snapshot_id STRING, path STRING"
+
+
 def write_store_snapshot(store: DataFrame, root: str, snapshot_id: str | None = None) -> str:
     """Write ``store`` as a new snapshot folder under ``root`` and return its path.
 
-    The output committer writes ``_SUCCESS`` only after every task has
-    committed, so a snapshot is marked complete last; readers take the newest
-    snapshot that has the marker. Snapshot ids sort by creation time.
+    The snapshot is recorded in ``root/_snapshots`` only after its data is
+    written, so it is marked complete last; readers take the newest recorded
+    snapshot. Snapshot ids sort by creation time.
     """
+    spark = store.sparkSession
     stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime()) + f"{int(time.time() * 1000) % 1000:03d}"
     sid = snapshot_id or f"{stamp}-{uuid.uuid4().hex[:8]}"
     path = f"{root}/snapshot={sid}"
-    store.write.mode("errorifexists").parquet(path)
+    store.write.parquet(path)
+    spark.createDataFrame([(sid, path)], SNAPSHOT_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{root}/_snapshots"
+    )
     return path
 
 
 def latest_store_snapshot(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest complete snapshot under ``root``, or None."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(conf)
-    if not fs.exists(base):
+    """Path of the newest recorded (complete) snapshot under ``root``, or None."""
+    try:
+        log = spark.read.schema(SNAPSHOT_LOG_SCHEMA).parquet(f"{root}/_snapshots")
+        newest = log.orderBy(F.col("snapshot_id").desc()).select("path").first()
+    except AnalysisException:
         return None
-    done = []
-    for st in fs.listStatus(base):
-        p = st.getPath()
-        if st.isDirectory() and p.getName().startswith("snapshot=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")
-        ):
-            done.append(p.toString())
-    return max(done) if done else None
+    return newest["path"] if newest else None
 
 
 def run_upsert(store: DataFrame, updates: DataFrame, store_root: str) -> str:

@@ -30,6 +30,7 @@ from regharvest.schema import RECORD_FIELDS
 from regharvest.streaming.state import visit_updates, visits_from_state, walk_pages_from_state, walk_updates
 from regharvest.streaming.common import (
     attempt_path,
+    commit,
     latest_batch,
     read_batch,
     read_batches,
@@ -189,6 +190,7 @@ def stream_ingest(
         lines = attempt_path(spark, ledger_path, "", batch_id)
         if lines is not None:
             new_ids.write.text(lines)
+            commit(spark, ledger_path, "", batch_id, lines)
 
     return _start(updates, run, checkpoint, available_now)
 
@@ -221,6 +223,7 @@ def stream_harvest(
                 .option("quoteAll", True)
                 .csv(files)
             )
+            commit(spark, root, "packed_ids", batch_id, files)
 
     return _start(updates, run, checkpoint, available_now)
 
