@@ -34,3 +34,21 @@ def test_blank_to_null(spark):
     zero = [r[0] for r in df.select(blank_to_null(F.col("v"), zero=True)).collect()]
     assert plain == [None, "\u00a0\u00a0", None, "0", "00", None]
     assert zero == [None, "\u00a0\u00a0", None, None, "00", None]
+
+
+def test_url_hosts_and_parent_domains(spark):
+    from regharvest.functions.text import host_suffixes, url_host
+
+    # Made-up URLs: ports, user info, upper case, look-alikes and broken ones.
+    urls = [
+        "https://WWW.Register.Example:8443/x?y=1",
+        "https://user@cache.register.example/p",
+        "https://register.example.proxy.example/",
+        "not a url",
+        "https://bad host/",
+    ]
+    df = spark.createDataFrame([(u,) for u in urls], "url STRING").select(url_host(F.col("url")).alias("h"))
+    hosts = [r["h"] for r in df.collect()]
+    assert hosts == ["www.register.example", "cache.register.example", "register.example.proxy.example", None, None]
+    suffixes = spark.createDataFrame([("a.b.c",)], "h STRING").select(host_suffixes(F.col("h"))).first()[0]
+    assert suffixes == ["a.b.c", "b.c", "c"]
