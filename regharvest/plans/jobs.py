@@ -98,17 +98,25 @@ class FetchResult:
 
 
 def plan_fetch_by_id(
-    captures: DataFrame, id_lists: DataFrame, done_log: DataFrame, allowed_hosts: DataFrame
+    captures: DataFrame,
+    id_lists: DataFrame,
+    done_log: DataFrame,
+    allowed_hosts: DataFrame,
+    shared: bool = True,
 ) -> FetchResult:
     """Records of pending listed ids from their latest complete lookup visit.
 
     The pending ids are applied to the captures *before* pages are parsed, so
     only pages of pending companies reach the Python stage. The pending list
     is bounded by the register's size, which lets the optimizer broadcast it.
+    With ``shared`` the assembled visits are materialized once, because the
+    records, the rejects and the ledger entries all read them; a caller that
+    uses the records alone can skip that.
     """
     pending = pending_work(id_lists, done_log).select(F.col("company_id").alias("request_key")).distinct()
     pages = filter_hosts(captures.join(pending, "request_key", "left_semi"), allowed_hosts)
-    v = materialize(with_rejects(visits(visit_pages(pages))).where(F.col("kind") == "lookup"))
+    v = with_rejects(visits(visit_pages(pages))).where(F.col("kind") == "lookup")
+    v = materialize(v) if shared else v
     recs = typed_records(v)
     latest = recs.groupBy("request_key").agg(
         F.max_by(F.struct(*[F.col(f) for f in VALUE_FIELDS]), F.col("visit_id")).alias("r")
@@ -144,19 +152,19 @@ def plan_fetch_by_position(
     allowed_hosts: DataFrame,
     start: int = FIRST_POSITION,
     stop: int = END_POSITION,
+    shared: bool = True,
 ) -> FetchResult:
     """Records of local companies from position visits of pending positions.
 
     Overseas companies are dropped; several records of one company apply in
-    visit order (``seq`` is the visit_id).
+    visit order (``seq`` is the visit_id). ``shared`` as in :func:`plan_fetch_by_id`.
     """
     pending = pending_ordinals(spark, done_log, start, stop).select(
         F.col("ordinal").cast("string").alias("request_key")
     )
     pages = filter_hosts(captures.join(pending, "request_key", "left_semi"), allowed_hosts)
-    v = materialize(
-        with_rejects(visits(visit_pages(pages))).where((F.col("kind") == "position") & ~F.col("is_overseas"))
-    )
+    v = with_rejects(visits(visit_pages(pages))).where((F.col("kind") == "position") & ~F.col("is_overseas"))
+    v = materialize(v) if shared else v
     recs = typed_records(v)
     records = recs.select(*RECORD_FIELDS, F.col("visit_id").alias("seq"))
     failed = v.where(F.size("rejects") > 0)

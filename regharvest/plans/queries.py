@@ -333,6 +333,7 @@ def fetch_companies_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
         _table(spark, data_dir, "id_lists"),
         _table(spark, data_dir, "done_log"),
         _table(spark, data_dir, "allowed_hosts"),
+        shared=False,
     )
     return nested_as_json(res.records)
 
@@ -345,6 +346,7 @@ def fetch_companies_by_position(spark: SparkSession, data_dir: str) -> DataFrame
         _captures(spark, data_dir),
         _table(spark, data_dir, "done_log"),
         _table(spark, data_dir, "allowed_hosts"),
+        shared=False,
     )
     return nested_as_json(upsert_records(_table(spark, data_dir, "store_records"), res.records))
 
