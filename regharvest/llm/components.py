@@ -1,0 +1,51 @@
+"""Connected components of a graph whose links are spread over the cluster."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from regharvest.storage import materialize
+
+
+def contract(a: np.ndarray, b: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """``label`` after joining a[i] with b[i]: the smallest position of each group, for links within one task."""
+    while len(a):
+        low = np.minimum(label[a], label[b])
+        for side in (a, b):
+            np.minimum.at(label, label[side], low)
+        while not np.array_equal(label, up := label[label]):
+            label = up
+        open_ = label[a] != label[b]
+        a, b = a[open_], b[open_]
+    return label
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each linked node with the smallest node it can reach: ``node``, ``component``.
+
+    ``links`` has two BIGINT columns ``u`` and ``v``; their order, repeats, nulls and
+    links of a node to itself don't matter. Nodes without a link to another one don't appear.
+    Links are redirected to ever smaller neighbours (large-star, small-star) until every
+    node points at its component's smallest one, which takes a number of passes that grows
+    with the logarithm of the graph's size. Minima combine before each shuffle, and a node with
+    very many links is a skewed join key, which adaptive execution splits.
+    """
+    stars = materialize(
+        links.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    )
+    seen = None
+    while True:
+        now = stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == seen or not now[0]:
+            return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+                stars.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+            )
+        seen = now
+        both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        stars = materialize(small.unionByName(least.withColumnRenamed("m", "v")).distinct())
