@@ -35,8 +35,10 @@ def gram_hashes(word: np.ndarray, size: int, salt: int) -> np.ndarray:
 
 def winnow(gram: np.ndarray, left: np.ndarray, width: int) -> np.ndarray:
     """Which grams are the smallest of some window of ``width`` grams; ``left`` counts the grams up to a text's end."""
+    if len(gram) < width:
+        return np.zeros(0, np.int64)
     padding = np.zeros(width - 1, np.uint64)
-    least = np.where(left[: max(0, len(gram) - width + 1)] >= width, slide(gram, width), np.uint64(0))
+    least = np.where(left[: len(gram) - width + 1] >= width, slide(gram, width), np.uint64(0))
     return np.flatnonzero((slide(np.concatenate([padding, least, padding]), width, np.maximum) == gram) & (gram > 0))
 
 

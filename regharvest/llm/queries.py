@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regharvest.llm import bpe, decontaminate, simhash
+from regharvest.llm import bpe, decontaminate, licenses, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,3 +36,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices and identifier tags in all documents."""
+    return licenses.scan_licenses(_table(spark, data_dir, "documents"))
