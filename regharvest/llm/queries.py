@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regharvest.llm import bpe, decontaminate, licenses, simhash
+from regharvest.llm import bpe, decontaminate, licenses, simhash, topk
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,3 +41,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices and identifier tags in all documents."""
     return licenses.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten embeddings of largest inner product for every hundredth one, in steps of 1/1024."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("double"))
+    usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    vectors = _table(spark, data_dir, "embeddings").where(usable).select("vec_id", steps.alias("embedding"))
+    found = topk.top_k(vectors, vectors.where("vec_id % 100 = 0"), 10)
+    return found.withColumn("score", F.col("score").cast("long"))
