@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regharvest.llm import bpe, decontaminate, licenses, simhash, topk
+from regharvest.llm import bpe, decontaminate, licenses, quality, repeats, simhash, topk
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,3 +50,20 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = _table(spark, data_dir, "embeddings").where(usable).select("vec_id", steps.alias("embedding"))
     found = topk.top_k(vectors, vectors.where("vec_id % 100 = 0"), 10)
     return found.withColumn("score", F.col("score").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages that occur elsewhere too."""
+    return repeats.removal_digests(_table(spark, data_dir, "documents"))
+
+
+def ratings(labels: DataFrame) -> DataFrame:
+    """Grades from labels: a point for quality, and one for not being toxic."""
+    return labels.select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
+
+
+def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of every document, and whether it most likely has the highest one."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    grader = quality.train(docs, ratings(_table(spark, data_dir, "labels")))
+    return quality.grade(docs, grader).select("doc_id", "expected_grade", "top_chance", (F.col("top_chance") >= 0.5).alias("selected"))
