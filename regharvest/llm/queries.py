@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regharvest.llm import bpe, decontaminate, licenses, quality, repeats, simhash, topk
+from regharvest.llm import bpe, decontaminate, licenses, pages, quality, repeats, simhash, topk
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,8 @@ def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     grader = quality.train(docs, ratings(_table(spark, data_dir, "labels")))
     return quality.grade(docs, grader).select("doc_id", "expected_grade", "top_chance", (F.col("top_chance") >= 0.5).alias("selected"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.extract(_table(spark, data_dir, "pages"), pages.train(pages.labelled_pages()))
