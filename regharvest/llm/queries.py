@@ -7,16 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regharvest.llm import bpe, decontaminate, licenses, pages, quality, repeats, simhash, topk
+from regharvest.llm import bpe, decontaminate, licenses, pages, quality, repeats, scoring, simhash, topk
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _rank_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def token_digests(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Token counts and digests of all documents; ranks come from ``byte_bpe_50k.tiktoken`` in the folder TOKENIZER_DIR by default."""
-    ranks = bpe.load_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    ranks = bpe.load_ranks(rank_file or _rank_file())
     return bpe.token_digests(_table(spark, data_dir, "documents"), ranks)
 
 
@@ -72,3 +76,10 @@ def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return pages.extract(_table(spark, data_dir, "pages"), pages.train(pages.labelled_pages()))
+
+
+def text_scores(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Log probability of every document by a model that learns from six sevenths of them."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return scoring.score_texts(docs.select("doc_id", "text", held_out.alias("held_out")), bpe.load_ranks(rank_file or _rank_file()))
