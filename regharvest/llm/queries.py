@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regharvest.llm import bpe, decontaminate, licenses, pages, quality, repeats, scoring, simhash, topk
+from regharvest.llm import bpe, chat, decontaminate, licenses, pages, quality, repeats, scoring, simhash, topk
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,3 +83,8 @@ def text_scores(spark: SparkSession, data_dir: str, rank_file: str | None = None
     docs = _table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return scoring.score_texts(docs.select("doc_id", "text", held_out.alias("held_out")), bpe.load_ranks(rank_file or _rank_file()))
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with its turn order repaired."""
+    return chat.format_conversations(_table(spark, data_dir, "conversations"))
