@@ -71,13 +71,14 @@ NODES_DDL = (
 )
 
 
-# Token pattern: a start tag (attributes may quote '>'), an end tag (space
+# Token pattern: a start tag (a quote opens a value only after '=', and values may
+# hold '>'; nothing is tried twice, so a tag that never ends costs no time), an end tag (space
 # allowed after '</'; any other '</...>' is dropped), a comment, a marked section such as CDATA, a
 # declaration, a processing instruction, or the opening of a comment or
 # marked section that is never closed (kept as text up to the next '>').
 _TOKEN = re.compile(
     r"""<(?:
-        (?P<name>[a-zA-Z][^\t\n\r\f />\x00]*)(?P<attrs>(?:[^>"']+|"[^"]*"|'[^']*')*)>
+        (?P<name>[a-zA-Z][^\t\n\r\f />\x00]*)(?P<attrs>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+)>
       | /\s*(?P<ename>[a-zA-Z][-.a-zA-Z0-9:_]*)\s*>
       | /(?P<tname>[a-zA-Z][^\t\n\r\f />\x00]*)[^>]*>
       | /[^>]*>

@@ -51,8 +51,9 @@ def position_of(page_no: Column, slot: Column, page_size: int = PAGE_SIZE) -> Co
 
 
 def url_host(url: Column) -> Column:
-    """Lower-case host of a URL, NULL when the URL cannot be parsed."""
-    return F.lower(F.try_parse_url(url, F.lit("HOST")))
+    """Lower-case host of a URL, NULL when it has none. Host names may hold underscores."""
+    host = F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@\s]*@)?([^/?#:@\s]+)(?::[0-9]*)?(?:[/?#]|\z)", 1)
+    return F.lower(F.nullif(host, F.lit("")))
 
 
 def host_suffixes(host: Column) -> Column:
@@ -68,4 +69,4 @@ def host_suffixes(host: Column) -> Column:
 
 def is_digits(c: Column) -> Column:
     """True when the text is one or more ASCII digits."""
-    return c.rlike("^[0-9]+$")
+    return c.rlike(r"^[0-9]+\z")

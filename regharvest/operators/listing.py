@@ -96,7 +96,7 @@ def walk_summary(walked: DataFrame, pages: DataFrame | None = None) -> DataFrame
         F.coalesce(
             ~F.max_by("has_next", F.when(F.col("walked"), F.col("page_no"))), F.lit(False)
         ).alias("complete"),
-        F.countDistinct("page_no").cast("int").alias("captured_pages"),
+        F.count("page_no").cast("int").alias("captured_pages"),
         F.min(F.when(F.col("walked"), F.col("captured_at"))).alias("walk_start"),
     )
     if pages is None:

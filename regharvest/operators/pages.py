@@ -26,26 +26,18 @@ cloudpickle.register_pickle_by_value(html_module)
 PAGE_COLUMNS = ("capture_id", "visit_id", "request_key", "tab", "page_no", "captured_at", "loaded_at")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over the cluster's cores before a CPU-bound stage.
+def parse_pages(captures: DataFrame, carry=PAGE_COLUMNS, partitions: int | None = None) -> DataFrame:
+    """Add ``nodes`` (the page's elements) and drop ``html``; other carried
+    columns are kept unchanged.
 
-    A large input already arrives in many scan partitions and is left alone
-    (no shuffle); a small table stored in a few row groups would otherwise
-    parse on only a few cores. Streaming inputs are left as they arrive.
+    Pages are parsed in the partitions they arrive in. ``partitions`` deals them
+    out anew first, which shuffles their HTML: it only pays for a table of few
+    row groups on a cluster with many cores.
     """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def parse_pages(captures: DataFrame, carry=PAGE_COLUMNS) -> DataFrame:
-    """Add ``nodes`` (the page's elements) and drop ``html``; other carried
-    columns are kept unchanged."""
     cols = [c for c in carry if c in captures.columns]
-    src = spread(captures.select(*cols, "html"))
+    src = captures.select(*cols, "html")
+    if partitions:
+        src = src.repartition(partitions)
     fields = [f for f in src.schema.fields if f.name != "html"]
     schema = StructType(fields + [StructField("nodes", DataType.fromDDL(NODES_DDL))])
 

@@ -60,7 +60,8 @@ def value_json(df: DataFrame, field: str):
     """Any record value as JSON text; NULL stays NULL."""
     col = F.col(field)
     if isinstance(df.schema[field].dataType, StringType):
-        return F.when(col.isNotNull(), F.regexp_extract(F.to_json(F.array(col)), r"^\[(.*)\]$", 1))
+        listed = F.to_json(F.array(col))  # a JSON list of one text; its brackets go
+        return F.when(col.isNotNull(), F.substr(listed, F.lit(2), F.length(listed) - 2))
     return json_text(col)
 
 

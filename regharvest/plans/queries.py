@@ -32,10 +32,12 @@ def _table(spark, data_dir, name):
     return T.read_table(spark, data_dir, name)
 
 
-def _listing(spark, data_dir):
+def _listing(spark, data_dir, labels=True):
     # Walk reports read the parsed listing pages along several branches, so
-    # the pages are materialized once rather than parsed per branch.
-    return materialize(LS.listing_pages(_captures(spark, data_dir)))
+    # the pages are materialized once rather than parsed per branch; without
+    # ``labels``, their result labels are neither extracted nor written.
+    pages = LS.listing_pages(_captures(spark, data_dir))
+    return materialize(pages if labels else pages.drop("labels"))
 
 
 def _visits(spark, data_dir):
@@ -205,7 +207,7 @@ def listing_pager(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing walk: pages walked until the first page without Next or a gap, and whether it
     finished."""
-    return LS.walk_listing(_listing(spark, data_dir))
+    return LS.walk_listing(_listing(spark, data_dir, labels=False))
 
 
 def lookup_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -411,4 +413,4 @@ def host_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per incomplete listing walk: why it ended, its first missing page and the pages captured
     beyond it."""
-    return R.walk_page_gaps(_listing(spark, data_dir))
+    return R.walk_page_gaps(_listing(spark, data_dir, labels=False))

@@ -23,6 +23,25 @@ from regharvest.sources.tables import ledger_values, read_ledger, read_packed_id
 APPROX_RSD = 0.008
 
 
+def next_walks(walks: DataFrame, bucket: int = 10_000) -> DataFrame:
+    """Each walk but the last (``prev_visit``) with the walk that follows it.
+
+    Walks are ordered within buckets of visit ids; only one row per bucket is
+    ordered as a whole, to lead from one bucket into the next.
+    """
+    dealt = walks.select("visit_id", F.floor(F.col("visit_id") / bucket).alias("bucket"))
+    after = dealt.groupBy("bucket").agg(F.min("visit_id").alias("first")).select(
+        "bucket", F.lead("first").over(Window.orderBy("bucket")).alias("next_first")
+    )
+    within = F.lead("visit_id").over(Window.partitionBy("bucket").orderBy("visit_id"))
+    return (
+        dealt.withColumn("within", within)
+        .join(after, "bucket")
+        .select(F.col("visit_id").alias("prev_visit"), F.coalesce("within", "next_first").alias("walk"))
+        .where(F.col("walk").isNotNull())
+    )
+
+
 def register_growth(pages: DataFrame) -> DataFrame:
     """Per complete walk: ids listed, ids added since the previous complete
     walk and ids removed from it."""
@@ -34,11 +53,7 @@ def register_growth(pages: DataFrame) -> DataFrame:
         .select("visit_id", "company_id")
         .distinct()
     )
-    # One row per complete walk: a tiny frame, so a global order is cheap.
-    order = Window.orderBy("visit_id")
-    nxt = walks.select(
-        F.col("visit_id").alias("prev_visit"), F.lead("visit_id").over(order).alias("walk")
-    ).where(F.col("walk").isNotNull())
+    nxt = next_walks(walks)
     cur = ids.select(F.col("visit_id").alias("walk"), "company_id", F.lit(True).alias("in_cur"))
     prev = ids.join(nxt, F.col("visit_id") == F.col("prev_visit")).select(
         "walk", "company_id", F.lit(True).alias("in_prev")
@@ -67,7 +82,7 @@ def done_positions(done_log: DataFrame) -> DataFrame:
     """Distinct positions of the ordinals ledger: decimal integer cells of at least 1."""
     cells = read_ledger(done_log.where(F.col("ledger") == "ordinals"))
     n = F.col("value").try_cast("bigint")
-    return cells.where(F.col("value").rlike("^[0-9]+$")).select(n.alias("ordinal")).where(
+    return cells.where(F.col("value").rlike(r"^[0-9]+\z")).select(n.alias("ordinal")).where(
         F.col("ordinal") >= 1
     ).distinct()
 
@@ -113,7 +128,7 @@ def director_company_index(merged: DataFrame) -> DataFrame:
         F.col("d.name_english").alias("name_english"),
         F.col("d.chairman_of_the_board_of_directors").alias("chair"),
     )
-    d = d.where(F.col("name_english").isNotNull() & ~F.col("name_english").rlike(f"^{NBSP}+$"))
+    d = d.where(F.col("name_english").isNotNull() & ~F.col("name_english").rlike(rf"^{NBSP}+\z"))
     pairs = d.groupBy("name_english", "company_id").agg(
         F.max((F.col("chair") == "Yes").cast("int")).alias("is_chair")
     )
@@ -219,7 +234,7 @@ def visit_outcomes(v: DataFrame) -> DataFrame:
     """Per requested id of lookup visits: visits, completions and the latest outcome."""
     lookups = v.where(F.col("kind") == "lookup").withColumn("ok", F.size("rejects") == 0)
     return lookups.groupBy("request_key").agg(
-        F.countDistinct("visit_id").cast("bigint").alias("visits"),
+        F.count("visit_id").cast("bigint").alias("visits"),
         F.count(F.when(F.col("ok"), True)).cast("bigint").alias("complete"),
         F.min(F.when(F.col("ok"), F.col("visit_id"))).alias("first_complete_visit"),
         F.max("visit_id").alias("last_visit"),
@@ -231,7 +246,7 @@ def visit_outcomes(v: DataFrame) -> DataFrame:
 def reject_summary(rejects: DataFrame) -> DataFrame:
     """Failed visits and requested ids per reason and field."""
     return rejects.groupBy("reason", "field").agg(
-        F.countDistinct("visit_id").cast("bigint").alias("visits"),
+        F.count("visit_id").cast("bigint").alias("visits"),
         F.countDistinct("request_key").cast("bigint").alias("request_keys"),
     )
 

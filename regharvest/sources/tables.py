@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,23 +94,57 @@ def validate_packed_ids(id_lists: DataFrame) -> DataFrame:
     task the way a window over it would.
     """
     items = read_packed_ids(id_lists)
-    valid = F.col("company_id").rlike("^[0-9]{8}$")
+    valid = F.col("company_id").rlike(r"^[0-9]{8}\z")
     first_pos = (
         items.where(valid)
         .groupBy("list_id", "company_id")
         .agg(F.min("pos").alias("first_pos"))
     )
-    checked = items.join(first_pos, ["list_id", "company_id"], "left").select(
+    # Only valid items are joined: a file's empty items share one key.
+    repeats = items.where(valid).join(first_pos, ["list_id", "company_id"]).where("pos > first_pos")
+    malformed = items.where(~valid).select(
         "list_id",
         "pos",
         "company_id",
         F.when(F.col("company_id") == "", F.lit("empty"))
         .when(F.col("company_id").startswith(" ") | F.col("company_id").endswith(" "), F.lit("blank"))
-        .when(~valid, F.lit("not_digits"))
-        .when(F.col("pos") > F.col("first_pos"), F.lit("repeat"))
+        .otherwise(F.lit("not_digits"))
         .alias("reason"),
     )
-    return checked.where(F.col("reason").isNotNull())
+    return malformed.unionByName(repeats.select("list_id", "pos", "company_id", F.lit("repeat").alias("reason")))
+
+
+def _read_or_none(read) -> DataFrame | None:
+    """What ``read()`` returns, or None when its path does not exist."""
+    try:
+        return read()
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def read_ledger_lines(spark: SparkSession, path: str, ledger: str = "ids") -> DataFrame:
+    """The ledger a job appends to, as ``done_log`` rows. A folder that does not
+    exist yet is an empty ledger."""
+    lines = _read_or_none(lambda: spark.read.text(path))
+    if lines is None:
+        return spark.createDataFrame([], table_schema("done_log"))
+    return lines.select(
+        (F.monotonically_increasing_id() + 1).alias("line_no"), F.lit(ledger).alias("ledger"), F.col("value").alias("line")
+    )
+
+
+def read_packed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The packed id files that a harvest wrote, as ``id_lists`` rows: ``list_id``
+    is the walk's visit id."""
+    files = spark.read.option("header", True).schema("company_ids STRING, visit_id BIGINT").csv(path)
+    return files.select(
+        F.col("visit_id").alias("list_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("exported_at"),
+        F.coalesce("company_ids", F.lit("")).alias("company_ids"),
+    )
 
 
 def duplicate_deliveries(captures: DataFrame) -> DataFrame:
@@ -129,6 +164,8 @@ __all__ = [
     "read_packed_ids",
     "read_ledger",
     "ledger_values",
+    "read_ledger_lines",
+    "read_packed_files",
     "validate_packed_ids",
     "duplicate_deliveries",
 ]

@@ -105,6 +105,19 @@ def test_tokenizer_matches_stdlib_parser_on_untidy_snippets():
         assert parse_page(html) == stdlib_parse(html), html
 
 
+def test_tags_that_never_end_and_stray_quotes():
+    import time
+
+    from htmloracle import parse_page as stdlib_parse
+
+    for html in ('<div class="a" id=x">v</div>', "<div title=it's class=\"a\">v</div><p>it's</p>", '<div a"b class="c">v</div>'):
+        assert parse_page(html) == stdlib_parse(html), html
+    start = time.perf_counter()
+    for html in ("<div>a</div><div " + "x" * 20_000 + '"', "<div " + 'a="b" ' * 5_000 + ">v</div>", '<div class="cut off'):
+        parse_page(html)
+    assert time.perf_counter() - start < 1
+
+
 def test_tokenizer_matches_stdlib_parser_on_random_markup():
     from hypothesis import given, settings
     from hypothesis import strategies as st

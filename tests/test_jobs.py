@@ -109,3 +109,20 @@ def test_command_line_runner(spark, scratch, data_root, capsys):
     d = os.path.join(data_root, "sf0.001")
     assert main(["walk_listing", "--data", d, "--out", f"{scratch}/walks", "--format", "json"]) == 0
     assert spark.read.json(f"{scratch}/walks").count() == spark.read.parquet(f"{d}/captures.parquet").where("tab = 'listing'").select("visit_id").distinct().count()
+
+
+def test_a_second_fetch_of_harvested_ids_adds_nothing(spark, scratch, data_root):
+    from regharvest.sources.tables import read_ledger_lines, read_packed_files
+
+    d = os.path.join(data_root, "sf0.001")
+    captures, hosts = read_table(spark, d, "captures"), read_table(spark, d, "allowed_hosts")
+    J.run_harvest(captures, hosts, f"{scratch}/harvest")
+    ledger = f"{scratch}/ledger"
+    sizes = []
+    for run in (1, 2):
+        J.run_fetch_by_id(
+            captures, read_packed_files(spark, f"{scratch}/harvest/packed_ids"), read_ledger_lines(spark, ledger), hosts,
+            out=f"{scratch}/fetch-{run}", ledger_path=ledger, fmt="json",
+        )
+        sizes.append(read_ledger_lines(spark, ledger).count())
+    assert sizes[0] == sizes[1] > 0

@@ -16,19 +16,18 @@ def test_tab_filter_reaches_scan_and_parse_is_narrow(spark, data_root):
     plan = plan_text(S.company_general(caps))
     assert "PushedFilters: [IsNotNull(tab), In(tab, [general])]" in plan or "EqualTo(tab,general)" in plan
     scan_to_python = plan.split("MapInArrow")[1]
-    # Only the round-robin spread of a small input may sit between the scan
-    # and the parse: no hash partitioning and no sort.
-    assert "hashpartitioning" not in scan_to_python and "Sort [" not in scan_to_python
+    assert "Exchange" not in scan_to_python and "Sort [" not in scan_to_python
     assert "url" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_large_inputs_are_not_spread(spark):
-    from regharvest.operators.pages import spread
+def test_planning_a_fetch_starts_no_job(spark, data_root):
+    from regharvest.plans import jobs as J
 
-    wide = spark.range(0, 1000, 1, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread(wide) is wide
-    narrow = spark.range(0, 10, 1, numPartitions=1)
-    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    d = os.path.join(data_root, "sf0.001")
+    tables = [read_table(spark, d, t) for t in ("captures", "id_lists", "done_log", "allowed_hosts")]
+    spark.sparkContext.setJobGroup("planning", "plan a fetch")
+    J.plan_fetch_by_id(*tables, shared=False)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
 
 
 def test_results_do_not_depend_on_partitioning(spark, data_root):

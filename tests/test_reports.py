@@ -39,18 +39,48 @@ def test_host_mix(spark):
     }
 
 
-def test_host_filter_join_path_agrees_with_literal_path(spark, data_root, monkeypatch):
-    import os
-
-    from regharvest.operators import hosts as H
-    from regharvest.sources.tables import read_table
-
-    d = os.path.join(data_root, "odd")
-    caps, allowed = read_table(spark, d, "captures"), read_table(spark, d, "allowed_hosts")
-    literal = sorted(r["capture_id"] for r in H.filter_hosts(caps, allowed).select("capture_id").collect())
-    monkeypatch.setattr(H, "MAX_LITERAL_HOSTS", 0)
-    joined = sorted(r["capture_id"] for r in H.filter_hosts(caps, allowed).select("capture_id").collect())
-    assert joined == literal and literal
+def test_hosts_match_once_in_lists_of_any_length(spark, scratch):
+    from regharvest.operators.hosts import filter_hosts
+
+    # Made-up URLs; suffixes repeat and lie under one another.
+    urls = ["https://a.reg.example/x", "https://REG.example", "https://my_host.reg.example/?q={a b}", "https://fakereg.example/", "https://reg.example.other/", "nothing", None]
+    caps = spark.createDataFrame(list(enumerate(urls)), "capture_id BIGINT, url STRING")
+    few = ["reg.example", "a.reg.example", "REG.example", None]
+    many = few + [f"host{i}.example" for i in range(20_000)]
+    caps.write.parquet(f"{scratch}/captures")
+    for suffixes in (few, many):
+        allowed = spark.createDataFrame([(s,) for s in suffixes], "host_suffix STRING")
+        assert sorted(r["capture_id"] for r in filter_hosts(caps, allowed).collect()) == [0, 1, 2]
+        stream = filter_hosts(spark.readStream.schema(caps.schema).parquet(f"{scratch}/captures"), allowed)
+        name = f"hosts_{len(suffixes)}"
+        stream.writeStream.format("memory").queryName(name).trigger(availableNow=True).start().awaitTermination()
+        assert sorted(r["capture_id"] for r in spark.table(name).collect()) == [0, 1, 2]
+
+
+def test_next_walks_across_buckets(spark):
+    from regharvest.plans.reports import next_walks
+
+    walks = spark.createDataFrame([(i,) for i in (3, 7, 25, 26, 90)], "visit_id BIGINT")
+    assert sorted(r[:] for r in next_walks(walks, bucket=10).collect()) == [(3, 7), (7, 25), (25, 26), (26, 90)]
+
+
+def test_ids_with_a_line_break_are_not_digits(spark):
+    from regharvest.sources.tables import validate_packed_ids
+
+    lists = spark.createDataFrame([(1, "00000001\r,00000002\n,00000003,,00000003, 00000004")], "list_id BIGINT, company_ids STRING")
+    got = {r["pos"]: r["reason"] for r in validate_packed_ids(lists).collect()}
+    assert got == {1: "not_digits", 2: "not_digits", 4: "empty", 5: "repeat", 6: "blank"}
+
+
+def test_text_values_keep_line_separators_in_json(spark):
+    import json
+
+    from regharvest.operators.store import value_json
+
+    text = 'one\u2028two\n"three"'
+    frame = spark.createDataFrame([(text,), (None,)], "company_status STRING")
+    first, second = (r[0] for r in frame.select(value_json(frame, "company_status")).collect())
+    assert json.loads(first) == text and second is None
 
 
 def test_approx_listed_ids_at_size(spark):
