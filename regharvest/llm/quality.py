@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regharvest.llm.textkit import LETTERS, NOT_SPACE, lower, mix, prefix_hashes, span_hashes, text_chunks, words
+from regharvest.storage import materialize
 
 FEATURE_BITS = 18
 
@@ -89,10 +90,10 @@ def fit(row: np.ndarray, column: np.ndarray, value: np.ndarray, grade: np.ndarra
     """Maximise the cumulative-link likelihood with adaptive steps over all rows. ``grade`` counts from 0; ``shrink`` weighs the penalty
     on the weights' absolute values, which leaves most features out."""
     levels = int(grade.max(initial=0))
-    common = np.bincount(column, minlength=1 << FEATURE_BITS) >= min(LEAST_TEXTS, max(1, len(grade) // 20))
-    kept = common[column]
-    row, column, value = row[kept], column[kept], value[kept]
-    used, column = np.unique(column, return_inverse=True)
+    used = np.flatnonzero(np.bincount(column, minlength=1 << FEATURE_BITS))
+    place = np.zeros(1 << FEATURE_BITS, np.int32)
+    place[used] = np.arange(len(used))
+    column = place[column]
     below = np.array([(grade <= k).mean() for k in range(levels)]).clip(1e-3, 1 - 1e-3)
     start = np.log(below / (1 - below))
     # thresholds = start[0] + b0, then steps whose logarithm is free: they stay in order
@@ -102,13 +103,13 @@ def fit(row: np.ndarray, column: np.ndarray, value: np.ndarray, grade: np.ndarra
     sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -50, 50)))
     for t in range(1, passes + 1):
         thresholds = np.cumsum(np.r_[free[n : n + 1], np.exp(free[n + 1 :])])
-        score = np.bincount(row, value * free[column], minlength=len(grade))
+        score = np.bincount(row, value * free.astype(np.float32)[column], minlength=len(grade))
         cuts = np.concatenate([[-np.inf], thresholds, [np.inf]])
         upper, under = sigmoid(cuts[grade + 1] - score), sigmoid(cuts[grade] - score)
         chance = np.maximum(upper - under, 1e-12)
         up, down = upper * (1 - upper) / chance, under * (1 - under) / chance
         slope = np.zeros(len(free))
-        slope[:n] = np.bincount(column, value * (up - down)[row], minlength=n)
+        slope[:n] = np.bincount(column, value * (up - down).astype(np.float32)[row], minlength=n)
         by_cut = np.bincount(grade, -up, minlength=levels + 1)[:levels] + np.bincount(grade, down, minlength=levels + 1)[1:]
         from_here = np.cumsum(by_cut[::-1])[::-1]
         slope[n:] = from_here * np.r_[1.0, np.exp(free[n + 1 :])][:levels]
@@ -147,13 +148,29 @@ def train(docs: DataFrame, ratings: DataFrame, sample_rows: int = SAMPLE_ROWS) -
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, j - i), *lists], ["grade", "column", "value"])
 
     rated = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("grade", "text")
-    rows = rated.mapInArrow(run, "grade int, column array<int>, value array<float>").toArrow().combine_chunks()
-    if not len(rows):
+    found = materialize(rated.mapInArrow(run, "grade int, column array<int>, value array<float>"))
+    texts = found.count()
+    if not texts:
         return Grader(np.zeros(1 << FEATURE_BITS, np.float32), np.zeros(0))
-    column, value = (rows[k].combine_chunks() for k in ("column", "value"))
-    row = np.repeat(np.arange(len(rows)), np.diff(column.offsets.to_numpy()))
-    grade = rows["grade"].to_numpy().astype(np.int64)
-    return learn(row, column.flatten().to_numpy().astype(np.int64), value.flatten().to_numpy().astype(float), grade)
+    least = min(LEAST_TEXTS, max(1, texts // 20))
+    common = found.select(F.explode("column").alias("column")).groupBy("column").count().where(F.col("count") >= least).select("column").toArrow()
+    kept = np.zeros(1 << FEATURE_BITS, bool)
+    kept[common.column(0).to_numpy()] = True
+
+    def only_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column, value = (batch.column(k).flatten().to_numpy() for k in (1, 2))
+            fits = kept[column]
+            at = np.r_[0, np.cumsum(fits)][batch.column(1).offsets.to_numpy() - batch.column(1).offsets[0].as_py()]
+            lists = [pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(x[fits])) for x in (column, value)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *lists], ["grade", "column", "value"])
+
+    rows = found.mapInArrow(only_common, found.schema).toArrow()
+    grades = rows["grade"].to_numpy().astype(np.int64)
+    size = np.concatenate([np.diff(c.offsets.to_numpy()) for c in rows["column"].chunks])
+    column, value = (np.concatenate([c.flatten().to_numpy() for c in rows[k].chunks]) for k in ("column", "value"))
+    del rows
+    return learn(np.repeat(np.arange(len(grades), dtype=np.int32), size), column, value, grades)
 
 
 def grade(docs: DataFrame, grader: Grader) -> DataFrame:
