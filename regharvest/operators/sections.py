@@ -374,15 +374,13 @@ SECTION_BUILDERS = {
 }
 
 
-def section_pages(captures: DataFrame, tabs, extra=None, dedup: bool = True) -> DataFrame:
+def section_pages(captures: DataFrame, tabs, extra=None) -> DataFrame:
     """Parse the captures of ``tabs`` once and extract each page's section.
 
     Returns the page columns, ``ready`` and one struct column per requested
     tab (NULL on pages of other tabs). ``extra`` maps more column names to
-    Column builders evaluated on the same parse. With ``dedup`` copies of a
-    snapshot are dropped after extraction, on small rows, leaving one row per
-    capture_id; callers that only aggregate by visit can skip that shuffle,
-    since identical copies cannot change a minimum or a maximum.
+    Column builders evaluated on the same parse. Copies of a snapshot are kept:
+    callers drop them from the few columns they return, or only take minima.
     """
     tabs = list(tabs)
     pages = ready_pages(parse_pages(captures.where(F.col("tab").isin(*tabs))))
@@ -392,143 +390,124 @@ def section_pages(captures: DataFrame, tabs, extra=None, dedup: bool = True) ->
             cols.append(F.when(F.col("tab") == t, SECTION_BUILDERS[t]()).alias(t))
     for name, build in (extra or {}).items():
         cols.append(build().alias(name))
-    out = pages.select(*cols)
-    return dedup_captures(out) if dedup else out
+    return pages.select(*cols)
 
 
-def general_pages(captures: DataFrame) -> DataFrame:
-    """Ready general tabs with their extracted section."""
-    return section_pages(captures, ["general"]).where("ready")
+def _loaded(captures: DataFrame, tab: str, *cols, where=None, extra=None) -> DataFrame:
+    """``cols`` of each loaded page of ``tab`` that meets ``where``, one row per capture_id.
+
+    Pages are filtered first and copies dropped last, so only these columns are shuffled.
+    """
+    pages = section_pages(captures, [tab], extra).where("ready")
+    if where is not None:
+        pages = pages.where(where)
+    return dedup_captures(pages.select("capture_id", "visit_id", *cols))
+
+
+def _fields(section: str, names) -> list:
+    return [F.col(section)[n].alias(n) for n in names]
 
 
 def company_general(captures: DataFrame) -> DataFrame:
     """The nine scalar fields of each loaded general tab, keyed by the requested id."""
-    g = general_pages(captures)
-    return g.select(
-        "capture_id",
-        "visit_id",
-        F.col("request_key").alias("company_id"),
-        *[F.col("general.scalars")[f].alias(f) for f in SCALAR_FIELDS],
+    return _loaded(
+        captures, "general", F.col("request_key").alias("company_id"), *_fields("general.scalars", SCALAR_FIELDS)
     )
 
 
 def company_header_id(captures: DataFrame) -> DataFrame:
     """The header label of each loaded general tab with its id under both id rules."""
-    g = general_pages(captures)
-    label = F.col("general.header_label")
-    return g.select(
-        "capture_id",
-        "visit_id",
-        "request_key",
-        label.alias("header_label"),
-        paren_id(label).alias("header_id"),
-        legacy_paren_id(label).alias("legacy_id"),
-    )
+    g = _loaded(captures, "general", "request_key", F.col("general.header_label").alias("header_label"))
+    label = F.col("header_label")
+    return g.select("*", paren_id(label).alias("header_id"), legacy_paren_id(label).alias("legacy_id"))
 
 
 def classify_overseas(captures: DataFrame) -> DataFrame:
     """Whether each loaded general tab is an overseas company's."""
-    g = general_pages(captures)
-    return g.select("capture_id", "visit_id", "request_key", F.col("general.is_overseas").alias("is_overseas"))
+    return _loaded(captures, "general", "request_key", F.col("general.is_overseas").alias("is_overseas"))
 
 
 def business_activities(captures: DataFrame) -> DataFrame:
     """Activity rows of each loaded general tab, numbered from 0."""
-    g = general_pages(captures)
-    return g.select(
-        "capture_id", "visit_id", F.posexplode("general.activities").alias("row_no", "a")
-    ).select(
-        "capture_id",
-        "visit_id",
-        F.col("row_no").cast("int").alias("row_no"),
-        F.col("a.objective").alias("objective"),
-        F.col("a.main_business_activities").alias("main_business_activities"),
-    )
+    return _exploded(captures, "general", "general.activities", ["objective", "main_business_activities"])
 
 
 def employee_counts(captures: DataFrame) -> DataFrame:
     """Employee counts of each loaded general tab; pages with none left give no row."""
-    g = general_pages(captures).where(F.col("general.employees").isNotNull())
-    return g.select("capture_id", "visit_id", *[F.col("general.employees")[f].alias(f) for f in EMPLOYEE_FIELDS])
+    return _loaded(
+        captures, "general", *_fields("general.employees", EMPLOYEE_FIELDS), where=F.col("general.employees").isNotNull()
+    )
 
 
 def previous_names_table(captures: DataFrame) -> DataFrame:
     """Former names of each loaded general tab with the first start and end date."""
-    g = general_pages(captures).where(F.col("general.previous_names").isNotNull())
-    p = F.col("general.previous_names")
-    return g.select("capture_id", "visit_id", p["names"].alias("names"), p["start_date"].alias("start_date"), p["end_date"].alias("end_date"))
+    return _loaded(
+        captures,
+        "general",
+        *_fields("general.previous_names", ["names", "start_date", "end_date"]),
+        where=F.col("general.previous_names").isNotNull(),
+    )
 
 
 def parent_company(captures: DataFrame) -> DataFrame:
     """Parent-company values of each loaded parent tab."""
-    p = section_pages(captures, ["parent"]).where("ready")
-    return p.select("capture_id", "visit_id", *[F.col("parent")[f].alias(f) for f in PARENT_FIELDS])
-
-
-def _address_pages(captures: DataFrame) -> DataFrame:
-    return section_pages(captures, ["addresses"]).where("ready")
+    return _loaded(captures, "parent", *_fields("parent", PARENT_FIELDS))
 
 
 def physical_address(captures: DataFrame) -> DataFrame:
     """Current registered office and start date of each loaded addresses tab that has both."""
-    a = _address_pages(captures).where(~F.array_contains("addresses.missing", "addresses.physical_office_addresses.start_date"))
-    return a.select("capture_id", "visit_id", *[F.col("addresses.physical")[n].alias(n) for n in PHYSICAL_NAMES])
+    dated = ~F.array_contains("addresses.missing", "addresses.physical_office_addresses.start_date")
+    return _loaded(captures, "addresses", *_fields("addresses.physical", PHYSICAL_NAMES), where=dated)
 
 
 def postal_address(captures: DataFrame) -> DataFrame:
     """Current postal address, start date, email and telephone of each addresses tab that has all
     four."""
-    a = _address_pages(captures)
     lacking = F.exists(
         F.col("addresses.missing"), lambda m: m.startswith("addresses.postal_office_address.")
     )
-    return a.where(~lacking).select(
-        "capture_id", "visit_id", *[F.col("addresses.postal")[n].alias(n) for n in POSTAL_NAMES]
-    )
+    return _loaded(captures, "addresses", *_fields("addresses.postal", POSTAL_NAMES), where=~lacking)
 
 
-def _exploded(df: DataFrame, col: str, names) -> DataFrame:
-    return df.select("capture_id", "visit_id", F.posexplode(col).alias("row_no", "r")).select(
-        "capture_id", "visit_id", F.col("row_no").cast("int").alias("row_no"), *[F.col("r")[n].alias(n) for n in names]
+def _exploded(captures: DataFrame, tab: str, col: str, names) -> DataFrame:
+    """One row per element of ``col`` on each loaded page of ``tab``, numbered from 0."""
+    pages = _loaded(captures, tab, F.col(col).alias("rows"))
+    return pages.select("capture_id", "visit_id", F.posexplode("rows").alias("row_no", "r")).select(
+        "capture_id", "visit_id", F.col("row_no").cast("int").alias("row_no"), *_fields("r", names)
     )
 
 
 def physical_address_history(captures: DataFrame) -> DataFrame:
     """Former registered offices of each loaded addresses tab, numbered from 0."""
-    return _exploded(_address_pages(captures), "addresses.physical_history", PHYSICAL_HISTORY_NAMES)
+    return _exploded(captures, "addresses", "addresses.physical_history", PHYSICAL_HISTORY_NAMES)
 
 
 def postal_address_history(captures: DataFrame) -> DataFrame:
     """Former postal addresses of each loaded addresses tab, numbered from 0."""
-    return _exploded(_address_pages(captures), "addresses.postal_history", POSTAL_HISTORY_NAMES)
-
-
-def _director_pages(captures: DataFrame, extra=None) -> DataFrame:
-    return section_pages(captures, ["directors"], extra).where("ready")
+    return _exploded(captures, "addresses", "addresses.postal_history", POSTAL_HISTORY_NAMES)
 
 
 def current_directors(captures: DataFrame) -> DataFrame:
     """Current directors of each loaded directors tab, numbered from 0."""
-    return _exploded(_director_pages(captures), "directors.current", DIRECTOR_NAMES)
+    return _exploded(captures, "directors", "directors.current", DIRECTOR_NAMES)
 
 
 def former_directors(captures: DataFrame) -> DataFrame:
     """Former directors of each loaded directors tab with the date each ceased."""
-    return _exploded(_director_pages(captures), "directors.former", FORMER_NAMES)
+    return _exploded(captures, "directors", "directors.former", FORMER_NAMES)
 
 
 def zip_director_fields(captures: DataFrame) -> DataFrame:
     """Directors by the older positional rule: the k-th cell of each field
     across the whole tab forms director k; a later value shifts into the gap
     a missing cell leaves, and a tab with a short list gives no rows."""
-    d = _director_pages(captures, {"lists": director_lists}).select("capture_id", "visit_id", "lists.*")
+    d = _loaded(captures, "directors", "lists.*", extra={"lists": director_lists})
     return zip_fields(d, "n", DIRECTOR_NAMES, keep=["capture_id", "visit_id"])
 
 
 def first_hit(captures: DataFrame) -> DataFrame:
     """Each search page's first result label, the id in it and its number of results."""
-    s = section_pages(captures, ["search"])
-    return s.select(
+    s = section_pages(captures, ["search"]).select(
         "capture_id",
         "visit_id",
         "request_key",
@@ -536,6 +515,7 @@ def first_hit(captures: DataFrame) -> DataFrame:
         F.col("search.hit_id").alias("hit_id"),
         F.col("search.hits").cast("int").alias("hits"),
     )
+    return dedup_captures(s)
 
 
 def ready_table(captures: DataFrame) -> DataFrame:

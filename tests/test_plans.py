@@ -2,6 +2,7 @@
 not depend on partitioning."""
 
 import os
+import re
 
 from regharvest.operators import sections as S
 from regharvest.sources.tables import read_table
@@ -65,3 +66,9 @@ def test_reports_parse_pages_once(spark, data_root):
     assert plan_text(pages).count("MapInArrow") == 1
     shared = materialize(pages)
     assert plan_text(R.register_growth(shared)).count("MapInArrow") == 0
+
+
+def test_only_returned_columns_are_shuffled(spark, data_root):
+    caps = read_table(spark, os.path.join(data_root, "sf0.001"), "captures")
+    plan = plan_text(S.classify_overseas(caps))
+    assert set(re.findall(r"partial_first\((\w+)#", plan)) == {"visit_id", "request_key", "is_overseas"}
