@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from regharvest.operators.visits import json_text
+from regharvest.operators.visits import json_text, nested_as_json
 from regharvest.schema import NESTED_FIELDS, RECORD_FIELDS, SCALAR_FIELDS, VALUE_FIELDS
 
 
@@ -145,21 +145,11 @@ def export_records(records: DataFrame, path: str, fmt: str = "json", mode: str =
     elif fmt == "parquet":
         shaped.write.mode(mode).parquet(path)
     elif fmt == "csv":
-        flat = shaped.select(
-            *[json_text(F.col(f)).alias(f) if f in NESTED_FIELDS else F.col(f) for f in shaped.columns]
-        )
-        flat.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+        nested_as_json(shaped).write.mode(mode).option("header", True).option("escape", '"').csv(path)
     else:
         raise ValueError(f"unknown export format: {fmt}")
 
 
-def nested_as_json(df: DataFrame) -> DataFrame:
-    """Replace the nested record fields by their JSON text."""
-    return df.select(
-        *[json_text(F.col(c)).alias(c) if c in NESTED_FIELDS else F.col(c) for c in df.columns]
-    )
-
-
 
 # -- incremental merge state --------------------------------------------------------
 #

@@ -42,6 +42,7 @@ def visits(pages: DataFrame) -> DataFrame:
     grouped = pages.groupBy("visit_id").agg(
         F.min("request_key").alias("request_key"),
         F.max((F.col("tab") == "search").cast("int")).alias("n_search"),
+        F.min("captured_at").alias("first_captured_at"),
         F.min("loaded_at").alias("first_loaded_at"),
         _pick("search", ready_only=False),
         *[_pick(t) for t in DETAIL_TABS],
@@ -115,7 +116,7 @@ def _typed(col, field: str):
 
 def typed_records(v: DataFrame) -> DataFrame:
     """Complete visits as nested company records (struct-typed), keyed by
-    ``visit_id``, with the visit's kind, request key and arrival time."""
+    ``visit_id``, with the visit's kind, request key, first capture and arrival."""
     complete = v.where(F.size("rejects") == 0)
     company_id = F.when(F.col("kind") == "lookup", F.col("request_key")).otherwise(
         paren_id(F.col("general.header_label"))
@@ -146,6 +147,7 @@ def typed_records(v: DataFrame) -> DataFrame:
         "kind",
         "request_key",
         "is_overseas",
+        "first_captured_at",
         "first_loaded_at",
         company_id.alias("company_id"),
         *[F.col("general.scalars")[f].alias(f) for f in SCALAR_FIELDS],
@@ -158,7 +160,7 @@ def json_text(col, ignore_nulls: bool = False):
     return F.to_json(col, {"ignoreNullFields": "true" if ignore_nulls else "false"})
 
 
-def as_json_fields(df: DataFrame) -> DataFrame:
+def nested_as_json(df: DataFrame) -> DataFrame:
     """Replace the nested record fields by their JSON text."""
     return df.select(
         *[json_text(F.col(c)).alias(c) if c in NESTED_FIELDS else F.col(c) for c in df.columns]
@@ -168,4 +170,4 @@ def as_json_fields(df: DataFrame) -> DataFrame:
 def assemble_company(v: DataFrame) -> DataFrame:
     """One record per complete visit, nested fields as JSON text."""
     recs = typed_records(v)
-    return as_json_fields(recs.select("visit_id", "company_id", *SCALAR_FIELDS, *NESTED_FIELDS))
+    return nested_as_json(recs.select("visit_id", "company_id", *SCALAR_FIELDS, *NESTED_FIELDS))

@@ -13,13 +13,12 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regharvest.operators import listing as LS
 from regharvest.operators.hosts import filter_hosts
-from regharvest.storage import materialize
+from regharvest.storage import materialize, read_or_none
 from regharvest.operators.ledger import (
     FIRST_POSITION,
     END_POSITION,
@@ -217,12 +216,9 @@ def write_store_snapshot(store: DataFrame, root: str, snapshot_id: str | None =
 
 def latest_store_snapshot(spark: SparkSession, root: str) -> str | None:
     """Path of the newest recorded (complete) snapshot under ``root``, or None."""
-    try:
-        log = spark.read.schema(SNAPSHOT_LOG_SCHEMA).parquet(f"{root}/_snapshots")
-        newest = log.orderBy(F.col("snapshot_id").desc()).select("path").first()
-    except AnalysisException:
-        return None
-    return newest["path"] if newest else None
+    log = read_or_none(lambda: spark.read.schema(SNAPSHOT_LOG_SCHEMA).parquet(f"{root}/_snapshots"))
+    newest = log and log.orderBy(F.col("snapshot_id").desc()).first()
+    return newest and newest["path"]
 
 
 def run_upsert(store: DataFrame, updates: DataFrame, store_root: str) -> str:

@@ -16,9 +16,9 @@ from regharvest.operators import listing as LS
 from regharvest.operators import sections as S
 from regharvest.operators.hosts import filter_hosts
 from regharvest.storage import materialize
-from regharvest.operators.store import nested_as_json, record_changes, take_first, upsert_records
+from regharvest.operators.store import record_changes, take_first, upsert_records
 from regharvest.operators.store import export_shape
-from regharvest.operators.visits import assemble_company, split_rejects, visit_pages, visits, with_rejects
+from regharvest.operators.visits import assemble_company, nested_as_json, split_rejects, visit_pages, visits, with_rejects
 from regharvest.plans import jobs as J
 from regharvest.plans import reports as R
 from regharvest.sources import tables as T

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regharvest.schema import TABS, table_schema
+from regharvest.storage import read_or_none
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -114,20 +114,10 @@ def validate_packed_ids(id_lists: DataFrame) -> DataFrame:
     return malformed.unionByName(repeats.select("list_id", "pos", "company_id", F.lit("repeat").alias("reason")))
 
 
-def _read_or_none(read) -> DataFrame | None:
-    """What ``read()`` returns, or None when its path does not exist."""
-    try:
-        return read()
-    except AnalysisException as problem:
-        if problem.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def read_ledger_lines(spark: SparkSession, path: str, ledger: str = "ids") -> DataFrame:
     """The ledger a job appends to, as ``done_log`` rows. A folder that does not
     exist yet is an empty ledger."""
-    lines = _read_or_none(lambda: spark.read.text(path))
+    lines = read_or_none(lambda: spark.read.text(path))
     if lines is None:
         return spark.createDataFrame([], table_schema("done_log"))
     return lines.select(

@@ -3,14 +3,10 @@ listing harvests, kept up to date as captures or updates arrive.
 
 Pages are parsed and their sections extracted as they arrive (narrow, no
 shuffle). A visit's tabs, or a walk's pages, may arrive in different batches,
-late or twice, so they are folded into per-visit or per-walk state with
-``applyInPandasWithState`` (:mod:`regharvest.streaming.state`); each batch
-then sees only the current state of the visits or walks it touched, never the
-stream's history. ``foreachBatch`` turns those into outputs written into
-folders named after the batch id, once: a replayed batch finds its finished
-output and writes nothing, and its state starts from the same version, so
-each batch is idempotent, nothing is deleted, and the stream's checkpoint
-resumes after a stop.
+late or twice, so the aggregations of the batch jobs run as streaming ones: Spark keeps their
+partial results in its state store, and each batch sees the visits or walks it touched, as they
+stand now. ``foreachBatch`` writes outputs once per batch (:mod:`regharvest.streaming.common`),
+and the checkpoint resumes after a stop.
 
 Final tables are read back with the ``*_result`` functions, which take the
 newest state of each key across batches.
@@ -25,68 +21,65 @@ from pyspark.sql.streaming import StreamingQuery
 from regharvest.operators import listing as LS
 from regharvest.operators.hosts import filter_hosts
 from regharvest.operators.store import apply_state, field_state, merge_state
-from regharvest.operators.visits import typed_records, with_rejects
-from regharvest.schema import RECORD_FIELDS
-from regharvest.streaming.state import visit_updates, visits_from_state, walk_pages_from_state, walk_updates
-from regharvest.streaming.common import (
-    attempt_path,
-    commit,
-    latest_batch,
-    read_batch,
-    read_batches,
-    write_batch,
-)
-
-
-def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    w = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+from regharvest.operators.visits import split_rejects, typed_records, visit_pages, visits, with_rejects
+from regharvest.plans.jobs import write_packed_ids
+from regharvest.schema import RECORD_DDL, RECORD_FIELDS
+from regharvest.streaming.common import latest_batch, read_batch, read_batches, write_batch
+
+REJECTS = "visit_id BIGINT, request_key STRING, rejects ARRAY<STRUCT<reason: STRING, field: STRING>>"
+KEYS = "company_id STRING, first_seen TIMESTAMP"
+RECORDS = f"{RECORD_DDL}, seq BIGINT"
+WALKS = "visit_id BIGINT, pages_walked INT, complete BOOLEAN, id_count BIGINT, company_ids STRING"
+
+
+def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Run ``fn(batch, batch_id)`` on every batch. The batch is kept while it runs, as each
+    output would otherwise compute it, and update its state, again."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            fn(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    w = stream.writeStream.outputMode("update").foreachBatch(run).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
-# -- visit state ---------------------------------------------------------------------
+def _visits(captures: DataFrame) -> DataFrame:
+    return with_rejects(visits(visit_pages(captures)))
 
-def _write_rejects_state(v: DataFrame, touched: DataFrame, root: str, batch_id: int) -> None:
-    """Every touched visit's current reject list (possibly empty), so a visit
-    whose missing tab arrives later is cleared by a later batch."""
-    state = touched.select("visit_id").join(
-        v.select("visit_id", "request_key", "rejects"), "visit_id", "left"
-    ).select(
-        "visit_id",
-        "request_key",
-        F.coalesce("rejects", F.array().cast("array<struct<reason:string,field:string>>")).alias("rejects"),
-    )
-    write_batch(state, root, "visit_rejects", batch_id)
 
+# -- rejects -------------------------------------------------------------------------
 
-def _visits_of(batch: DataFrame, types: dict) -> DataFrame:
-    return with_rejects(visits_from_state(batch, types))
+def _write_rejects(v: DataFrame, root: str, batch_id: int) -> None:
+    """Every touched visit's reject list, also an empty one: it clears a visit whose missing tab arrived."""
+    write_batch(v.select("visit_id", "request_key", "rejects"), f"{root}/visit_rejects", batch_id)
 
 
 def rejects_result(spark: SparkSession, root: str) -> DataFrame:
     """The reject list as of the newest batch that touched each visit."""
-    state = read_batches(spark, root, "visit_rejects")
-    latest = state.groupBy("visit_id").agg(
+    latest = read_batches(spark, f"{root}/visit_rejects", REJECTS).groupBy("visit_id").agg(
         F.max_by(F.struct("request_key", "rejects"), "batch_id").alias("s")
     )
-    return latest.select("visit_id", "s.request_key", F.explode("s.rejects").alias("r")).select(
-        "visit_id", "request_key", F.col("r.reason").alias("reason"), F.col("r.field").alias("field")
-    )
+    return split_rejects(latest.select("visit_id", "s.*"))
 
 
 def stream_rejects(captures: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Report failed visits as their tabs arrive; the final list equals the batch one."""
+    return _start(_visits(captures), lambda v, batch_id: _write_rejects(v, root, batch_id), checkpoint, available_now)
 
-    updates, types = visit_updates(captures)
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        _write_rejects_state(_visits_of(batch, types), batch, root, batch_id)
+# -- the done ledger as a stream -----------------------------------------------------------
 
-    return _start(updates, run, checkpoint, available_now)
+def _unseen(keys: DataFrame, path: str, ddl: str, batch_id: int) -> DataFrame:
+    """``keys`` whose company_id no earlier batch of the table at ``path`` holds."""
+    earlier = read_batches(keys.sparkSession, path, ddl).where(F.col("batch_id") < batch_id)
+    return keys.join(earlier.select("company_id"), "company_id", "left_anti")
 
 
-# -- the done ledger as a stream -----------------------------------------------------------
-
 def stream_new_keys(captures: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Emit each request key of a complete lookup visit once across restarts.
 
@@ -95,50 +88,38 @@ def stream_new_keys(captures: DataFrame, root: str, checkpoint: str, available_n
     ``first_seen`` is right even when an earlier visit completes later.
     """
 
-    updates, types = visit_updates(captures)
+    def run(v: DataFrame, batch_id: int) -> None:
+        done = v.where((F.col("kind") == "lookup") & (F.size("rejects") == 0))
+        seen = done.groupBy(F.col("request_key").alias("company_id")).agg(F.min("first_loaded_at").alias("first_seen"))
+        write_batch(seen, f"{root}/seen", batch_id)
+        write_batch(_unseen(seen, f"{root}/emitted", KEYS, batch_id), f"{root}/emitted", batch_id)
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        v = _visits_of(batch, types)
-        done = v.where((F.col("kind") == "lookup") & (F.size("rejects") == 0)).select(
-            F.col("request_key").alias("company_id"), F.col("first_loaded_at").alias("first_seen")
-        )
-        write_batch(done, root, "seen", batch_id)
-        seen_now = read_batch(spark, root, "seen", batch_id, done.schema)
-        new = seen_now.groupBy("company_id").agg(F.min("first_seen").alias("first_seen"))
-        earlier = read_batches(spark, root, "emitted", new.schema)
-        if earlier is not None:
-            earlier = earlier.where(F.col("batch_id") < batch_id).select("company_id")
-            new = new.join(earlier, "company_id", "left_anti")
-        write_batch(new, root, "emitted", batch_id)
-
-    return _start(updates, run, checkpoint, available_now)
+    return _start(_visits(captures), run, checkpoint, available_now)
 
 
 def new_keys_result(spark: SparkSession, root: str) -> DataFrame:
     """Every emitted key once, with the earliest arrival among its complete visits."""
-    emitted = read_batches(spark, root, "emitted").select("company_id")
-    seen = read_batches(spark, root, "seen").groupBy("company_id").agg(F.min("first_seen").alias("first_seen"))
-    return emitted.join(seen, "company_id", "left")
+    seen = read_batches(spark, f"{root}/seen", KEYS).groupBy("company_id").agg(F.min("first_seen").alias("first_seen"))
+    return read_batches(spark, f"{root}/emitted", KEYS).select("company_id").join(seen, "company_id", "left")
 
 
 # -- keyed store merges ------------------------------------------------------------------
 
-def _merge_into_store(spark: SparkSession, store: DataFrame, updates: DataFrame, root: str, batch_id: int) -> None:
+def _merge_into_store(store: DataFrame, updates: DataFrame, root: str, batch_id: int) -> None:
     """Fold one batch of updates into the field state, then write the new
     state and the store snapshot it implies (each marked complete last)."""
-    prev = latest_batch(spark, root, "state", batch_id)
-    old = spark.read.parquet(prev) if prev else None
-    state = merge_state(old, field_state(updates, "seq"))
-    write_batch(state, root, "state", batch_id)
-    state = read_batch(spark, root, "state", batch_id, state.schema)
-    write_batch(apply_state(store, state), root, "store", batch_id)
+    spark = updates.sparkSession
+    prev = latest_batch(spark, f"{root}/state", before=batch_id)
+    state = merge_state(spark.read.parquet(prev) if prev else None, field_state(updates, "seq"))
+    write_batch(state, f"{root}/state", batch_id)
+    state = read_batch(spark, f"{root}/state", batch_id, state.schema)
+    write_batch(apply_state(store, state), f"{root}/store", batch_id)
 
 
 def store_result(spark: SparkSession, root: str, store: DataFrame) -> DataFrame:
     """The newest finished store snapshot, or the initial store before any batch."""
-    path = latest_batch(spark, root, "store", 1 << 62)
-    return spark.read.parquet(path).select(*RECORD_FIELDS) if path else store.select(*RECORD_FIELDS)
+    path = latest_batch(spark, f"{root}/store")
+    return (spark.read.parquet(path) if path else store).select(*RECORD_FIELDS)
 
 
 def stream_upsert_feed(
@@ -146,11 +127,9 @@ def stream_upsert_feed(
 ) -> StreamingQuery:
     """Apply the record feed to the keyed store as it arrives; the newest
     present value per field by ``seq`` wins whatever the arrival order."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        _merge_into_store(batch.sparkSession, store, batch, root, batch_id)
-
-    return _start(feed, run, checkpoint, available_now)
+    return _start(
+        feed, lambda batch, batch_id: _merge_into_store(store, batch, root, batch_id), checkpoint, available_now
+    )
 
 
 def stream_ingest(
@@ -164,35 +143,20 @@ def stream_ingest(
 ) -> StreamingQuery:
     """Assemble companies as their lookup visits complete and upsert them.
 
-    Per batch: stage sections, re-assemble touched visits, write the records,
-    fold them into the store (``seq`` is the visit_id), write rejects of
-    incomplete visits, and only then append the newly done ids to the ledger.
+    Per batch: write the records of touched visits, fold them into the store (``seq`` is the
+    visit_id), write rejects of incomplete visits, and only then append the newly done ids to the ledger.
     """
 
-    updates, types = visit_updates(filter_hosts(captures, allowed_hosts))
+    def run(v: DataFrame, batch_id: int) -> None:
+        records = typed_records(v.where(F.col("kind") == "lookup")).withColumn("seq", F.col("visit_id"))
+        write_batch(records.select(*RECORD_FIELDS, "seq"), f"{root}/records", batch_id)
+        records = read_batch(v.sparkSession, f"{root}/records", batch_id, RECORDS)
+        _merge_into_store(store, records, root, batch_id)
+        _write_rejects(v, root, batch_id)
+        new = _unseen(records.select("company_id").distinct(), f"{root}/records", RECORDS, batch_id)
+        write_batch(new, ledger_path, batch_id, lambda df, folder: df.write.text(folder))
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        v = _visits_of(batch, types)
-        recs = typed_records(v.where(F.col("kind") == "lookup")).select(
-            *RECORD_FIELDS, F.col("visit_id").alias("seq")
-        )
-        write_batch(recs, root, "records", batch_id)
-        recs = read_batch(spark, root, "records", batch_id, recs.schema)
-        _merge_into_store(spark, store, recs, root, batch_id)
-        _write_rejects_state(v, batch, root, batch_id)
-        done_before = read_batches(spark, root, "records", recs.schema)
-        new_ids = recs.select("company_id").distinct()
-        if done_before is not None:
-            new_ids = new_ids.join(
-                done_before.where(F.col("batch_id") < batch_id).select("company_id"), "company_id", "left_anti"
-            )
-        lines = attempt_path(spark, ledger_path, "", batch_id)
-        if lines is not None:
-            new_ids.write.text(lines)
-            commit(spark, ledger_path, "", batch_id, lines)
-
-    return _start(updates, run, checkpoint, available_now)
+    return _start(_visits(filter_hosts(captures, allowed_hosts)), run, checkpoint, available_now)
 
 
 # -- listing harvests ----------------------------------------------------------------------
@@ -201,37 +165,25 @@ def stream_harvest(
     captures: DataFrame, allowed_hosts: DataFrame, root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Harvest listing ids as pages arrive; a walk is re-emitted with its new
-    value whenever a page of it arrives, so late pages extend it."""
-
-    listing = filter_hosts(
-        captures.where((F.col("request_key") == "000") & (F.col("tab") == "listing")), allowed_hosts
-    )
-    updates = walk_updates(LS.listing_pages(listing, dedup=False))
+    value whenever a page of it arrives, so late pages extend it. The state holds each walk's
+    loaded pages, at most the register's results."""
+    listing = captures.where((F.col("request_key") == "000") & (F.col("tab") == "listing"))
+    pages = LS.listing_pages(filter_hosts(listing, allowed_hosts), dedup=False)
+    page = F.struct("capture_id", "page_no", "ready", "captured_at", "labels", F.struct("pager.has_next").alias("pager"))
+    walks = pages.groupBy("visit_id").agg(F.collect_set(F.when(F.col("ready"), page)).alias("pages"))
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        walks = LS.harvest_walks(walk_pages_from_state(batch))
-        write_batch(walks, root, "walks", batch_id)
-        settled = read_batch(spark, root, "walks", batch_id, walks.schema)
-        files = attempt_path(spark, root, "packed_ids", batch_id)
-        if files is not None:
-            (
-                settled.select("visit_id", "company_ids")
-                .repartition("visit_id")
-                .write.partitionBy("visit_id")
-                .option("header", True)
-                .option("quoteAll", True)
-                .csv(files)
-            )
-            commit(spark, root, "packed_ids", batch_id, files)
-
-    return _start(updates, run, checkpoint, available_now)
+        loaded = batch.select("visit_id", F.explode_outer("pages").alias("page")).select("visit_id", "page.*")
+        write_batch(LS.harvest_walks(loaded), f"{root}/walks", batch_id)
+        settled = read_batch(batch.sparkSession, f"{root}/walks", batch_id, WALKS)
+        write_batch(settled, f"{root}/packed_ids", batch_id, write_packed_ids)
+
+    return _start(walks, run, checkpoint, available_now)
 
 
 def harvest_result(spark: SparkSession, root: str) -> DataFrame:
     """Each walk's newest harvest row."""
-    walks = read_batches(spark, root, "walks")
-    latest = walks.groupBy("visit_id").agg(
+    latest = read_batches(spark, f"{root}/walks", WALKS).groupBy("visit_id").agg(
         F.max_by(F.struct("pages_walked", "complete", "id_count", "company_ids"), "batch_id").alias("w")
     )
     return latest.select("visit_id", "w.*")
