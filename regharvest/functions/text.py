@@ -35,6 +35,11 @@ def blank_to_null(c: Column, zero: bool = False) -> Column:
     return out
 
 
+def is_blank(c: Column) -> Column:
+    """NULL, empty, or nothing but spaces and NBSPs."""
+    return c.isNull() | c.rlike(rf"^[ {NBSP}]*\z")
+
+
 def page_of(n: Column, page_size: int = PAGE_SIZE) -> Column:
     """1-based listing page of the 1-based result position ``n``."""
     return (F.floor((n - 1) / page_size) + 1).cast("int")

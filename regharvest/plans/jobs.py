@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regharvest.operators import flat
 from regharvest.operators import listing as LS
 from regharvest.operators.hosts import filter_hosts
 from regharvest.storage import materialize, read_or_none
@@ -30,6 +31,7 @@ from regharvest.operators.ledger import (
 from regharvest.operators.store import export_records, upsert_records
 from regharvest.operators.visits import split_rejects, typed_records, visit_pages, visits, with_rejects
 from regharvest.schema import RECORD_FIELDS, VALUE_FIELDS
+from regharvest.sources.tables import read_ledger_lines, read_packed_files
 
 
 # -- checking inputs ------------------------------------------------------------------
@@ -112,7 +114,7 @@ def plan_fetch_by_id(
     records, the rejects and the ledger entries all read them; a caller that
     uses the records alone can skip that.
     """
-    pending = pending_work(id_lists, done_log).select(F.col("company_id").alias("request_key")).distinct()
+    pending = pending_work(id_lists, done_log).where("company_id != ''").select(F.col("company_id").alias("request_key")).distinct()
     pages = filter_hosts(captures.join(pending, "request_key", "left_semi"), allowed_hosts)
     v = with_rejects(visits(visit_pages(pages))).where(F.col("kind") == "lookup")
     v = materialize(v) if shared else v
@@ -226,6 +228,46 @@ def run_upsert(store: DataFrame, updates: DataFrame, store_root: str) -> str:
     return write_store_snapshot(upsert_records(store, updates), store_root)
 
 
+def run_typed_tables(store: DataFrame, out: str) -> DataFrame:
+    """Write a store's typed flat tables and the values set aside; returns the company table."""
+    tables = {
+        "companies": flat.company_table,
+        "previous_names": flat.name_table,
+        "activities": flat.activity_table,
+        "addresses": flat.address_table,
+        "directors": flat.director_table,
+        "set_aside": flat.values_set_aside,
+    }
+    for name, build in tables.items():
+        build(store).write.parquet(f"{out}/{name}")
+    return store.sparkSession.read.parquet(f"{out}/companies")
+
+
+# -- the whole refresh -----------------------------------------------------------------
+
+def run_refresh(
+    captures: DataFrame, allowed_hosts: DataFrame, done_log: DataFrame, store: DataFrame, root: str, fmt: str = "json"
+) -> DataFrame:
+    """Harvest listed ids into id files, fetch those not yet done and merge them into the store.
+
+    ``root`` holds the store's snapshots, the ledger and a folder per run. The next run continues from
+    them: ``store`` is only used before the first snapshot, and ``done_log`` adds to the ledger there.
+    The ledger is written last, so a run that stops early is repeated, not lost. Returns the new store.
+    """
+    spark = captures.sparkSession
+    out, ledger, snapshots = f"{root}/runs/{uuid.uuid4().hex}", f"{root}/ledger", f"{root}/store"
+    run_harvest(captures, allowed_hosts, f"{out}/harvest")
+    listed = read_packed_files(spark, f"{out}/harvest/packed_ids")
+    done = done_log.unionByName(read_ledger_lines(spark, ledger))
+    res = plan_fetch_by_id(captures, listed, done, allowed_hosts)
+    res.rejects.write.parquet(f"{out}/rejects")
+    export_records(res.records, f"{out}/records", fmt)
+    last = latest_store_snapshot(spark, snapshots)
+    path = run_upsert(spark.read.parquet(last) if last else store, res.records.withColumn("seq", F.lit(1)), snapshots)
+    write_ledger_lines(new_ledger_entries(res.done, done, "ids"), ledger)
+    return spark.read.parquet(path)
+
+
 # -- data layout -------------------------------------------------------------------
 
 def run_layout_captures(captures: DataFrame, out: str) -> None:

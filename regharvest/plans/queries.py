@@ -8,14 +8,17 @@ writing jobs live in :mod:`regharvest.plans.jobs` and the streaming ones in
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regharvest.operators import ledger as LG
 from regharvest.operators import listing as LS
 from regharvest.operators import sections as S
+from regharvest.operators.history import company_history, director_terms
 from regharvest.operators.hosts import filter_hosts
-from regharvest.storage import materialize
+from regharvest.storage import checkpoint_root, materialize
 from regharvest.operators.store import record_changes, take_first, upsert_records
 from regharvest.operators.store import export_shape
 from regharvest.operators.visits import assemble_company, nested_as_json, split_rejects, visit_pages, visits, with_rejects
@@ -353,6 +356,26 @@ def fetch_companies_by_position(spark: SparkSession, data_dir: str) -> DataFrame
     return nested_as_json(upsert_records(_table(spark, data_dir, "store_records"), res.records))
 
 
+def company_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company and scalar field, every value held in the store and in complete visits, in order."""
+    return company_history(_visits(spark, data_dir), _table(spark, data_dir, "store_records"))
+
+
+def director_terms_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who sat on each company's board in its complete visits, from when to when, and when they ceased."""
+    return director_terms(_visits(spark, data_dir))
+
+
+def refresh_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store after a whole refresh: ids harvested, pending companies fetched and merged. Its files lie in a new
+    folder under the checkpoint folder."""
+    store = J.run_refresh(
+        *[_table(spark, data_dir, t) for t in ("captures", "allowed_hosts", "done_log", "store_records")],
+        root=f"{checkpoint_root(spark)}/refresh-{uuid.uuid4().hex}",
+    )
+    return nested_as_json(store)
+
+
 # -- the store ---------------------------------------------------------------------------
 
 def upsert_company_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,6 +410,19 @@ def director_company_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.director_company_index(_merged_store(spark, data_dir))
 
 
+def company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies of the merged store grouped by chains of shared current directors."""
+    return R.company_groups(_merged_store(spark, data_dir))
+
+
+def typed_company_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged store as one typed row per company; its lists and the values that don't convert are
+    written beside it, in a new folder under the checkpoint folder."""
+    return J.run_typed_tables(
+        materialize(_merged_store(spark, data_dir)), f"{checkpoint_root(spark)}/typed-{uuid.uuid4().hex}"
+    )
+
+
 def overseas_parent_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overseas companies of the merged store per parent country of registration."""
     return R.overseas_parent_countries(_merged_store(spark, data_dir))

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regharvest.functions.text import NBSP, PAGE_SIZE, paren_id, position_of
+from regharvest.functions.text import NBSP, PAGE_SIZE, is_blank, paren_id, position_of
 from regharvest.operators import listing as LS
+from regharvest.operators.components import connected_components
 from regharvest.operators.visits import typed_records
 from regharvest.schema import SCALAR_FIELDS, VALUE_FIELDS
 from regharvest.sources.tables import ledger_values, read_ledger, read_packed_ids
+from regharvest.storage import materialize
 
 # Relative standard deviation asked of the distinct-count sketch. At 0.8%, 2%
 # is two and a half standard errors, so an estimate falls outside 2% of the
@@ -143,6 +145,31 @@ def director_company_index(merged: DataFrame) -> DataFrame:
     )
 
 
+def company_groups(merged: DataFrame) -> DataFrame:
+    """Companies tied by shared current directors (same English name), directly or through others.
+
+    Each shared name ties its companies to the smallest of them, so a name on a great many boards costs
+    one link per company, never one per pair.
+    """
+    boards = (
+        merged.select("company_id", F.explode("directors.current_directors.name_english").alias("name"))
+        .where(~is_blank(F.col("name")))
+        .distinct()
+    )
+    shared = boards.groupBy("name").agg(F.min("company_id").alias("v"), F.count("*").alias("n")).where("n > 1")
+    ties = materialize(boards.join(shared, "name").select(F.col("company_id").alias("u"), "v"))
+    groups = connected_components(ties)
+    sizes = groups.groupBy("component").agg(F.count("*").alias("companies"))
+    names = ties.groupBy(F.col("u").alias("company_id")).agg(F.count("*").alias("shared_names"))
+    tied = groups.join(sizes, "component").withColumnRenamed("node", "company_id")
+    return merged.select("company_id").join(tied, "company_id", "left").join(names, "company_id", "left").select(
+        "company_id",
+        F.coalesce("component", "company_id").alias("group_id"),
+        F.coalesce("companies", F.lit(1)).cast("bigint").alias("companies"),
+        F.coalesce("shared_names", F.lit(0)).cast("bigint").alias("shared_names"),
+    )
+
+
 def overseas_parent_countries(merged: DataFrame) -> DataFrame:
     """Overseas companies of a store per parent country of registration (NULL is a group)."""
     return (
