@@ -103,6 +103,14 @@ def with_rejects(v: DataFrame) -> DataFrame:
     return v.withColumn("is_overseas", overseas).withColumn("rejects", rejects)
 
 
+def visits_of(captures: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Visits with their rejects; with ``ids``, only those that request a ``company_id`` among them, chosen
+    before any page is parsed."""
+    if ids is not None:
+        captures = captures.join(ids.select(F.col("company_id").alias("request_key")), "request_key", "left_semi")
+    return with_rejects(visits(visit_pages(captures)))
+
+
 def split_rejects(v: DataFrame) -> DataFrame:
     """One row per (visit, reason, field) of failed visits."""
     return v.select("visit_id", "request_key", F.explode("rejects").alias("r")).select(

@@ -29,7 +29,7 @@ from regharvest.operators.ledger import (
     write_ledger_lines,
 )
 from regharvest.operators.store import export_records, upsert_records
-from regharvest.operators.visits import split_rejects, typed_records, visit_pages, visits, with_rejects
+from regharvest.operators.visits import split_rejects, typed_records, visits_of
 from regharvest.schema import RECORD_FIELDS, VALUE_FIELDS
 from regharvest.sources.tables import read_ledger_lines, read_packed_files
 
@@ -116,7 +116,7 @@ def plan_fetch_by_id(
     """
     pending = pending_work(id_lists, done_log).where("company_id != ''").select(F.col("company_id").alias("request_key")).distinct()
     pages = filter_hosts(captures.join(pending, "request_key", "left_semi"), allowed_hosts)
-    v = with_rejects(visits(visit_pages(pages))).where(F.col("kind") == "lookup")
+    v = visits_of(pages).where(F.col("kind") == "lookup")
     v = materialize(v) if shared else v
     recs = typed_records(v)
     latest = recs.groupBy("request_key").agg(
@@ -164,7 +164,7 @@ def plan_fetch_by_position(
         F.col("ordinal").cast("string").alias("request_key")
     )
     pages = filter_hosts(captures.join(pending, "request_key", "left_semi"), allowed_hosts)
-    v = with_rejects(visits(visit_pages(pages))).where((F.col("kind") == "position") & ~F.col("is_overseas"))
+    v = visits_of(pages).where((F.col("kind") == "position") & ~F.col("is_overseas"))
     v = materialize(v) if shared else v
     recs = typed_records(v)
     records = recs.select(*RECORD_FIELDS, F.col("visit_id").alias("seq"))

@@ -21,7 +21,7 @@ from regharvest.operators.hosts import filter_hosts
 from regharvest.storage import checkpoint_root, materialize
 from regharvest.operators.store import record_changes, take_first, upsert_records
 from regharvest.operators.store import export_shape
-from regharvest.operators.visits import assemble_company, nested_as_json, split_rejects, visit_pages, visits, with_rejects
+from regharvest.operators.visits import assemble_company, nested_as_json, split_rejects, typed_records, visits_of
 from regharvest.plans import jobs as J
 from regharvest.plans import reports as R
 from regharvest.sources import tables as T
@@ -45,7 +45,7 @@ def _listing(spark, data_dir, labels=True):
 
 def _visits(spark, data_dir):
     # Every visit query reads the assembled visits along one branch.
-    return with_rejects(visits(visit_pages(_captures(spark, data_dir))))
+    return visits_of(_captures(spark, data_dir))
 
 
 def _merged_store(spark, data_dir):
@@ -247,7 +247,7 @@ def position_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_listed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct listed ids per listing visit and overall (HyperLogLog, within 2%)."""
-    return R.approx_listed_ids(LS.listing_ids(LS.listing_pages(_captures(spark, data_dir))))
+    return R.approx_listed_ids(LS.listing_pages(_captures(spark, data_dir)))
 
 
 # -- ledgers ---------------------------------------------------------------------------
@@ -275,9 +275,10 @@ def compact_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids of complete lookup visits that the ids ledger does not hold yet: the lines to append."""
-    v = _visits(spark, data_dir)
-    finished = assemble_company(v.where(F.col("kind") == "lookup"))
-    return LG.new_ledger_entries(finished, _table(spark, data_dir, "done_log"), "ids")
+    captures, done_log = _captures(spark, data_dir), _table(spark, data_dir, "done_log")
+    # A lookup visit's company is the one requested, so pages of done ones needn't be parsed.
+    undone = captures.join(T.ledger_values(done_log, "ids"), F.col("request_key") == F.col("value"), "left_anti")
+    return LG.new_ledger_entries(typed_records(visits_of(undone).where(F.col("kind") == "lookup")), done_log, "ids")
 
 
 # -- visits ------------------------------------------------------------------------------
@@ -320,13 +321,13 @@ def overseas_visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_work_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids of the latest complete walk that are neither done nor captured complete: the next run's
     work."""
-    return R.next_work_ids(_listing(spark, data_dir), _visits(spark, data_dir), _table(spark, data_dir, "done_log"))
+    return R.next_work_ids(_listing(spark, data_dir), _captures(spark, data_dir), _table(spark, data_dir, "done_log"))
 
 
 def id_list_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per id file: distinct ids done, ready to record, failed so far, and never captured."""
     return R.id_list_progress(
-        _table(spark, data_dir, "id_lists"), _table(spark, data_dir, "done_log"), _visits(spark, data_dir)
+        _table(spark, data_dir, "id_lists"), _table(spark, data_dir, "done_log"), _captures(spark, data_dir)
     )
 
 

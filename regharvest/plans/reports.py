@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from regharvest.functions.text import NBSP, PAGE_SIZE, is_blank, paren_id, position_of
 from regharvest.operators import listing as LS
 from regharvest.operators.components import connected_components
-from regharvest.operators.visits import typed_records
+from regharvest.operators.visits import typed_records, visits_of
 from regharvest.schema import SCALAR_FIELDS, VALUE_FIELDS
 from regharvest.sources.tables import ledger_values, read_ledger, read_packed_ids
 from regharvest.storage import materialize
@@ -101,22 +101,18 @@ def position_drift(pages: DataFrame, done_log: DataFrame) -> DataFrame:
     ).select("ordinal", "first_walk_id", "last_walk_id")
 
 
-def next_work_ids(pages: DataFrame, v: DataFrame, done_log: DataFrame) -> DataFrame:
+def next_work_ids(pages: DataFrame, captures: DataFrame, done_log: DataFrame) -> DataFrame:
     """Ids of the latest complete walk neither in the ids ledger nor recorded by a complete lookup
-    visit."""
+    visit. Only visits of ids still open are parsed."""
     walked = LS.walked_pages(pages)
     listed = (
         LS.walk_ids_of(pages, LS.latest_complete_walk(pages, walked), walked)
         .groupBy("company_id")
-        .agg(F.min(position_of(F.col("page_no"), F.col("slot"))).alias("first_slot_ordinal"))
-    )
-    done = ledger_values(done_log, "ids")
-    captured = typed_records(v).where(F.col("kind") == "lookup").select(F.col("company_id").alias("cid")).distinct()
-    return (
-        listed.join(done, F.col("company_id") == F.col("value"), "left_anti")
-        .join(captured, F.col("company_id") == F.col("cid"), "left_anti")
-        .select("company_id", F.col("first_slot_ordinal").cast("bigint"))
+        .agg(F.min(position_of(F.col("page_no"), F.col("slot"))).cast("bigint").alias("first_slot_ordinal"))
     )
+    undone = listed.join(ledger_values(done_log, "ids"), F.col("company_id") == F.col("value"), "left_anti")
+    captured = typed_records(visits_of(captures, undone)).where(F.col("kind") == "lookup").select("company_id")
+    return undone.join(captured.distinct(), "company_id", "left_anti")
 
 
 def director_company_index(merged: DataFrame) -> DataFrame:
@@ -206,27 +202,17 @@ def visit_field_changes(v: DataFrame) -> DataFrame:
     )
 
 
-def approx_listed_ids(rows: DataFrame) -> DataFrame:
-    """Estimated distinct ids per listing visit and over all visits (``visit_id`` NULL).
+def approx_listed_ids(pages: DataFrame) -> DataFrame:
+    """Estimated distinct ids per listing visit and over all visits (``visit_id`` NULL), from listing pages.
 
     HyperLogLog++ sketches merge map-side, so the estimate costs a fixed few
-    kilobytes per group however many ids a walk lists. The exact page count
-    is a separate aggregate over distinct (visit, page) pairs: computing it as
-    a distinct count in the same aggregate would make Spark expand every row
-    per distinct value and keep a sketch buffer for each, which does not scale.
+    kilobytes per group however many ids a walk lists. Pages with results are counted by
+    their first one, which needs no distinct count. Visits without a loaded page count zero.
     """
-    ids = rows.rollup("visit_id").agg(
-        F.approx_count_distinct("company_id", APPROX_RSD).cast("bigint").alias("approx_ids")
-    )
-    pages = (
-        rows.select("visit_id", "capture_id")
-        .distinct()
-        .rollup("visit_id")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("pages"))
-        .withColumnRenamed("visit_id", "pages_visit_id")
-    )
-    return ids.join(pages, ids["visit_id"].eqNullSafe(pages["pages_visit_id"])).select(
-        "visit_id", "approx_ids", "pages"
+    rows = pages.select("visit_id", F.posexplode_outer(F.when(F.col("ready"), F.col("labels"))).alias("pos", "label"))
+    return rows.rollup("visit_id").agg(
+        F.approx_count_distinct(paren_id(F.col("label")), APPROX_RSD).cast("bigint").alias("approx_ids"),
+        F.count(F.when(F.col("pos") == 0, True)).cast("bigint").alias("pages"),
     )
 
 
@@ -278,20 +264,21 @@ def reject_summary(rejects: DataFrame) -> DataFrame:
     )
 
 
-def id_list_progress(id_lists: DataFrame, done_log: DataFrame, v: DataFrame) -> DataFrame:
-    """Per id file: distinct ids done, ready, failed and never captured."""
+def id_list_progress(id_lists: DataFrame, done_log: DataFrame, captures: DataFrame) -> DataFrame:
+    """Per id file: distinct ids done, ready, failed and never captured. Only visits of ids not done are parsed."""
     items = read_packed_ids(id_lists).where(F.col("company_id") != "").select("list_id", "company_id").distinct()
-    done = ledger_values(done_log, "ids").select(F.col("value").alias("company_id"), F.lit(True).alias("is_done"))
-    outcome = visit_outcomes(v).select(
+    done = ledger_values(done_log, "ids").withColumnRenamed("value", "company_id")
+    undone = items.join(done, "company_id", "left_anti")
+    outcome = visit_outcomes(visits_of(captures, undone)).select(
         F.col("request_key").alias("company_id"), (F.col("complete") > 0).alias("any_complete")
     )
-    joined = items.join(done, "company_id", "left").join(outcome, "company_id", "left")
+    joined = items.join(done.withColumn("is_done", F.lit(True)), "company_id", "left").join(outcome, "company_id", "left")
     not_done = F.col("is_done").isNull()
     return joined.groupBy("list_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("ids"),
         F.count(F.when(~not_done, True)).cast("bigint").alias("done"),
         F.count(F.when(not_done & F.col("any_complete"), True)).cast("bigint").alias("ready"),
-        F.count(F.when(not_done & (F.col("any_complete") == F.lit(False)), True)).cast("bigint").alias("failed"),
+        F.count(F.when(not_done & ~F.col("any_complete"), True)).cast("bigint").alias("failed"),
         F.count(F.when(not_done & F.col("any_complete").isNull(), True)).cast("bigint").alias("unseen"),
     )
 

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from regharvest.operators import listing as LS
 from regharvest.operators.hosts import filter_hosts
 from regharvest.operators.store import apply_state, field_state, merge_state
-from regharvest.operators.visits import split_rejects, typed_records, visit_pages, visits, with_rejects
+from regharvest.operators.visits import split_rejects, typed_records, visits_of
 from regharvest.plans.jobs import write_packed_ids
 from regharvest.schema import RECORD_DDL, RECORD_FIELDS
 from regharvest.streaming.common import latest_batch, read_batch, read_batches, write_batch
@@ -48,10 +48,6 @@ def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool) -> Strea
     return w.start()
 
 
-def _visits(captures: DataFrame) -> DataFrame:
-    return with_rejects(visits(visit_pages(captures)))
-
-
 # -- rejects -------------------------------------------------------------------------
 
 def _write_rejects(v: DataFrame, root: str, batch_id: int) -> None:
@@ -69,7 +65,7 @@ def rejects_result(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_rejects(captures: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Report failed visits as their tabs arrive; the final list equals the batch one."""
-    return _start(_visits(captures), lambda v, batch_id: _write_rejects(v, root, batch_id), checkpoint, available_now)
+    return _start(visits_of(captures), lambda v, batch_id: _write_rejects(v, root, batch_id), checkpoint, available_now)
 
 
 # -- the done ledger as a stream -----------------------------------------------------------
@@ -94,7 +90,7 @@ def stream_new_keys(captures: DataFrame, root: str, checkpoint: str, available_n
         write_batch(seen, f"{root}/seen", batch_id)
         write_batch(_unseen(seen, f"{root}/emitted", KEYS, batch_id), f"{root}/emitted", batch_id)
 
-    return _start(_visits(captures), run, checkpoint, available_now)
+    return _start(visits_of(captures), run, checkpoint, available_now)
 
 
 def new_keys_result(spark: SparkSession, root: str) -> DataFrame:
@@ -156,7 +152,7 @@ def stream_ingest(
         new = _unseen(records.select("company_id").distinct(), f"{root}/records", RECORDS, batch_id)
         write_batch(new, ledger_path, batch_id, lambda df, folder: df.write.text(folder))
 
-    return _start(_visits(filter_hosts(captures, allowed_hosts)), run, checkpoint, available_now)
+    return _start(visits_of(filter_hosts(captures, allowed_hosts)), run, checkpoint, available_now)
 
 
 # -- listing harvests ----------------------------------------------------------------------

@@ -95,7 +95,10 @@ def test_approx_listed_ids_at_size(spark):
         (F.col("id") % 1500).alias("capture_id"),
         F.format_string("%08d", F.col("id") % 240000).alias("company_id"),
     )
-    got = {r["visit_id"]: (r["approx_ids"], r["pages"]) for r in approx_listed_ids(rows).collect()}
+    pages = rows.groupBy("visit_id", "capture_id").agg(F.collect_list("company_id").alias("labels")).withColumn("ready", F.lit(True))
+    unloaded = spark.createDataFrame([(9, 9999, ["x"], False)], "visit_id BIGINT, capture_id BIGINT, labels ARRAY<STRING>, ready BOOLEAN")
+    got = {r["visit_id"]: (r["approx_ids"], r["pages"]) for r in approx_listed_ids(pages.unionByName(unloaded)).collect()}
+    assert got.pop(9) == (0, 0)
     exact = {v: rows.where(F.col("visit_id") == v).select("company_id").distinct().count() for v in (0, 1, 2)}
     exact[None] = 240000
     for k, n in exact.items():
