@@ -39,7 +39,7 @@ def records(visits):
 
 
 def blank(text):
-    return not (text or "").strip("  ")
+    return not (text or "").strip(" \u00a0")
 
 
 def test_history_lists_each_value_that_took_effect(visits, store, records):
@@ -91,7 +91,7 @@ def test_board_terms(visits, records):
 
 def test_groups_follow_chains_of_shared_directors(spark):
     # Made-up boards: a-b share X, b-c share Y (twice on c), d shares only blanks, e has no directors.
-    boards = {"b": ["X", "Y"], "a": ["X", "x"], "c": ["Y", "Y", None], "d": ["", "  ", "Z"], "f": ["", "  ", None], "e": None}
+    boards = {"b": ["X", "Y"], "a": ["X", "x"], "c": ["Y", "Y", None], "d": ["", "\u00a0 ", "Z"], "f": ["", "\u00a0 ", None], "e": None}
     rows = [
         (c, None if names is None else {"current_directors": [{"name_english": n} for n in names], "former_directors": []})
         for c, names in boards.items()
@@ -112,7 +112,7 @@ def test_typed_tables_set_aside_what_does_not_convert(spark, scratch):
         "company_id": "1",
         "incorporation_date": "29/02/2024",
         "re_registration_date": "29/02/2023",
-        "tax_registration_date": "  ",
+        "tax_registration_date": " \u00a0",
         "annual_return_last_filed_on": "01/01/0000",
         "number_of_employees": ("00", "1,000", "9" * 18, "9" * 19),
         "addresses": (("Main St", "d"), [("Old St", "s", "e")], None, None),
