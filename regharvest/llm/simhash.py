@@ -10,8 +10,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regharvest.llm.components import connected_components, contract
 from regharvest.llm.textkit import text_bytes
+from regharvest.operators.components import connected_components
 from regharvest.storage import materialize
 
 SHINGLE_WORDS = 4
@@ -26,6 +26,19 @@ _PAIRS = np.uint64(0x5555555555555555)
 _SEGMENTS = 16
 
 
+def contract(a: np.ndarray, b: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """``label`` after joining a[i] with b[i]: the smallest position of each group, for links within one task."""
+    while len(a):
+        low = np.minimum(label[a], label[b])
+        for side in (a, b):
+            np.minimum.at(label, label[side], low)
+        while not np.array_equal(label, up := label[label]):
+            label = up
+        open_ = label[a] != label[b]
+        a, b = a[open_], b[open_]
+    return label
+
+
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """SimHash of a text: a bit is set if over half of the shingles' 64-bit hashes have it set."""
     parts = text.translate(_LOWER).split()
