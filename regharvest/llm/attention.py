@@ -14,6 +14,10 @@ import numpy as np
 BLOCK = 16
 KEY_SIZE, VALUE_SIZE = 8, 24
 
+#: The parts of an input row, and how many numbers they have together.
+_TABLES = ("query", "key", "value", "direct")
+WIDTH = 2 * KEY_SIZE + 2 * VALUE_SIZE
+
 
 @dataclass
 class Vocabulary:
@@ -60,6 +64,22 @@ class Model:
         self.parameters["near"][:] = -0.1 * np.arange(2 * BLOCK)
         return self
 
+    def packed(self) -> np.ndarray:
+        """All parameters as rows of ``WIDTH`` numbers: one for each input row, then one for each class, then ``near``."""
+        p, n = self.parameters, self.vocabulary.rows
+        out = np.zeros((n + len(p["bias"]) + 1, WIDTH))
+        out[:n] = np.concatenate([p[k] for k in _TABLES], axis=1)
+        out[n:-1, :VALUE_SIZE], out[n:-1, VALUE_SIZE] = p["out"].T, p["bias"]
+        out[-1, : 2 * BLOCK] = p["near"]
+        return out
+
+    def unpacked(self, rows: np.ndarray) -> Model:
+        """A model of the same vocabulary with the parameters that ``packed`` gave."""
+        n, rows = self.vocabulary.rows, rows.astype(np.float32)
+        tables = np.split(rows[:n], np.cumsum([self.parameters[k].shape[1] for k in _TABLES])[:-1], axis=1)
+        p = dict(zip(_TABLES, tables, strict=True)) | {"near": rows[-1, : 2 * BLOCK], "out": rows[n:-1, :VALUE_SIZE].T, "bias": rows[n:-1, VALUE_SIZE]}
+        return Model(self.vocabulary, {k: np.array(p[k], order="C") for k in self.parameters})
+
 
 #: Distance from each scored token to each token of its window.
 _DISTANCE = BLOCK + np.arange(BLOCK)[:, None] - np.arange(2 * BLOCK)
@@ -134,9 +154,12 @@ def train(model: Model, ids: np.ndarray, offsets: np.ndarray, passes: int = 4, g
     steps = passes * -(-len(scored) // group)
 
     def spread(table: np.ndarray, at: np.ndarray, slope: np.ndarray) -> np.ndarray:
-        size = table.shape[1]
-        flat = (at.reshape(-1, 1).astype(np.int64) * size + np.arange(size)).reshape(-1)
-        return np.bincount(flat, slope.reshape(-1), table.size).reshape(table.shape).astype(np.float32)
+        at, out = at.reshape(-1), np.zeros_like(table)
+        order = np.argsort(at)
+        at = at[order]
+        first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
+        out[at[first]] = np.add.reduceat(slope.reshape(-1, table.shape[1])[order], first, axis=0)
+        return out
 
     for _ in range(passes):
         order = rng.permutation(scored)
