@@ -15,6 +15,14 @@ from regharvest.llm import bpe, decontaminate, quality, queries, repeats, simhas
 from regharvest.storage import materialize
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """Add ``row``, a number of its own for each row of a table that is read from files. It stays the same in every read."""
+    place = docs.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+    files = sorted(r.file for r in place.select("file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame([(f, i << 40) for i, f in enumerate(files)], "file string, start long")
+    return place.join(F.broadcast(numbers), "file").select(*docs.columns, (F.col("start") + F.col("at")).alias("row"))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that most likely don't have the highest grade: poor or toxic ones."""
     ratings = queries.ratings(spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -23,10 +31,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id of each near-duplicate group. Documents without an id stay."""
-    groups = simhash.near_duplicates(docs)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate group: the one of smallest id, or any if none has an id. Ids may be missing or repeated."""
+    rows = number_rows(docs)
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    members = materialize(groups.join(rows.select("row", "doc_id"), "row"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select("first.row")
+    others = materialize(members.join(kept, "row", "left_anti").select("row"))
+    return rows.join(others, "row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +49,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that share ten consecutive words with a benchmark item."""
-    leaks = decontaminate.leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = number_rows(docs)
+    leaks = decontaminate.leaks(rows.select(F.col("row").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return rows.join(leaks.where("contaminated").select(F.col("doc_id").alias("row")), "row", "left_anti").select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
