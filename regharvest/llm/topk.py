@@ -101,14 +101,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     ``vec_id``. A vector is no result for a query of its own ``vec_id``. Vectors that are null or hold a null, NaN or infinity
     take no part, nor do rows without an id; vectors of different length are never compared. Fewer than ``k`` candidates are all returned.
     Scores are exact as long as they are integers below 2^53.
+    Equal rows of a table count once. Different vectors of one ``vec_id`` are queries, or results, of their own: each such query has its ranks from 1.
 
     The vectors are dealt into shards of bounded size, each searched with a ball tree. A query first visits one shard; the k-th score
     found there goes with it to the others, where it rules out most balls from the start.
     """
     tidy = lambda df: df.where(F.col("vec_id").isNotNull() & _valid("embedding")).select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), F.size("embedding").alias("length")
-    )
-    points, asked = materialize(tidy(vectors)), materialize(tidy(queries))
+    ).distinct()
+    points, asked = materialize(tidy(vectors)), materialize(tidy(queries).withColumn("query", F.monotonically_increasing_id()))
     n, m = points.count(), asked.count()
     tasks = points.sparkSession.sparkContext.defaultParallelism
     shards = max(-(-n // SHARD_ROWS), min(2 * tasks, -(-n // LEAST_SHARD_ROWS)), 1)
@@ -118,7 +119,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         matrix = lambda t: t["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(t), -1)
         if not len(left) or not len(right):
-            found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+            found = [*np.zeros((3, 0), np.int64), np.zeros(0)]
         else:
             ids, query_ids = left["vec_id"].to_numpy(), right["vec_id"].to_numpy()
             length = left["length"][0].as_py()
@@ -126,24 +127,24 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                 matrix(left) if length else np.zeros((len(left), 0)), ids,
                 matrix(right) if length else np.zeros((len(right), 0)), query_ids, right["floor"].to_numpy(), k,
             )
-            found = [query_ids[best.query], best.id, best.score]
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), found, strict=True)))
+            found = [right["query"].to_numpy()[best.query], query_ids[best.query], best.id, best.score]
+        return pa.table(dict(zip(("query", "query_id", "vec_id", "score"), found, strict=True)))
 
     def visit(queries: DataFrame, where: Column) -> DataFrame:
         cell = ["length", "shard", "block"]
         held = points.withColumn("shard", deal(shards, 1)).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         sent = queries.withColumn("block", deal(blocks, 2)).withColumn("shard", F.explode(where))
-        return held.groupBy(*cell).cogroup(sent.groupBy(*cell)).applyInArrow(compare, "query_id long, vec_id long, score double")
+        return held.groupBy(*cell).cogroup(sent.groupBy(*cell)).applyInArrow(compare, "query long, query_id long, vec_id long, score double")
 
     home = deal(shards, 3)
     first = materialize(visit(asked.withColumn("floor", F.lit(float("-inf"))), F.array(home)))
     found = first
     if shards > 1:
-        reached = first.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("kth")).where(F.col("n") >= k)
-        known = asked.join(reached, asked["vec_id"] == reached["query_id"], "left").select(
-            "vec_id", "embedding", "length", F.coalesce("kth", F.lit(float("-inf"))).alias("floor")
+        reached = first.groupBy("query").agg(F.count("*").alias("n"), F.min("score").alias("kth")).where(F.col("n") >= k)
+        known = asked.join(reached, "query", "left").select(
+            "query", "vec_id", "embedding", "length", F.coalesce("kth", F.lit(float("-inf"))).alias("floor")
         )
         others = F.filter(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: s != home)
         found = first.unionByName(visit(known, others))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
