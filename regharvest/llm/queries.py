@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regharvest.llm import bpe, chat, decontaminate, licenses, pages, quality, repeats, scoring, simhash, topk
+from regharvest.llm import bpe, chat, decontaminate, licenses, pages, quality, repeats, resample, rules, scoring, simhash, topk, whiten
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,11 +47,14 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(_table(spark, data_dir, "documents"))
 
 
+def _finite(vector: str) -> Column:
+    return F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten embeddings of largest inner product for every hundredth one, in steps of 1/1024."""
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("double"))
-    usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    vectors = _table(spark, data_dir, "embeddings").where(usable).select("vec_id", steps.alias("embedding"))
+    vectors = _table(spark, data_dir, "embeddings").where(_finite("embedding")).select("vec_id", steps.alias("embedding"))
     found = topk.top_k(vectors, vectors.where("vec_id % 100 = 0"), 10)
     return found.withColumn("score", F.col("score").cast("long"))
 
@@ -88,3 +91,25 @@ def text_scores(spark: SparkSession, data_dir: str, rank_file: str | None = None
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as training text, with its turn order repaired."""
     return chat.format_conversations(_table(spark, data_dir, "conversations"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of all documents of at least 20 words, drawn with a preference for texts like the benchmark's."""
+    return resample.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on their 32 leading components, one row per vector and component. Entries are taken in steps of 1/64.
+
+    A ``deviation`` beyond a long integer is null.
+    """
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000)
+    vectors = _table(spark, data_dir, "embeddings").where(_finite("embedding")).select("vec_id", steps.alias("vector"))
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("pos", "part")
+    rows = whiten.whiten(vectors, 32).select("vec_id", "n", F.expr("try_cast(deviation as long)").alias("deviation"), "identity_error", parts)
+    return rows.select("vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")
+
+
+def document_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule measures of every document, and whether it stays; a document's host is its source."""
+    return rules.check_documents(_table(spark, data_dir, "documents"), "source")
