@@ -4,10 +4,10 @@ This is the only Python that runs on executors for page extraction. Each page
 is tokenised with one regular expression and rebuilt into a tree that
 tolerates untidy markup (unclosed ``<p>``/``<li>``, stray end tags, void
 elements); its nodes match those of the standard library's ``html.parser``
-driving the same tree rules, at about two and a half times the speed. The
-page keeps its row: the stage adds one column, ``nodes``, so it is a narrow
+driving the same tree rules, at a multiple of its speed. The page keeps its
+row: the stage adds the columns ``nodes`` and ``page_text``, so it is a narrow
 map with no shuffle, and all selection, cleaning and nesting then happens in
-Spark column expressions over that array.
+Spark column expressions over them.
 
 Each node (see ``NODE_TYPE``) holds:
 
@@ -16,15 +16,18 @@ Each node (see ``NODE_TYPE``) holds:
 * ``cls``     the ``class`` attribute, ``''`` when absent
 * ``sib``     1-based position among the parent's children with the same tag
 * ``parent``  ``no`` of the parent element, 0 at the top
-* ``path``    ``no`` of every ancestor, outermost first
 * ``div2``    ``no`` of the element's second child ``div`` (the value of a
               labelled cell), 0 when it has none
 * ``text``    the element's own text up to its first child element, entities
               decoded, NULL when empty
-* ``full``    all descendant text, kept for ``a`` and ``span`` only
+* ``begin``, ``end``  where all text inside the element stands in ``page_text``,
+              the page's whole text as UTF-8 bytes
 * ``last``    ``no`` of the element's last descendant (its own ``no`` when it
               has none); its descendants are exactly ``nodes[no : last]``
 
+Elements within others are found by number, and text is held once, so time and
+memory are in proportion to the page, however deeply its elements are nested.
+
 Markup inside ``<script>``, ``<style>`` and comments is not markup: it is
 skipped along with the rest of their content.
 """
@@ -33,7 +36,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import pyarrow as pa
 
@@ -48,8 +51,6 @@ CLOSES_P = frozenset(
 )
 # Elements whose content is raw text rather than markup.
 RAW_TEXT_TAGS = frozenset(("script", "style"))
-# Elements whose whole descendant text is kept in ``full``.
-FULL_TEXT_TAGS = frozenset(("a", "span"))
 
 NODE_TYPE = pa.struct(
     [
@@ -58,16 +59,16 @@ NODE_TYPE = pa.struct(
         ("cls", pa.string()),
         ("sib", pa.int32()),
         ("parent", pa.int32()),
-        ("path", pa.list_(pa.int32())),
         ("div2", pa.int32()),
         ("text", pa.string()),
-        ("full", pa.string()),
+        ("begin", pa.int32()),
+        ("end", pa.int32()),
         ("last", pa.int32()),
     ]
 )
 NODES_DDL = (
     "ARRAY<STRUCT<no: INT, tag: STRING, cls: STRING, sib: INT, parent: INT, "
-    "path: ARRAY<INT>, div2: INT, text: STRING, full: STRING, last: INT>>"
+    "div2: INT, text: STRING, begin: INT, end: INT, last: INT>>"
 )
 
 
@@ -93,12 +94,8 @@ _TOKEN = re.compile(
 _CLASS = re.compile(r"""(?:^|[\s/])class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'=<>`]+))""", re.I)
 _RAW_END = {t: re.compile(r"</\s*%s\s*>" % t, re.I) for t in RAW_TEXT_TAGS}
 
-# Slots of an element record while the tree is built.
-NO, TAG, CLS, SIB, PARENT, PATH, DIV2, PARTS, OPEN, COUNTS, FULL = range(11)
-
-
 def parse_page(html):
-    """Return the element nodes of one page as tuples in ``NODE_TYPE`` order.
+    """Return one page's nodes as columns in ``NODE_TYPE`` order, and its whole text.
 
     One regular expression finds the next tag, comment or declaration; text
     between them is entity-decoded. Tree shaping follows the browser rules
@@ -107,57 +104,45 @@ def parse_page(html):
     ignored, ``script``/``style`` content skipped to its end tag. Malformed
     input never raises; unparsable markup is kept as text.
     """
-    if not html:
-        return []
-    root = [0, "#root", "", 1, 0, (), 0, None, True, None, None]
-    stack = [root]
-    elements = []
-    full_open = []  # open a/span elements collecting all descendant text
-    n_p = 0  # open <p> elements on the stack
-    pos, n = 0, len(html)
+    tags, classes, sibs, parents, div2s = [], [], [], [], []
+    begins, ends, lasts = [], [], []
+    own_ends = []  # piece at which an element's own text stops: its first child or its end
+    own_begins = []
+    pieces = []
+    size = 0  # bytes of text so far
+    stack = []  # open elements, by index
+    counts = [{}]  # per open element and for the top: children by tag
+    where = {}  # stack positions of the open elements of each tag
+    pos, n = 0, len(html or "")
     search = _TOKEN.search
+    lowered = {}
 
-    def data(text):
-        top = stack[-1]
-        if top[OPEN]:
-            if top[PARTS] is None:
-                top[PARTS] = [text]
-            else:
-                top[PARTS].append(text)
-        for el in full_open:
-            el[FULL].append(text)
-
-    def pop_through(tag):
-        nonlocal n_p, full_open
-        for i in range(len(stack) - 1, 0, -1):
-            if stack[i][TAG] == tag:
-                gone = stack[i:]
-                del stack[i:]
-                for g in gone:
-                    if g[TAG] == "p":
-                        n_p -= 1
-                    if g[FULL] is not None:
-                        full_open = [e for e in full_open if e is not g]
-                return
+    def add(text):
+        nonlocal size
+        if text:
+            pieces.append(text)
+            size += len(text) if text.isascii() else len(text.encode("utf-8", "surrogatepass"))
+
+    def close(depth):
+        """Close all open elements from stack position ``depth`` on."""
+        done, at = len(tags), len(pieces)
+        for el in reversed(stack[depth:]):
+            where[tags[el]].pop()
+            ends[el] = size
+            lasts[el] = done
+            if own_ends[el] < 0:
+                own_ends[el] = at
+        del stack[depth:], counts[depth + 1 :]
 
-    lowered = {}
     while pos < n:
         m = search(html, pos)
         if m is None:
-            data(unescape(html[pos:]))
+            add(unescape(html[pos:]))
             break
-        start, end = m.span()
+        start, stop = m.span()
         if start > pos:
-            text = unescape(html[pos:start])
-            top = stack[-1]
-            if top[OPEN]:
-                if top[PARTS] is None:
-                    top[PARTS] = [text]
-                else:
-                    top[PARTS].append(text)
-            for el in full_open:
-                el[FULL].append(text)
-        pos = end
+            add(unescape(html[pos:start]))
+        pos = stop
         name, attrs, ename, tname, open_comment = m.groups()
         if name is None:
             end_name = ename or tname
@@ -165,13 +150,10 @@ def parse_page(html):
                 tag = lowered.get(end_name)
                 if tag is None:
                     tag = lowered[end_name] = end_name.lower()
-                top = stack[-1]
-                if len(stack) > 1 and top[TAG] == tag and tag != "p" and top[FULL] is None:
-                    stack.pop()  # the common case: closing the innermost element
-                else:
-                    pop_through(tag)
+                if where.get(tag):
+                    close(where[tag][-1])
             elif open_comment is not None:
-                data(unescape(m.group(0)))
+                add(unescape(m.group(0)))
             continue
         tag = lowered.get(name)
         if tag is None:
@@ -188,92 +170,67 @@ def parse_page(html):
         # unquoted attribute value ('<a href=x/>' is not self-closing).
         selfclosing = attrs.endswith("/") and (len(attrs) == 1 or attrs[-2] in " \t\n\r\f\"'")
         if not selfclosing:
-            if tag in CLOSES_P and n_p:
-                pop_through("p")
-            elif tag == "li":
-                for i in range(len(stack) - 1, 0, -1):
-                    t = stack[i][TAG]
-                    if t == "li":
-                        gone = stack[i:]
-                        del stack[i:]
-                        for g in gone:
-                            if g[TAG] == "p":
-                                n_p -= 1
-                            if g[FULL] is not None:
-                                full_open = [e for e in full_open if e is not g]
-                        break
-                    if t == "ul" or t == "ol":
-                        break
-        parent = stack[-1]
-        parent[OPEN] = False
-        counts = parent[COUNTS]
-        if counts is None:
-            counts = parent[COUNTS] = {tag: 1}
-            sib = 1
-        else:
-            sib = counts.get(tag, 0) + 1
-            counts[tag] = sib
-        no = len(elements) + 1
-        if sib == 2 and tag == "div":
-            parent[DIV2] = no
-        pno = parent[NO]
-        el = [
-            no, tag, cls, sib, pno, parent[PATH] + (pno,) if pno else (), 0,
-            None, True, None, [] if tag in FULL_TEXT_TAGS else None,
-        ]
-        elements.append(el)
+            if tag in CLOSES_P:
+                if where.get("p"):
+                    close(where["p"][-1])
+            elif tag == "li" and where.get("li"):
+                item = where["li"][-1]
+                if all(not where.get(t) or where[t][-1] < item for t in ("ul", "ol")):
+                    close(item)
+        el = len(tags)
+        parent = stack[-1] if stack else -1
+        if parent >= 0 and own_ends[parent] < 0:
+            own_ends[parent] = len(pieces)
+        children = counts[-1]
+        if children is None:
+            children = counts[-1] = {}
+        sib = children[tag] = children.get(tag, 0) + 1
+        if sib == 2 and tag == "div" and parent >= 0:
+            div2s[parent] = el + 1
+        tags.append(tag)
+        classes.append(cls)
+        sibs.append(sib)
+        parents.append(parent + 1)
+        div2s.append(0)
+        begins.append(size)
+        ends.append(size)
+        lasts.append(el + 1)
+        own_begins.append(len(pieces))
         if selfclosing or tag in VOID_TAGS:
+            own_ends.append(len(pieces))
             continue
+        own_ends.append(-1)
+        if tag in where:
+            where[tag].append(len(stack))
+        else:
+            where[tag] = [len(stack)]
         stack.append(el)
-        if tag == "p":
-            n_p += 1
-        if el[FULL] is not None:
-            full_open.append(el)
+        counts.append(None)
         if tag in RAW_TEXT_TAGS:
             e = _RAW_END[tag].search(html, pos)
             if e is None:
                 break
-            pop_through(tag)
+            close(len(stack) - 1)
             pos = e.end()
-    # In document order descendants follow their element, so walking backwards
-    # settles every child's last descendant before its parent's.
-    last = list(range(len(elements) + 1))
-    for e in reversed(elements):
-        if e[PARENT] and last[e[NO]] > last[e[PARENT]]:
-            last[e[PARENT]] = last[e[NO]]
-    return [
-        (
-            e[NO], e[TAG], e[CLS], e[SIB], e[PARENT], e[PATH], e[DIV2],
-            "".join(e[PARTS]) or None if e[PARTS] else None,
-            "".join(e[FULL]) or None if e[FULL] else None,
-            last[e[NO]],
-        )
-        for e in elements
-    ]
+    close(0)
+    texts = [("".join(pieces[a:b]) if b - a > 1 else pieces[a]) if b > a else None for a, b in zip(own_begins, own_ends, strict=True)]
+    columns = (range(1, len(tags) + 1), tags, classes, sibs, parents, div2s, texts, begins, ends, lasts)
+    return columns, "".join(pieces).encode("utf-8", "surrogatepass")
 
 
-def _nodes_array(pages):
-    """Build one Arrow ``list<NODE_TYPE>`` array from a list of HTML strings.
-
-    Rows are transposed into columns with ``zip`` and flattened with
-    ``itertools``, so the per-node work stays in C.
-    """
-    rows, counts = [], []
+def _page_arrays(pages):
+    """Arrow arrays of the nodes and the texts of a list of HTML strings."""
+    columns, counts, texts = [[] for _ in NODE_TYPE], [], []
     for html in pages:
-        nodes = parse_page(html) if html is not None else []
-        rows.extend(nodes)
-        counts.append(len(nodes))
+        found, text = parse_page(html)
+        for column, values in zip(columns, found, strict=True):
+            column.extend(values)
+        counts.append(len(found[0]))
+        texts.append(text)
     fields = list(NODE_TYPE)
-    cols = list(zip(*rows)) if rows else [()] * len(fields)
-    paths = cols[5]
-    path_offsets = pa.array(list(accumulate(map(len, paths), initial=0)), type=pa.int32())
-    path_array = pa.ListArray.from_arrays(
-        path_offsets, pa.array(list(chain.from_iterable(paths)), type=pa.int32())
-    )
-    arrays = [path_array if i == 5 else pa.array(cols[i], type=f.type) for i, f in enumerate(fields)]
-    structs = pa.StructArray.from_arrays(arrays, fields=fields)
+    structs = pa.StructArray.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, fields, strict=True)], fields=fields)
     offsets = pa.array(list(accumulate(counts, initial=0)), type=pa.int32())
-    return pa.ListArray.from_arrays(offsets, structs)
+    return [pa.ListArray.from_arrays(offsets, structs), pa.array(texts, pa.binary())]
 
 
 # Pages parsed into one output batch. The node arrays are several times the
@@ -283,11 +240,11 @@ PAGES_PER_OUTPUT_BATCH = 256
 
 
 def nodes_batches(batches, html_col, carry, pages_per_batch=PAGES_PER_OUTPUT_BATCH):
-    """``mapInArrow`` body: page batches in, the carried columns plus ``nodes`` out."""
+    """``mapInArrow`` body: page batches in, the carried columns plus ``nodes`` and ``page_text`` out."""
     for batch in batches:
         for start in range(0, batch.num_rows, pages_per_batch):
             part = batch.slice(start, pages_per_batch)
             pages = part.column(html_col).to_pylist()
             arrays = [part.column(c) for c in carry]
-            arrays.append(_nodes_array(pages))
-            yield pa.RecordBatch.from_arrays(arrays, names=list(carry) + ["nodes"])
+            arrays.extend(_page_arrays(pages))
+            yield pa.RecordBatch.from_arrays(arrays, names=[*carry, "nodes", "page_text"])

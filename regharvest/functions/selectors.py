@@ -21,6 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NODES = "nodes"
+PAGE_TEXT = "page_text"
 
 _built: dict = {}
 _built_for: list = [None]
@@ -93,15 +94,6 @@ def at(no: Column) -> Column:
     return F.get(nodes_col(), no - 1)
 
 
-def inside(n: Column, chain: tuple | list) -> Column:
-    """True when ``n`` has ancestors matching ``chain`` (outermost first), each
-    inside the one before it; the links need not be direct parents."""
-    if not chain:
-        return F.lit(True)
-    *outer, last = chain
-    return F.exists(n["path"], lambda a: last.test(at(a)) & inside(at(a), outer))
-
-
 def child_of(n: Column, chain: tuple | list) -> Column:
     """True when ``n``'s parent matches ``chain[-1]``, its parent ``chain[-2]``
     and so on: a direct chain like ``a/b/c`` in XPath."""
@@ -113,33 +105,48 @@ def child_of(n: Column, chain: tuple | list) -> Column:
     return cond
 
 
-def _scoped(sel: Sel, within=(), parents=()) -> callable:
-    def pred(n: Column) -> Column:
-        cond = sel.test(n)
-        if parents:
-            cond = cond & child_of(n, parents)
-        if within:
-            cond = cond & inside(n, within)
-        return cond
+def full_text(n: Column) -> Column:
+    """All text inside ``n``, its descendants' included; NULL when empty."""
+    text = F.substring(F.col(PAGE_TEXT), n["begin"] + 1, n["end"] - n["begin"]).cast("string")
+    return F.when(n["end"] > n["begin"], text)
+
+
+def _descendants(n: Column) -> Column:
+    """In document order an element's descendants are one contiguous slice of the page's nodes."""
+    return F.slice(nodes_col(), n["no"] + 1, n["last"] - n["no"])
+
+
+def _outermost(found: Column) -> Column:
+    """Number and last descendant of those nodes of ``found`` (in document order) that lie in none of the others."""
+    none = F.array().cast("array<struct<no: int, last: int>>")
+
+    def keep(kept, n):
+        within = n["no"] <= F.get(kept, F.size(kept) - 1)["last"]
+        return F.when(within, kept).otherwise(F.concat(kept, F.array(F.struct(n["no"].alias("no"), n["last"].alias("last")))))
+
+    return F.aggregate(found, none, keep)
+
 
-    return pred
+def _source(row: Column | None, within=()) -> Column:
+    """The nodes to search, in document order: the whole page, or only the descendants of the node
+    ``row``; of these, the ones with ancestors matching ``within`` (outermost first), each inside the
+    one before it. The links need not be direct parents. Each step reads every node once at most, so
+    a lookup costs no more than the part of the page it looks at."""
+    found = nodes_col() if row is None else _descendants(row)
+    for box in within:
+        found = F.flatten(F.transform(_outermost(F.filter(found, box.test)), _descendants))
+    return found
 
 
-def _source(row: Column | None) -> Column:
-    """The nodes to search: the whole page, or only the descendants of the
-    node ``row``. In document order those are one contiguous slice, so a
-    lookup inside a row costs the row's size, not the page's, and reading
-    every field of every row of a page stays linear in the page."""
-    if row is None:
-        return nodes_col()
-    return F.slice(nodes_col(), row["no"] + 1, row["last"] - row["no"])
+def _test(sel: Sel, parents=()) -> callable:
+    return (lambda n: sel.test(n) & child_of(n, parents)) if parents else sel.test
 
 
 def find(sel: Sel, within=(), row: Column | None = None, parents=()) -> Column:
-    """All nodes matching ``sel`` in document order, optionally inside the
-    ancestor chain ``within``, inside the row node ``row`` and below the direct
-    parent chain ``parents``."""
-    return F.filter(_source(row), _scoped(sel, within, parents))
+    """All nodes matching ``sel`` in document order, optionally inside the row node ``row``, inside the
+    ancestor chain ``within`` (looked for inside the row, if there is one) and below the direct parent
+    chain ``parents``."""
+    return F.filter(_source(row, within), _test(sel, parents))
 
 
 def first(sel: Sel, within=(), row: Column | None = None, parents=(), nth: int = 1) -> Column:
@@ -149,7 +156,7 @@ def first(sel: Sel, within=(), row: Column | None = None, parents=(), nth: int =
 
 def any_match(sel: Sel, within=(), row: Column | None = None, parents=()) -> Column:
     """True when some node matches (same scoping as :func:`find`)."""
-    return F.exists(_source(row), _scoped(sel, within, parents))
+    return F.exists(_source(row, within), _test(sel, parents))
 
 
 def count(sel: Sel, within=(), row: Column | None = None, parents=()) -> Column:
@@ -172,7 +179,7 @@ def cells(marker: Sel, within=(), row: Column | None = None) -> Column:
 
 def has_cell(marker: Sel, within=()) -> Column:
     """True when some element matching ``marker`` has a second child ``div``."""
-    return F.exists(nodes_col(), lambda n: _scoped(marker, within)(n) & (n["div2"] > 0))
+    return F.exists(_source(None, within), lambda n: marker.test(n) & (n["div2"] > 0))
 
 
 def rows(row: Sel, within=(), parents=()) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regharvest.functions import layout as L
-from regharvest.functions.selectors import Sel, at, exact, first, has, rows
+from regharvest.functions.selectors import Sel, at, exact, first, full_text, has, rows
 from regharvest.operators.pages import dedup_captures, parse_pages
 from regharvest.operators.sections import let
 
@@ -23,7 +23,7 @@ from regharvest.operators.sections import let
 @dataclass(frozen=True)
 class Field:
     """One field: the ``nth`` element matching ``sel`` inside the ancestor
-    chain ``within``. ``value`` is ``cell`` (own text of the match's second
+    chain ``within`` (of a repeated container's field, inside the container). ``value`` is ``cell`` (own text of the match's second
     child div), ``text`` (the match's own text) or ``full`` (all its text)."""
 
     sel: Sel
@@ -48,7 +48,7 @@ def _node(f: Field, row=None):
 
 
 def _value(f: Field, node):
-    return node["full"] if f.value == "full" else node["text"]
+    return full_text(node) if f.value == "full" else node["text"]
 
 
 def _fields_struct(spec: dict, row=None):

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regharvest.functions.selectors import NODES, PAGE_TEXT
 from regharvest.functions.text import PAGE_SIZE, legacy_paren_id, paren_id, position_of
 from regharvest.operators.pages import dedup_captures, parse_pages, ready_pages
 from regharvest.operators.sections import listing_labels, pager
@@ -21,7 +22,7 @@ def listing_pages(captures: DataFrame, dedup: bool = True) -> DataFrame:
     order) and their ``pager``; with ``dedup`` one row per capture_id (a
     stream leaves copies to its per-walk state instead)."""
     pages = ready_pages(parse_pages(captures.where(F.col("tab") == "listing")))
-    cols = [F.col(c) for c in pages.columns if c != "nodes"]
+    cols = [F.col(c) for c in pages.columns if c not in (NODES, PAGE_TEXT)]
     out = pages.select(*cols, listing_labels().alias("labels"), pager().alias("pager"))
     return dedup_captures(out) if dedup else out
 

@@ -1,4 +1,4 @@
-"""Parse captured pages once, into a ``nodes`` column, and test their readiness.
+"""Parse captured pages once, into a ``nodes`` and a ``page_text`` column, and test their readiness.
 
 ``parse_pages`` is a narrow ``mapInArrow`` stage: each input partition of
 captures becomes the same partition of parsed pages, so parsing never
@@ -13,12 +13,12 @@ from __future__ import annotations
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import BinaryType, DataType, StructField, StructType
 
 from regharvest.functions import html as html_module
 from regharvest.functions import layout as L
 from regharvest.functions.html import NODES_DDL, nodes_batches
-from regharvest.functions.selectors import any_match, exact, has, has_cell, per_context
+from regharvest.functions.selectors import NODES, PAGE_TEXT, any_match, exact, has, has_cell, per_context
 
 # Ship the parser with each task, so executors need no installed copy of it.
 cloudpickle.register_pickle_by_value(html_module)
@@ -27,8 +27,8 @@ PAGE_COLUMNS = ("capture_id", "visit_id", "request_key", "tab", "page_no", "capt
 
 
 def parse_pages(captures: DataFrame, carry=PAGE_COLUMNS, partitions: int | None = None) -> DataFrame:
-    """Add ``nodes`` (the page's elements) and drop ``html``; other carried
-    columns are kept unchanged.
+    """Add ``nodes`` (the page's elements) and ``page_text``, and drop ``html``;
+    other carried columns are kept unchanged.
 
     Pages are parsed in the partitions they arrive in. ``partitions`` deals them
     out anew first, which shuffles their HTML: it only pays for a table of few
@@ -39,7 +39,7 @@ def parse_pages(captures: DataFrame, carry=PAGE_COLUMNS, partitions: int | None
     if partitions:
         src = src.repartition(partitions)
     fields = [f for f in src.schema.fields if f.name != "html"]
-    schema = StructType(fields + [StructField("nodes", DataType.fromDDL(NODES_DDL))])
+    schema = StructType(fields + [StructField(NODES, DataType.fromDDL(NODES_DDL)), StructField(PAGE_TEXT, BinaryType())])
 
     def run(batches):
         return nodes_batches(batches, "html", cols)

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from regharvest.functions import layout as L
 from regharvest.functions.selectors import (
+    NODES,
+    PAGE_TEXT,
     any_match,
     at,
     cell,
@@ -28,6 +30,7 @@ from regharvest.functions.selectors import (
     exact,
     find,
     first,
+    full_text,
     has,
     nodes_col,
     per_context,
@@ -335,8 +338,8 @@ def search_section() -> Column:
         link,
         lambda a: F.struct(
             a.isNotNull().alias("has_hit"),
-            a["full"].alias("first_label"),
-            paren_id(a["full"]).alias("hit_id"),
+            full_text(a).alias("first_label"),
+            paren_id(full_text(a)).alias("hit_id"),
             count(L.LABEL_SPAN, within=(exact(L.RESULTS_BOX),)).alias("hits"),
         ),
     )
@@ -384,7 +387,7 @@ def section_pages(captures: DataFrame, tabs, extra=None) -> DataFrame:
     """
     tabs = list(tabs)
     pages = ready_pages(parse_pages(captures.where(F.col("tab").isin(*tabs))))
-    cols = [F.col(c) for c in pages.columns if c != "nodes"]
+    cols = [F.col(c) for c in pages.columns if c not in (NODES, PAGE_TEXT)]
     for t in tabs:
         if t in SECTION_BUILDERS:
             cols.append(F.when(F.col("tab") == t, SECTION_BUILDERS[t]()).alias(t))

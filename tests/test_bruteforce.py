@@ -6,7 +6,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from regharvest.functions.html import parse_page
+from pagetree import parse_page
 from regharvest.functions import layout as L
 from regharvest.operators import listing as LS
 from regharvest.operators import sections as S

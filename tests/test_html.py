@@ -1,4 +1,4 @@
-from regharvest.functions.html import parse_page
+from pagetree import parse_page
 
 
 def by_tag(nodes, tag):
@@ -141,3 +141,31 @@ def test_tokenizer_matches_stdlib_parser_on_random_markup():
         assert parse_page(html) == stdlib_parse(html)
 
     check()
+
+
+def test_nested_elements_take_linear_time_and_memory():
+    """Made-up pages of tags that are never closed, with text, stray end tags and list items between them."""
+    import time
+    import tracemalloc
+
+    from regharvest.functions.html import parse_page as parse_columns
+
+    n = 100_000
+    pages = {
+        "div": "<div>" * n,
+        "b": "<b>x" * n,
+        "a and span": "<a>y<span>x" * (n // 2),
+        "stray end": "<div>" * n + "</b>" * n,
+        "items": "<div>" * n + "<li>a</li>" * n,
+        "lists": "<ul><li>" * (n // 2),
+        "p": "<b>" * n + "<p>" * n,
+    }
+    for name, html in pages.items():
+        start = time.process_time()
+        columns, text = parse_columns(html)
+        assert time.process_time() - start < 5, name
+        assert len(columns[0]) >= n and len(text) <= len(html)
+    tracemalloc.start()
+    parse_columns("<div>" * 200_000)
+    assert tracemalloc.get_traced_memory()[1] < 300e6
+    tracemalloc.stop()
