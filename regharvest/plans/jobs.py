@@ -31,7 +31,7 @@ from regharvest.operators.ledger import (
 from regharvest.operators.store import export_records, upsert_records
 from regharvest.operators.visits import split_rejects, typed_records, visits_of
 from regharvest.schema import RECORD_FIELDS, VALUE_FIELDS
-from regharvest.sources.tables import read_ledger_lines, read_packed_files
+from regharvest.sources.tables import PACKED_FILE_OPTIONS, read_ledger_lines, read_packed_files
 
 
 # -- checking inputs ------------------------------------------------------------------
@@ -73,8 +73,7 @@ def write_packed_ids(walks: DataFrame, path: str) -> None:
         .repartition("visit_id")
         .write
         .partitionBy("visit_id")
-        .option("header", True)
-        .option("quoteAll", True)
+        .options(**PACKED_FILE_OPTIONS, quoteAll=True)
         .csv(path)
     )
 

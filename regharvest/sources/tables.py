@@ -125,10 +125,21 @@ def read_ledger_lines(spark: SparkSession, path: str, ledger: str = "ids") -> Da
     )
 
 
+#: How packed id files are written and read: quotes are doubled, as in any CSV file, and nothing else is changed, so
+#: that blanks, quotes, backslashes and line breaks in ids come back as they were.
+PACKED_FILE_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def read_packed_files(spark: SparkSession, path: str) -> DataFrame:
     """The packed id files that a harvest wrote, as ``id_lists`` rows: ``list_id``
     is the walk's visit id."""
-    files = spark.read.option("header", True).schema("company_ids STRING, visit_id BIGINT").csv(path)
+    files = spark.read.options(**PACKED_FILE_OPTIONS, multiLine=True).schema("company_ids STRING, visit_id BIGINT").csv(path)
     return files.select(
         F.col("visit_id").alias("list_id"),
         F.col("_metadata.file_name").alias("file_name"),

@@ -126,3 +126,18 @@ def test_a_second_fetch_of_harvested_ids_adds_nothing(spark, scratch, data_root)
         )
         sizes.append(read_ledger_lines(spark, ledger).count())
     assert sizes[0] == sizes[1] > 0
+
+
+def test_packed_id_files_keep_exact_text(spark, scratch):
+    """Blanks at either end, quotes, backslashes and line breaks come back as they were. The ids are made up."""
+    from regharvest.plans.jobs import write_packed_ids
+    from regharvest.sources.tables import read_packed_files, read_packed_ids
+
+    cells = [
+        " 00000012,00000013 ", "\t1\u00a0", 'say "7"', '"', '""', "\\", '\\"', "a\\", "1\n2,3", "\n", "4\r\n5", "6\r7", "\r", ",,", "", "#8", "9;'|", "company_ids",
+        "\u1780,\U0001f600", ",".join(f"{i:08}" for i in range(50_000)),
+    ]
+    write_packed_ids(spark.createDataFrame(list(enumerate(cells)), "visit_id long, company_ids string"), f"{scratch}/packed")
+    back = read_packed_files(spark, f"{scratch}/packed")
+    assert {r.list_id: r.company_ids for r in back.collect()} == dict(enumerate(cells))
+    assert read_packed_ids(back).where("list_id = 8").orderBy("pos").select("company_id").collect() == [("1\n2",), ("3",)]

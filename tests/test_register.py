@@ -129,3 +129,12 @@ def test_refresh_continues_from_its_own_files(spark, scratch, register, done_log
     assert got(spark.read.text(f"{scratch}/ledger")) == [("00000001",)]
     rejects = spark.read.parquet(f"{scratch}/runs/*/rejects").distinct()
     assert got(rejects) == [(102, "00000002", "missing_tab", "directors")]
+
+
+def test_refresh_takes_listed_ids_exactly(spark, scratch, hosts):
+    """Made-up listing ids with blanks or a quote are other ids than the companies that were visited."""
+    labels = ["FIRST ( 00000001)", 'QUOTED (00000002")', "GAMMA (00000003)", "LAST (00000004 )"]
+    visits = [row for i in range(1, 5) for row in lookup_visit(100 + i, f"0000000{i}", 100 + 10 * i)]
+    none = spark.createDataFrame([], "line_no BIGINT, ledger STRING, line STRING")
+    stored = J.run_refresh(captures(spark, [*walk(10, 1, labels), *visits]), hosts, none, spark.createDataFrame([], RECORD_DDL), scratch)
+    assert [r.company_id for r in stored.collect()] == ["00000003"]
