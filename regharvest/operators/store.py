@@ -159,32 +159,33 @@ def export_records(records: DataFrame, path: str, fmt: str = "json", mode: str =
 # two states (and ``max`` over updates) keeps the value with the larger seq,
 # whatever the arrival order. Applying a batch twice changes nothing.
 
-def field_state(updates: DataFrame, seq: str = "seq") -> DataFrame:
-    """Per company, each field's newest present value as ``struct(seq, v)``."""
+def field_state(updates: DataFrame, seq: str = "seq", since: int = 0) -> DataFrame:
+    """Per company, each field's newest present value as ``struct(seq, v)``, and ``since``, the batch that brought the updates."""
     aggs = [
         F.max(F.when(F.col(f).isNotNull(), F.struct(F.col(seq).alias("seq"), F.col(f).alias("v")))).alias(f)
         for f in VALUE_FIELDS
     ]
-    return updates.groupBy("company_id").agg(*aggs)
+    return updates.groupBy("company_id").agg(*aggs).withColumn("since", F.lit(since).cast("long"))
+
+
+def stored_state(store: DataFrame) -> DataFrame:
+    """A store's values as field state; any update is newer than they are."""
+    old = F.lit(None).cast("long")
+    fields = [F.when(F.col(f).isNotNull(), F.struct(old.alias("seq"), F.col(f).alias("v"))).alias(f) for f in VALUE_FIELDS]
+    return store.select("company_id", *fields, old.alias("since"))
 
 
-def merge_state(old: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Combine two field states; the larger seq wins per field."""
-    if old is None:
-        return new
+def merge_state(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Combine two field states; the larger seq wins per field, and the smaller ``since`` per company."""
     o, n = old.alias("o"), new.alias("n")
     joined = o.join(n, F.col("o.company_id") == F.col("n.company_id"), "full")
     return joined.select(
         F.coalesce(F.col("n.company_id"), F.col("o.company_id")).alias("company_id"),
         *[F.greatest(F.col(f"o.{f}"), F.col(f"n.{f}")).alias(f) for f in VALUE_FIELDS],
+        F.least(F.col("o.since"), F.col("n.since")).alias("since"),
     )
 
 
-def apply_state(store: DataFrame, state: DataFrame) -> DataFrame:
-    """The store with every field that the state holds overwritten."""
-    o, s = store.select(*RECORD_FIELDS).alias("o"), state.alias("s")
-    joined = o.join(s, F.col("o.company_id") == F.col("s.company_id"), "full")
-    return joined.select(
-        F.coalesce(F.col("s.company_id"), F.col("o.company_id")).alias("company_id"),
-        *[F.coalesce(F.col(f"s.{f}.v"), F.col(f"o.{f}")).alias(f) for f in VALUE_FIELDS],
-    )
+def state_values(state: DataFrame) -> DataFrame:
+    """The records that a field state holds."""
+    return state.select("company_id", *[F.col(f"{f}.v").alias(f) for f in VALUE_FIELDS])

@@ -103,6 +103,24 @@ def with_rejects(v: DataFrame) -> DataFrame:
     return v.withColumn("is_overseas", overseas).withColumn("rejects", rejects)
 
 
+def page_facts(pages: DataFrame) -> DataFrame:
+    """What a lookup visit's completeness needs to know of each page: ``counts`` tells whether the page can stand for its tab, ``whole``
+    whether nothing is missing on it. A visit is complete (has no rejects) when all its tabs are whole, the parent tab for overseas companies only.
+    """
+    tab, search = F.col("tab"), F.col("tab") == "search"
+    missing = F.coalesce(*[F.when(tab == t, F.size(F.col(f"{t}.missing"))) for t in DETAIL_TABS])
+    return pages.select(
+        "request_key",
+        "visit_id",
+        "tab",
+        "capture_id",
+        F.unix_micros("loaded_at").alias("loaded"),
+        (search | F.col("ready")).alias("counts"),
+        F.when(search, F.coalesce(F.col("search.has_hit"), F.lit(False))).otherwise(F.coalesce(missing, F.lit(0)) == 0).alias("whole"),
+        F.coalesce(F.col("general.is_overseas"), F.lit(False)).alias("overseas"),
+    )
+
+
 def visits_of(captures: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Visits with their rejects; with ``ids``, only those that request a ``company_id`` among them, chosen
     before any page is parsed."""

@@ -3,9 +3,9 @@ listing harvests, kept up to date as captures or updates arrive.
 
 Pages are parsed and their sections extracted as they arrive (narrow, no
 shuffle). A visit's tabs, or a walk's pages, may arrive in different batches,
-late or twice, so the aggregations of the batch jobs run as streaming ones: Spark keeps their
-partial results in its state store, and each batch sees the visits or walks it touched, as they
-stand now. ``foreachBatch`` writes outputs once per batch (:mod:`regharvest.streaming.common`),
+late or twice, so their facts are kept in Spark's state store, by the batch jobs' own aggregations run as
+streaming ones or by the processors of :mod:`regharvest.streaming.state`. Each batch sees the visits or walks it
+touched, as they stand now. ``foreachBatch`` writes outputs once per batch (:mod:`regharvest.streaming.common`),
 and the checkpoint resumes after a stop.
 
 Final tables are read back with the ``*_result`` functions, which take the
@@ -20,11 +20,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from regharvest.operators import listing as LS
 from regharvest.operators.hosts import filter_hosts
-from regharvest.operators.store import apply_state, field_state, merge_state
-from regharvest.operators.visits import split_rejects, typed_records, visits_of
+from regharvest.operators.store import field_state, merge_state, state_values, stored_state
+from regharvest.operators.visits import page_facts, split_rejects, typed_records, visit_pages, visits_of
 from regharvest.plans.jobs import write_packed_ids
 from regharvest.schema import RECORD_DDL, RECORD_FIELDS
-from regharvest.streaming.common import latest_batch, read_batch, read_batches, write_batch
+from regharvest.streaming.common import Batch, merge_batch, read_batch, read_batches, read_keyed, write_batch
+from regharvest.streaming.state import NEW_KEYS, WALK_PAGES, NewKeys, WalkPages, keyed
 
 REJECTS = "visit_id BIGINT, request_key STRING, rejects ARRAY<STRUCT<reason: STRING, field: STRING>>"
 KEYS = "company_id STRING, first_seen TIMESTAMP"
@@ -32,27 +33,41 @@ RECORDS = f"{RECORD_DDL}, seq BIGINT"
 WALKS = "visit_id BIGINT, pages_walked INT, complete BOOLEAN, id_count BIGINT, company_ids STRING"
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool) -> StreamingQuery:
-    """Run ``fn(batch, batch_id)`` on every batch. The batch is kept while it runs, as each
-    output would otherwise compute it, and update its state, again."""
+    """Run ``fn(rows, batch)`` on every batch. The rows are kept while it runs, as each
+    output would otherwise compute them, and update their state, again. State is kept on disk (RocksDB), as it
+    grows with the number of keys."""
+    spark = stream.sparkSession
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def run(rows: DataFrame, batch_id: int) -> None:
+        rows.persist()
         try:
-            fn(batch, batch_id)
+            fn(rows, Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id))
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
     w = stream.writeStream.outputMode("update").foreachBatch(run).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    before = spark.conf.get(_STATE_STORE, None)
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        return w.start()
+    finally:
+        if before is None:
+            spark.conf.unset(_STATE_STORE)
+        else:
+            spark.conf.set(_STATE_STORE, before)
 
 
 # -- rejects -------------------------------------------------------------------------
 
-def _write_rejects(v: DataFrame, root: str, batch_id: int) -> None:
+def _write_rejects(v: DataFrame, root: str, batch: Batch) -> None:
     """Every touched visit's reject list, also an empty one: it clears a visit whose missing tab arrived."""
-    write_batch(v.select("visit_id", "request_key", "rejects"), f"{root}/visit_rejects", batch_id)
+    write_batch(v.select("visit_id", "request_key", "rejects"), f"{root}/visit_rejects", batch)
 
 
 def rejects_result(spark: SparkSession, root: str) -> DataFrame:
@@ -65,32 +80,25 @@ def rejects_result(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_rejects(captures: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Report failed visits as their tabs arrive; the final list equals the batch one."""
-    return _start(visits_of(captures), lambda v, batch_id: _write_rejects(v, root, batch_id), checkpoint, available_now)
+    return _start(visits_of(captures), lambda v, batch: _write_rejects(v, root, batch), checkpoint, available_now)
 
 
 # -- the done ledger as a stream -----------------------------------------------------------
 
-def _unseen(keys: DataFrame, path: str, ddl: str, batch_id: int) -> DataFrame:
-    """``keys`` whose company_id no earlier batch of the table at ``path`` holds."""
-    earlier = read_batches(keys.sparkSession, path, ddl).where(F.col("batch_id") < batch_id)
-    return keys.join(earlier.select("company_id"), "company_id", "left_anti")
-
-
 def stream_new_keys(captures: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Emit each request key of a complete lookup visit once across restarts.
 
-    ``emitted`` holds every key once, in the batch that first saw it complete;
-    ``seen`` logs each complete visit's earliest arrival, so a key's
-    ``first_seen`` is right even when an earlier visit completes later.
+    The keys emitted so far are state of the stream. ``emitted`` holds every key once, in the batch that first saw it complete;
+    ``seen`` also has a row whenever an earlier arrival among its complete visits turns up.
     """
+    keys = keyed(page_facts(visit_pages(captures)), "request_key", NewKeys(), NEW_KEYS)
 
-    def run(v: DataFrame, batch_id: int) -> None:
-        done = v.where((F.col("kind") == "lookup") & (F.size("rejects") == 0))
-        seen = done.groupBy(F.col("request_key").alias("company_id")).agg(F.min("first_loaded_at").alias("first_seen"))
-        write_batch(seen, f"{root}/seen", batch_id)
-        write_batch(_unseen(seen, f"{root}/emitted", KEYS, batch_id), f"{root}/emitted", batch_id)
+    def run(found: DataFrame, batch: Batch) -> None:
+        seen = found.withColumn("first_seen", F.timestamp_micros("first_seen"))
+        write_batch(seen.drop("new"), f"{root}/seen", batch)
+        write_batch(seen.where("new").drop("new"), f"{root}/emitted", batch)
 
-    return _start(visits_of(captures), run, checkpoint, available_now)
+    return _start(keys, run, checkpoint, available_now)
 
 
 def new_keys_result(spark: SparkSession, root: str) -> DataFrame:
@@ -101,21 +109,16 @@ def new_keys_result(spark: SparkSession, root: str) -> DataFrame:
 
 # -- keyed store merges ------------------------------------------------------------------
 
-def _merge_into_store(store: DataFrame, updates: DataFrame, root: str, batch_id: int) -> None:
-    """Fold one batch of updates into the field state, then write the new
-    state and the store snapshot it implies (each marked complete last)."""
-    spark = updates.sparkSession
-    prev = latest_batch(spark, f"{root}/state", before=batch_id)
-    state = merge_state(spark.read.parquet(prev) if prev else None, field_state(updates, "seq"))
-    write_batch(state, f"{root}/state", batch_id)
-    state = read_batch(spark, f"{root}/state", batch_id, state.schema)
-    write_batch(apply_state(store, state), f"{root}/store", batch_id)
+def _merge_into_store(store: DataFrame, updates: DataFrame, root: str, batch: Batch) -> DataFrame:
+    """Fold one batch of updates into the store, of which only the buckets with updated companies are written anew (the first
+    batch writes all). Returns those buckets' companies. ``since`` is the batch that first updated a company."""
+    return merge_batch(field_state(updates, "seq", batch.no), f"{root}/store", batch, "company_id", merge_state, lambda: stored_state(store))
 
 
 def store_result(spark: SparkSession, root: str, store: DataFrame) -> DataFrame:
-    """The newest finished store snapshot, or the initial store before any batch."""
-    path = latest_batch(spark, f"{root}/store")
-    return (spark.read.parquet(path) if path else store).select(*RECORD_FIELDS)
+    """The newest finished store, or the initial ``store`` before any batch."""
+    now = read_keyed(spark, f"{root}/store", stored_state(store).schema)
+    return (store if now is None else state_values(now)).select(*RECORD_FIELDS)
 
 
 def stream_upsert_feed(
@@ -124,7 +127,7 @@ def stream_upsert_feed(
     """Apply the record feed to the keyed store as it arrives; the newest
     present value per field by ``seq`` wins whatever the arrival order."""
     return _start(
-        feed, lambda batch, batch_id: _merge_into_store(store, batch, root, batch_id), checkpoint, available_now
+        feed, lambda updates, batch: _merge_into_store(store, updates, root, batch), checkpoint, available_now
     )
 
 
@@ -143,14 +146,14 @@ def stream_ingest(
     visit_id), write rejects of incomplete visits, and only then append the newly done ids to the ledger.
     """
 
-    def run(v: DataFrame, batch_id: int) -> None:
+    def run(v: DataFrame, batch: Batch) -> None:
         records = typed_records(v.where(F.col("kind") == "lookup")).withColumn("seq", F.col("visit_id"))
-        write_batch(records.select(*RECORD_FIELDS, "seq"), f"{root}/records", batch_id)
-        records = read_batch(v.sparkSession, f"{root}/records", batch_id, RECORDS)
-        _merge_into_store(store, records, root, batch_id)
-        _write_rejects(v, root, batch_id)
-        new = _unseen(records.select("company_id").distinct(), f"{root}/records", RECORDS, batch_id)
-        write_batch(new, ledger_path, batch_id, lambda df, folder: df.write.text(folder))
+        write_batch(records.select(*RECORD_FIELDS, "seq"), f"{root}/records", batch)
+        records = read_batch(v.sparkSession, f"{root}/records", batch.no, RECORDS)
+        updated = _merge_into_store(store, records, root, batch)
+        _write_rejects(v, root, batch)
+        new = updated.where(F.col("since") == batch.no).select("company_id")
+        write_batch(new, ledger_path, batch, lambda df, folder: df.write.text(folder))
 
     return _start(visits_of(filter_hosts(captures, allowed_hosts)), run, checkpoint, available_now)
 
@@ -161,20 +164,29 @@ def stream_harvest(
     captures: DataFrame, allowed_hosts: DataFrame, root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Harvest listing ids as pages arrive; a walk is re-emitted with its new
-    value whenever a page of it arrives, so late pages extend it. The state holds each walk's
-    loaded pages, at most the register's results."""
+    value whenever a page of it arrives, so late pages extend it. The state holds an entry for each of a
+    walk's loaded pages."""
     listing = captures.where((F.col("request_key") == "000") & (F.col("tab") == "listing"))
     pages = LS.listing_pages(filter_hosts(listing, allowed_hosts), dedup=False)
-    page = F.struct("capture_id", "page_no", "ready", "captured_at", "labels", F.struct("pager.has_next").alias("pager"))
-    walks = pages.groupBy("visit_id").agg(F.collect_set(F.when(F.col("ready"), page)).alias("pages"))
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        loaded = batch.select("visit_id", F.explode_outer("pages").alias("page")).select("visit_id", "page.*")
-        write_batch(LS.harvest_walks(loaded), f"{root}/walks", batch_id)
-        settled = read_batch(batch.sparkSession, f"{root}/walks", batch_id, WALKS)
-        write_batch(settled, f"{root}/packed_ids", batch_id, write_packed_ids)
+    facts = pages.select(
+        "visit_id", "capture_id", "page_no", F.unix_micros("captured_at").alias("captured_at"), "labels", F.col("pager.has_next").alias("has_next"), "ready"
+    )
 
-    return _start(walks, run, checkpoint, available_now)
+    def run(found: DataFrame, batch: Batch) -> None:
+        loaded = found.select(
+            "visit_id",
+            "capture_id",
+            "page_no",
+            F.timestamp_micros("captured_at").alias("captured_at"),
+            "labels",
+            F.struct("has_next").alias("pager"),
+            F.col("page_no").isNotNull().alias("ready"),
+        )
+        write_batch(LS.harvest_walks(loaded), f"{root}/walks", batch)
+        settled = read_batch(found.sparkSession, f"{root}/walks", batch.no, WALKS)
+        write_batch(settled, f"{root}/packed_ids", batch, write_packed_ids)
+
+    return _start(keyed(facts, "visit_id", WalkPages(), WALK_PAGES), run, checkpoint, available_now)
 
 
 def harvest_result(spark: SparkSession, root: str) -> DataFrame:

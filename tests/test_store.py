@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from regharvest.operators.store import (
-    apply_state,
     export_records,
     field_state,
     merge_state,
     record_changes,
+    state_values,
+    stored_state,
     take_first,
     upsert_records,
 )
@@ -65,10 +66,10 @@ def test_newest_by_seq_wins_in_any_order_and_in_batches(spark):
     ]
     whole = upsert_records(store, frame(spark, rows, FEED_DDL)).first()
     assert (whole["company_status"], whole["company_name_in_khmer"]) == ("s3", "k2")
-    state = None
+    state = stored_state(store)
     for r in rows:  # one update per batch, newest first
         state = merge_state(state, field_state(frame(spark, [r], FEED_DDL)))
-    batched = apply_state(store, state).first()
+    batched = state_values(state).first()
     assert batched.asDict() == whole.asDict()
 
 
