@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from regharvest.operators import ledger as LG
 from regharvest.operators import listing as LS
 from regharvest.operators import sections as S
+from regharvest.operators.copies import drop_copies
 from regharvest.operators.history import company_history, director_terms
 from regharvest.operators.hosts import filter_hosts
 from regharvest.storage import checkpoint_root, materialize
@@ -85,10 +86,8 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_hosts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct snapshots whose URL host is an allowed host or one of its subdomains."""
-    # The host check is a narrow filter, so it runs before the de-duplication
-    # shuffle and only allowed pages are shuffled.
     kept = filter_hosts(_captures(spark, data_dir), _table(spark, data_dir, "allowed_hosts"))
-    return kept.dropDuplicates(["capture_id"])
+    return drop_copies(kept, "capture_id")
 
 
 # -- page sections ---------------------------------------------------------------------

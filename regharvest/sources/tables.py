@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regharvest.operators.copies import drop_copies
 from regharvest.schema import TABS, table_schema
 from regharvest.storage import read_or_none
 
@@ -46,11 +47,11 @@ def scan_captures(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split page snapshots into (valid, quarantine).
 
     ``valid`` keeps one row per capture_id among rows that pass the table's
-    rules; redelivered copies of a snapshot collapse to one. ``quarantine``
+    rules; redelivered copies of a snapshot collapse to one (pages without copies aren't shuffled for it). ``quarantine``
     holds the rejected rows with a ``reason``.
     """
     checked = captures.withColumn("reason", capture_problem(captures))
-    valid = checked.where(F.col("reason").isNull()).drop("reason").dropDuplicates(["capture_id"])
+    valid = drop_copies(checked.where(F.col("reason").isNull()).drop("reason"), "capture_id")
     quarantine = checked.where(F.col("reason").isNotNull())
     return valid, quarantine
 
