@@ -15,8 +15,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     links of a node to itself don't matter. Nodes without a link to another one don't appear.
     Links are redirected to ever smaller neighbours (large-star, small-star) until every
     node points at its component's smallest one, which takes a number of passes that grows
-    with the logarithm of the graph's size. Minima combine before each shuffle, and a node with
-    very many links is a skewed join key, which adaptive execution splits.
+    with the logarithm of the graph's size. Minima combine before each shuffle. They are written before the
+    joins: a node with very many links is a skewed join key, which adaptive execution only splits if
+    neither side is an aggregate.
     """
     stars = materialize(
         links.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
@@ -30,8 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             )
         seen = now
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        least = materialize(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")))
+        large = materialize(both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        least = materialize(large.groupBy("u").agg(F.min("v").alias("m")))
         small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         stars = materialize(small.unionByName(least.withColumnRenamed("m", "v")).distinct())
