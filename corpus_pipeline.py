@@ -6,7 +6,9 @@ repeated passages are cut out, texts that hold benchmark passages go, and the re
 
 from __future__ import annotations
 
+import functools
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,23 @@ from regharvest.llm import bpe, decontaminate, quality, queries, repeats, simhas
 from regharvest.storage import materialize
 
 
+#: Columns that stages read by name.
+OWN = ("doc_id", "text", "n_chars")
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """Let a stage work on documents with any further columns: it sees them under plain names, and they come out as they were."""
+
+    @functools.wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        plain = [c if c in OWN else f"column {i}" for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*plain), sf_dir).toDF(*docs.columns)
+
+    return run
+
+
 def number_rows(docs: DataFrame) -> DataFrame:
     """Add ``row``, a number of its own for each row of a table that is read from files. It stays the same in every read."""
     place = docs.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
@@ -23,6 +42,7 @@ def number_rows(docs: DataFrame) -> DataFrame:
     return place.join(F.broadcast(numbers), "file").select(*docs.columns, (F.col("start") + F.col("at")).alias("row"))
 
 
+@keeps_columns
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that most likely don't have the highest grade: poor or toxic ones."""
     ratings = queries.ratings(spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -30,6 +50,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return graded.where("top_chance >= 0.5").select(docs.columns)
 
 
+@keeps_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each near-duplicate group: the one of smallest id, or any if none has an id. Ids may be missing or repeated."""
     rows = number_rows(docs)
@@ -41,12 +62,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return rows.join(others, "row", "left_anti").select(docs.columns)
 
 
+@keeps_columns
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that stand in several places; documents stay, with what is left of their text."""
     left = repeats.remove_repeats(docs)
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+@keeps_columns
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that share ten consecutive words with a benchmark item."""
     rows = number_rows(docs)
