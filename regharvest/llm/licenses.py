@@ -146,6 +146,7 @@ def scan_text(text: bytes, notices: ahocorasick.Automaton) -> tuple:
     parts = text.translate(_WORD_BYTES).split()
     line = f" {b' '.join(parts).decode()} "
     places, base, labels, scores, tagged = [], set(), set(), [], False
+    at = word = 0  # the last counted notice's place in the line, and the number of its first word
     for end, (phrase, label) in notices.iter(line):
         if label is None:
             tagged = True
@@ -153,7 +154,10 @@ def scan_text(text: bytes, notices: ahocorasick.Automaton) -> tuple:
         labels.add(label)
         scores.append(freedom(label))
         if phrase in COUNTED_NOTICES:
-            places.append(line.count(" ", 0, end - len(phrase)) - 1)
+            start = end - len(phrase)
+            word += line.count(" ", at, start) - line.count(" ", start, at)
+            at = start
+            places.append(word - 1)
             base.add(label)
     if tagged:
         for expression in _TAG_LINE.findall(text.decode()):

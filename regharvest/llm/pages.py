@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Odds that an element without a parent is main text.
-TOP_ODDS = 1e-3
+#: Odds that text right in a page's body, outside any other element, is main text.
+TOP_ODDS = 0.3
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style template textarea iframe noframes xmp".split())
@@ -60,15 +60,18 @@ class Page:
 
 
 def parse(html: str) -> Page:
-    """Read a page leniently: end tags may be missing or stray, and a page may end anywhere. Inline elements without names belong to the element around them."""
-    page = Page()
-    stack: list[tuple[str, int, bool]] = [("", -1, False)]  # tag, element, marked as main text
+    """Read a page leniently: end tags may be missing or stray, and a page may end anywhere. Inline elements belong to the element around them,
+    and what stands in none to the body, which is the first element of every page."""
+    page = Page([-1], [("body",)], [0], [0], [False])
+    stack: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, element, marked as main text
+    places: dict[str, list[int]] = {}  # where each tag's open elements stand in the stack
+    blocks = [0]  # where those that aren't inline do
     block = links = 0
     at, size = 0, len(html)
 
     def add(text: str) -> None:
         element = stack[-1][1]
-        if element >= 0 and text:
+        if text:
             text = unescape(text)
             page.pieces.append((element, block, text))
             page.length[element] += len(text)
@@ -76,11 +79,17 @@ def parse(html: str) -> Page:
 
     def close(to: int) -> None:
         nonlocal block, links
-        for tag, _, _ in stack[to:]:
-            block += tag not in INLINE
+        for tag, _, _ in reversed(stack[to:]):
+            places[tag].pop()
+            if tag not in INLINE:
+                block += 1
+                blocks.pop()
             links -= tag == "a"
         del stack[to:]
 
+    def last(tags: Iterable[str]) -> int:
+        return max((places[t][-1] for t in tags if places.get(t)), default=0)
+
     while at < size:
         found = _TOKEN.search(html, at)
         add(html[at : found.start()] if found else html[at:])
@@ -88,25 +97,16 @@ def parse(html: str) -> Page:
             break
         at = found.end()
         if end := found["end"]:
-            end = end.lower()
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == end:
-                    close(i)
-                    break
-                if end in INLINE and stack[i][0] not in INLINE:
-                    break  # an inline end tag doesn't close blocks
+            i = last([end.lower()])
+            if i and (i > blocks[-1] or end.lower() not in INLINE):  # an inline end tag doesn't close blocks
+                close(i)
             continue
         if not (tag := found["tag"]):
             continue
         tag = tag.lower()
         closes, within = ({"p"}, {"td", "th", "table"}) if tag in _NOT_IN_P else CLOSED_BY.get(tag, ((), ()))
-        if closes:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] in within:
-                    break
-                if stack[i][0] in closes:
-                    close(i)
-                    break
+        if closes and (i := last(closes)) > last(within):
+            close(i)
         names, main = [tag], stack[-1][2]
         for name, *value in _NAMES.findall(found["attributes"]) if "=" in found["attributes"] else ():
             if name.lower() == "data-main":
@@ -118,15 +118,22 @@ def parse(html: str) -> Page:
             add(" ")
         if tag in VOID:
             continue
+        if tag in ("html", "body"):
+            page.names[0] += tuple(names[1:])
+            page.main[0] = main
+            stack[0] = ("", 0, main)
+            continue
         element = stack[-1][1]
-        if tag not in INLINE or len(names) > 1 or element < 0:
+        if tag not in INLINE:
             page.parent.append(element)
             page.names.append(tuple(names))
             page.length.append(0)
             page.linked.append(0)
             page.main.append(main)
             element = len(page.parent) - 1
+            blocks.append(len(stack))
         links += tag == "a"
+        places.setdefault(tag, []).append(len(stack))
         stack.append((tag, element, main))
         if tag in RAW:
             stop = re.compile(rf"</{tag}\b[^>]*+(?:>|\Z)", re.I).search(html, at)
@@ -208,8 +215,9 @@ def train(pages: Iterable[str], passes: int = 150) -> Model:
     return Model(dict(zip(known, weights.tolist(), strict=True)), below)
 
 
-#: Elements around main text, and those around anything else, by what they hold.
+#: Elements around main text, named and unnamed, and those around anything else, by what they hold.
 MAIN_PARTS = ("article", "main", *(f'div class="{c}"' for c in ("content", "post-content", "entry-content", "article-body", "story text", "main-text", "body-copy", "post")), 'section id="article"')
+PLAIN_PARTS = ("div", "section", "center", "td")
 OTHER_PARTS = {
     "links": ("nav", "menu", 'ul class="menu"', 'div class="breadcrumbs"', 'div id="navigation"', 'div class="related-links"', 'div class="share social"', 'div class="tags"', 'div class="pagination pager"', 'div role="navigation"'),
     "words": (
@@ -231,32 +239,46 @@ def labelled_pages(n: int = 400, seed: int = 1) -> Iterator[str]:
         part = rng.choice(OTHER_PARTS[kind])
         if kind == "links":
             inner = "".join(f'<li><a href="/x">{prose(1, 4)}</a></li>' for _ in range(rng.randrange(2, 9)))
+            if rng.random() < 0.2:
+                part, inner = rng.choice([part, "div", "p", "td"]), " | ".join(f'<a href="/x">{prose(1, 4)}</a>' for _ in range(rng.randrange(2, 9)))
         elif kind == "fields":
             inner = f"<label>{prose(1, 4)}</label><input><button>{prose(1, 3)}</button>"
         else:
             inner = rng.choice([prose(1, 30), "".join(f"<p>{prose(2, 60)}</p>" for _ in range(rng.randrange(1, 5))), f"<h3>{prose(1, 4)}</h3><div>{prose(2, 30)}</div>"])
         return f'<{part} data-main="0">{inner}</{part.split()[0]}>'
 
-    def main() -> str:
+    def words(low: int, high: int) -> str:
+        """Prose in which some words stand in named inline elements."""
+        name = rng.choice(["a class=link href=/x", "span class=highlight", 'em class="term"', "b", "a href=/y"])
+        return f"{prose(low, high)} <{name}>{prose(1, 4)}</{name.split()[0]}> {prose(low, high)}"
+
+    def main() -> list[str]:
         parts = [f"<h1>{prose(1, 12)}</h1>"] if rng.random() < 0.8 else []
         for _ in range(rng.randrange(1, 14)):
             parts.append(
                 rng.choices(
                     [f"<p>{prose(1, 120)}</p>", f"<p><b>{prose(1, 20)}<br>", f"<h2>{prose(1, 8)}</h2>", f"<ul><li>{prose(1, 20)}</li><li>{prose(1, 20)}</li></ul>",
-                     f"<blockquote><p>{prose(3, 40)}</p></blockquote>", f'<p>{prose(2, 20)} <a href="/y">{prose(1, 9)}</a> {prose(0, 20)}</p>', f"<div>{prose(3, 60)}</div>",
+                     f"<blockquote><p>{prose(3, 40)}</p></blockquote>", f"<p>{words(1, 40)}</p>", f"<div>{prose(3, 60)}</div>",
                      f"<table><tr><td>{prose(1, 4)}</td><td>{prose(1, 4)}</td></tr></table>", f"<pre>{prose(3, 30)}</pre>", f"<figure><figcaption>{prose(2, 12)}</figcaption></figure>", other()],
                     [12, 2, 2, 1, 1, 2, 1, 1, 1, 1, 4],
                 )[0]
             )
-        part = rng.choice(MAIN_PARTS)
-        return f'<{part} data-main="1">{"".join(parts)}</{part.split()[0]}>'
+        return parts
 
     for _ in range(n):
         before, after = ("".join(other() for _ in range(rng.randrange(4))) for _ in range(2))
-        body = f"{before}{main()}{after}"
+        head, layout = f'<head data-main="0"><title>{prose(1, 12)}</title></head>', rng.random()
+        if layout < 0.05:  # text without any markup, or with line breaks only
+            yield f'<body data-main="1">{rng.choice(["<br>", " "]).join(prose(3, 80) for _ in range(3))}'
+            continue
+        if layout < 0.3:  # an article right in the body
+            yield f'<html>{head}<body data-main="1">{before}{"".join(main()[: rng.randrange(1, 15)])}{after}</body></html>'
+            continue
+        part = rng.choice(MAIN_PARTS if layout < 0.8 else PLAIN_PARTS)
+        body = f'{before}<{part} data-main="1">{"".join(main())}</{part.split()[0]}>{after}'
         if rng.random() < 0.4:
             body = f'<div class="{rng.choice(["wrapper", "container", "page", "row"])}">{body}</div>'
-        yield f"<html><head><title>{prose(1, 12)}</title></head><body>{body}</body></html>"
+        yield f"<html>{head}<body>{body}</body></html>"
 
 
 def main_text(html: str, model: Model) -> str:

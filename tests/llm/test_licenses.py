@@ -57,3 +57,13 @@ def test_tags_add_labels(spark):
     row = scan_licenses(docs).first()
     assert (row.labels, row.base_labels, row.n_base, row.first_word, row.score) == ("lgpl-2.1,mit", "", 0, None, 1.0)
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_many_notices_take_linear_time():
+    import time
+
+    from regharvest.llm.licenses import automaton, scan_text
+
+    start = time.process_time()
+    found = scan_text(b"cc by nc " * 500_000, automaton())
+    assert found[:4] == (1_500_000, 500_000, 0, 1_499_997) and time.process_time() - start < 20

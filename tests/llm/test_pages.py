@@ -70,3 +70,30 @@ def test_odd_pages(spark, model):
 
 def test_white_space_only_between_blocks(model):
     assert not re.search(r"\n\n|  ", pages.main_text(PAGE * 2, model))
+
+
+LONG = "The council met on Monday to discuss the new bridge over the river, which has been planned for years. " * 3
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        (f"<body><p>{LONG}</p><p>{LONG}</p></body>", f"{LONG.strip()}\n{LONG.strip()}"),
+        (f"<html><head><title>T</title></head><body><nav><a href=/a>Home</a></nav><h1>News</h1><p>{LONG}</p><footer>Site</footer></body></html>", f"News\n{LONG.strip()}"),
+        (f"<div><p>{LONG}</p></div>", LONG.strip()),
+        (LONG, LONG.strip()),
+        ("just text", "just text"),
+        ('<article><p>They discuss the <a class="link" href="/x">new bridge</a>, and <span class="hl">more</span>.</p></article>', "They discuss the new bridge, and more."),
+    ],
+)
+def test_layouts_without_a_named_article_and_named_inline_elements(model, html, text):
+    assert pages.main_text(html, model) == text
+
+
+def test_deeply_nested_pages_take_linear_time(model):
+    import time
+
+    start = time.process_time()
+    for html in ("<div>" * 50_000 + "deep", "<b>" * 50_000 + "</i>" * 50_000, "<div>" * 50_000 + "</p><p><li>" * 50_000):
+        pages.main_text(html, model)
+    assert time.process_time() - start < 20
