@@ -2,7 +2,7 @@
 
 A token attends to itself and to those before it in its window. Windows overlap: each holds a block of tokens to score
 and the block before it, so every token is scored once and sees at least a block of context. A token's query, key and value depend on the
-token alone, so they are rows of tables.
+token alone, so they are rows of tables. What comes next is predicted in two steps, first a cluster of classes and then a class in it.
 """
 
 from __future__ import annotations
@@ -14,61 +14,75 @@ import numpy as np
 BLOCK = 16
 KEY_SIZE, VALUE_SIZE = 8, 24
 
-#: The parts of an input row, and how many numbers they have together.
-_TABLES = ("query", "key", "value", "direct")
-WIDTH = 2 * KEY_SIZE + 2 * VALUE_SIZE
+#: Classes in a cluster.
+CLUSTER = 16
+
+#: Numbers in an input row, in each of two tables: query and direct part for the scored token, key and value for those it looks at.
+WIDTH = KEY_SIZE + VALUE_SIZE
 
 
 @dataclass
 class Vocabulary:
     """How ids enter and leave the model.
 
-    ``inputs``: each id's row in the tables; rare ids share one. ``classes``: what the model predicts of an id: frequent ids are classes of their own.
-    ``within``: log probability of an id among its class.
+    ``inputs``: each id's row in the tables; rare ids share one. ``classes``: what the model predicts of an id, in clusters of ``CLUSTER``;
+    frequent ids are classes of their own. ``used``: which places of a cluster hold a class. ``within``: log probability of an id among its class.
+    ``starting``: which clusters hold ids that start a word; no cluster holds both kinds.
     """
 
     inputs: np.ndarray
     classes: np.ndarray
+    used: np.ndarray
     within: np.ndarray
+    starting: np.ndarray
 
     @property
     def rows(self) -> int:
         return int(self.inputs.max()) + 2  # the last row pads
 
     @classmethod
-    def build(cls, counts: np.ndarray, groups: np.ndarray, own_rows: int = 4000, own_classes: int = 160) -> Vocabulary:
-        """From how often each id occurs. ``groups``: a small number for each id; ids of one group share a class unless they are frequent."""
+    def build(cls, counts: np.ndarray, groups: np.ndarray, own_rows: int = 4000, own_classes: int = 160, starts: np.ndarray | None = None) -> Vocabulary:
+        """From how often each id occurs. ``groups``: a small number for each id; ids of one group share a class unless they are frequent.
+        ``starts``: which ids start a word; ids of one group must agree."""
+        starts = np.zeros(len(counts), bool) if starts is None else starts
         order = np.argsort(-counts, kind="stable")
         inputs = np.zeros(len(counts), np.int32)
         seen = order[: min(own_rows, int((counts > 0).sum()))]
         inputs[seen] = np.arange(1, len(seen) + 1)
-        classes = (own_classes + groups).astype(np.int32)
+        classes = own_classes + groups
         classes[order[:own_classes]] = np.arange(min(own_classes, len(order)))
         smooth = counts + 0.01
-        total = np.bincount(classes, smooth)
-        return cls(inputs, classes, np.log(smooth / total[classes]).astype(np.float32))
+        within = np.log(smooth / np.bincount(classes, smooth)[classes]).astype(np.float32)
+        place, starting = np.zeros(classes.max() + 1, np.int32), []
+        for kind in (False, True):
+            found = np.unique(classes[starts == kind])
+            place[found] = len(starting) * CLUSTER + np.arange(len(found))
+            starting += [kind] * -(-len(found) // CLUSTER)
+        used = np.zeros(len(starting) * CLUSTER, np.float32)
+        used[place[np.unique(classes)]] = 1
+        return cls(inputs, place[classes], used.reshape(-1, CLUSTER), within, np.array(starting))
 
 
 @dataclass
 class Model:
-    """``tables``: query, key, value and direct parts for each input row; ``near``: a score for each distance; ``out`` and ``bias``: scores of the classes."""
+    """``now`` and ``seen``: the two tables; ``near``: a score for each distance; ``out`` and ``bias``: scores of the clusters, then of the classes."""
 
     vocabulary: Vocabulary
     parameters: dict[str, np.ndarray] = field(default_factory=dict)
 
     def start(self, seed: int = 0) -> Model:
         rng, n = np.random.default_rng(seed), self.vocabulary.rows
-        sizes = {"query": (n, KEY_SIZE), "key": (n, KEY_SIZE), "value": (n, VALUE_SIZE), "direct": (n, VALUE_SIZE), "near": (2 * BLOCK,), "out": (VALUE_SIZE, int(self.vocabulary.classes.max()) + 1)}
+        sizes = {"now": (n, WIDTH), "seen": (n, WIDTH), "near": (2 * BLOCK,), "out": (VALUE_SIZE, len(self.vocabulary.used) * (1 + CLUSTER))}
         self.parameters = {k: rng.normal(0, 0.3, size).astype(np.float32) for k, size in sizes.items()}
         self.parameters["bias"] = np.zeros(sizes["out"][1], np.float32)
         self.parameters["near"][:] = -0.1 * np.arange(2 * BLOCK)
         return self
 
     def packed(self) -> np.ndarray:
-        """All parameters as rows of ``WIDTH`` numbers: one for each input row, then one for each class, then ``near``."""
+        """All parameters as rows of 2 x ``WIDTH`` numbers: one for each input row, then one for each score, then ``near``."""
         p, n = self.parameters, self.vocabulary.rows
-        out = np.zeros((n + len(p["bias"]) + 1, WIDTH))
-        out[:n] = np.concatenate([p[k] for k in _TABLES], axis=1)
+        out = np.zeros((n + len(p["bias"]) + 1, 2 * WIDTH))
+        out[:n] = np.concatenate([p["now"], p["seen"]], axis=1)
         out[n:-1, :VALUE_SIZE], out[n:-1, VALUE_SIZE] = p["out"].T, p["bias"]
         out[-1, : 2 * BLOCK] = p["near"]
         return out
@@ -76,14 +90,13 @@ class Model:
     def unpacked(self, rows: np.ndarray) -> Model:
         """A model of the same vocabulary with the parameters that ``packed`` gave."""
         n, rows = self.vocabulary.rows, rows.astype(np.float32)
-        tables = np.split(rows[:n], np.cumsum([self.parameters[k].shape[1] for k in _TABLES])[:-1], axis=1)
-        p = dict(zip(_TABLES, tables, strict=True)) | {"near": rows[-1, : 2 * BLOCK], "out": rows[n:-1, :VALUE_SIZE].T, "bias": rows[n:-1, VALUE_SIZE]}
+        p = {"now": rows[:n, :WIDTH], "seen": rows[:n, WIDTH:], "near": rows[-1, : 2 * BLOCK], "out": rows[n:-1, :VALUE_SIZE].T, "bias": rows[n:-1, VALUE_SIZE]}
         return Model(self.vocabulary, {k: np.array(p[k], order="C") for k in self.parameters})
 
 
 #: Distance from each scored token to each token of its window.
 _DISTANCE = BLOCK + np.arange(BLOCK)[:, None] - np.arange(2 * BLOCK)
-_AHEAD = _DISTANCE < 0
+_BEHIND = (_DISTANCE >= 0).astype(np.float32)
 
 
 def windows(ids: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,90 +120,126 @@ def windows(ids: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> tup
 
 def _attend(p: dict[str, np.ndarray], before: np.ndarray, now: np.ndarray, pad: int) -> tuple[np.ndarray, ...]:
     seen = np.concatenate([before, now], axis=1)
-    query, key, value = p["query"].take(now, 0), p["key"].take(seen, 0), p["value"].take(seen, 0)
+    own, looked = p["now"].take(now, 0), p["seen"].take(seen, 0)
+    query, key, value = own[..., :KEY_SIZE], looked[..., :KEY_SIZE], looked[..., KEY_SIZE:]
     score = query @ key.transpose(0, 2, 1)
-    score += np.where(_AHEAD, np.float32(-1e4), p["near"][np.abs(_DISTANCE)])
+    score += p["near"][np.abs(_DISTANCE)]
     score += np.where(seen == pad, np.float32(-1e4), np.float32(0))[:, None, :]
     np.clip(score, -60, 60, out=score)
     np.exp(score, out=score)
+    score *= _BEHIND
     score /= (score @ np.ones((2 * BLOCK, 1), np.float32))
     hidden = score @ value
-    hidden += p["direct"].take(now, 0)
+    hidden += own[..., KEY_SIZE:]
     np.maximum(hidden, 0, out=hidden)
     return seen, query, key, value, score, hidden
 
 
-def log_chances(model: Model, ids: np.ndarray, offsets: np.ndarray, group: int = 128) -> np.ndarray:
-    """Natural log probability of each id given those before it in its text."""
+def _softmax(score: np.ndarray, used: np.ndarray | None = None) -> np.ndarray:
+    np.clip(score, -60, 60, out=score)
+    np.exp(score, out=score)
+    if used is not None:
+        score *= used
+    score /= score @ np.ones((score.shape[1], 1), np.float32)
+    return score
+
+
+def _order(small: np.ndarray) -> np.ndarray:
+    """A stable order of numbers from 0; numpy sorts short integers fastest."""
+    return np.argsort(small.astype(np.uint16) if small.max(initial=0) < 1 << 16 else small, kind="stable")
+
+
+def _by_cluster(cluster: np.ndarray, n: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """Positions in order of their cluster, and each cluster with its range among them."""
+    order = _order(cluster)
+    edges = np.searchsorted(cluster[order], np.arange(n + 1)).tolist()
+    return order, [(c, a, b) for c, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if b > a]
+
+
+def log_chances(model: Model, ids: np.ndarray, offsets: np.ndarray, group: int = 256) -> tuple[np.ndarray, np.ndarray]:
+    """Given the ids before it in its text: natural log probability of each id, and of any id that starts a word in its place."""
     v, p = model.vocabulary, model.parameters
     rows, scored, place = windows(ids, offsets, v)
     target = np.zeros(rows.size, np.int32)
     target[place] = v.classes[ids]
     target = target.reshape(rows.shape)
-    out = np.zeros(rows.shape, np.float32)
-    ones = np.ones(len(p["bias"]), np.float32)
-    weights = np.concatenate([p["out"], p["bias"][None]])
-    most = np.float32(80 / (np.abs(weights).sum(0).max() + 1e-9))  # keeps exp() finite, whatever a text holds
+    chance, start = np.zeros(rows.shape, np.float32), np.zeros(rows.shape, np.float32)
+    n = len(v.used)
     for at in range(0, len(scored), group):
         part = scored[at : at + group]
-        hidden = np.ones((part.size * BLOCK, VALUE_SIZE + 1), np.float32)
-        np.minimum(_attend(p, rows[part - 1], rows[part], v.rows - 1)[-1].reshape(-1, VALUE_SIZE), most, out=hidden[:, :-1])
-        score = hidden @ weights
-        own = score[np.arange(len(score)), target[part].reshape(-1)]
-        np.exp(score, out=score)
-        out[part] = (own - np.log(score @ ones)).reshape(-1, BLOCK)
-    return out.reshape(-1)[place] + v.within[ids]
-
-
-def train(model: Model, ids: np.ndarray, offsets: np.ndarray, passes: int = 4, group: int = 256, rate: float = 0.01, seed: int = 0) -> Model:
-    """Maximise the ids' log probability with Adam steps over shuffled groups of windows."""
+        hidden = _attend(p, rows[part - 1], rows[part], v.rows - 1)[-1].reshape(-1, VALUE_SIZE)
+        cluster, slot = np.divmod(target[part].reshape(-1), CLUSTER)
+        first = _softmax(hidden @ p["out"][:, :n] + p["bias"][:n])
+        start[part] = (first @ v.starting.astype(np.float32)).reshape(-1, BLOCK)
+        found = first[np.arange(len(first)), cluster]
+        order, ranges = _by_cluster(cluster, n)
+        hidden, slot = hidden[order], slot[order]
+        for c, a, b in ranges:
+            columns = slice(n + c * CLUSTER, n + (c + 1) * CLUSTER)
+            second = _softmax(hidden[a:b] @ p["out"][:, columns] + p["bias"][columns], v.used[c])
+            found[order[a:b]] *= second[np.arange(b - a), slot[a:b]]
+        chance[part] = found.reshape(-1, BLOCK)
+    return np.log(chance.reshape(-1)[place] + 1e-30) + v.within[ids], np.log(start.reshape(-1)[place] + 1e-30)
+
+
+def train(model: Model, ids: np.ndarray, offsets: np.ndarray, passes: int = 4, group: int = 512, rate: float = 0.02, seed: int = 0) -> Model:
+    """Maximise the ids' log probability with Adam steps over shuffled groups of windows. A step changes only table rows that occur in it."""
     v, p = model.vocabulary, model.parameters
     rows, scored, place = windows(ids, offsets, v)
     target = np.full(rows.size, -1, np.int32)
     target[place] = v.classes[ids]
     target = target.reshape(rows.shape)
-    moments = {k: [np.zeros_like(x), np.zeros_like(x)] for k, x in p.items()}
-    rng, t = np.random.default_rng(seed), 0
+    moments = {k: (np.zeros_like(x), np.zeros_like(x)) for k, x in p.items()}
+    rng, t, n = np.random.default_rng(seed), 0, len(v.used)
     steps = passes * -(-len(scored) // group)
 
-    def spread(table: np.ndarray, at: np.ndarray, slope: np.ndarray) -> np.ndarray:
-        at, out = at.reshape(-1), np.zeros_like(table)
-        order = np.argsort(at)
-        at = at[order]
-        first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-        out[at[first]] = np.add.reduceat(slope.reshape(-1, table.shape[1])[order], first, axis=0)
-        return out
+    def step(name: str, slope: np.ndarray, at: np.ndarray | slice = slice(None)) -> None:
+        mean, square = (m[at] for m in moments[name])
+        mean = 0.9 * mean + np.float32(0.1) * slope
+        square = 0.98 * square + np.float32(0.02) * slope * slope
+        moments[name][0][at], moments[name][1][at] = mean, square
+        p[name][at] -= np.float32(pace / (1 - 0.9**t)) * mean / (np.sqrt(square * np.float32(1 / (1 - 0.98**t))) + np.float32(1e-6))
+
+    def step_rows(name: str, at: np.ndarray, *slopes: np.ndarray) -> None:
+        cells = (at.reshape(-1, 1) * np.int64(WIDTH) + np.arange(WIDTH)).ravel()
+        sums = np.bincount(cells, np.concatenate(slopes, axis=-1).ravel(), v.rows * WIDTH).reshape(-1, WIDTH)
+        met = np.flatnonzero(np.bincount(at.ravel(), minlength=v.rows))
+        step(name, sums[met].astype(np.float32), met)
 
     for _ in range(passes):
         order = rng.permutation(scored)
         for at in range(0, len(order), group):
             part, t = order[at : at + group], t + 1
+            pace = rate * min(1.0, 2 * (1 - t / (steps + 1)))
             seen, query, key, value, weight, hidden = _attend(p, rows[part - 1], rows[part], v.rows - 1)
             goal = target[part].reshape(-1)
             real = np.flatnonzero(goal >= 0)
-            flat = hidden.reshape(-1, VALUE_SIZE)
-            score = flat @ p["out"] + p["bias"]
-            score -= score.max(1, keepdims=True)
-            np.exp(score, out=score)
-            score /= score.sum(1, keepdims=True)
-            score[real, goal[real]] -= 1
-            score[goal < 0] = 0
-            score /= max(1, len(real))
-            slope = {"out": flat.T @ score, "bias": score.sum(0)}
-            back = (score @ p["out"].T).reshape(hidden.shape) * (hidden > 0)
-            slope["direct"] = spread(p["direct"], rows[part], back)
-            slope["value"] = spread(p["value"], seen, weight.transpose(0, 2, 1) @ back)
+            cluster, slot = np.divmod(goal[real], CLUSTER)
+            flat, share = hidden.reshape(-1, VALUE_SIZE)[real], np.float32(1 / max(1, len(real)))
+            slope = np.zeros_like(p["out"]), np.zeros_like(p["bias"])
+            first = _softmax(flat @ p["out"][:, :n] + p["bias"][:n])
+            first[np.arange(len(first)), cluster] -= 1
+            first *= share
+            slope[0][:, :n], slope[1][:n] = flat.T @ first, first.sum(0)
+            back = np.zeros((goal.size, VALUE_SIZE), np.float32)
+            back[real] = first @ p["out"][:, :n].T
+            by, ranges = _by_cluster(cluster, n)
+            flat, slot, real = flat[by], slot[by], real[by]
+            for c, a, b in ranges:
+                columns = slice(n + c * CLUSTER, n + (c + 1) * CLUSTER)
+                second = _softmax(flat[a:b] @ p["out"][:, columns] + p["bias"][columns], v.used[c])
+                second[np.arange(b - a), slot[a:b]] -= 1
+                second *= share
+                slope[0][:, columns], slope[1][columns] = flat[a:b].T @ second, second.sum(0)
+                back[real[a:b]] += second @ p["out"][:, columns].T
+            back = back.reshape(hidden.shape) * (hidden > 0)
             inner = back @ value.transpose(0, 2, 1)
             inner = weight * (inner - (weight * inner).sum(2, keepdims=True))
-            slope["query"] = spread(p["query"], rows[part], inner @ key)
-            slope["key"] = spread(p["key"], seen, inner.transpose(0, 2, 1) @ query)
-            slope["near"] = np.bincount(np.abs(_DISTANCE).reshape(-1), np.where(_AHEAD, 0, inner.sum(0)).reshape(-1), 2 * BLOCK).astype(np.float32)
-            pace = rate * min(1.0, 2 * (1 - t / (steps + 1)))
-            for k, g in slope.items():
-                mean, square = moments[k]
-                mean *= 0.9
-                mean += 0.1 * g
-                square *= 0.98
-                square += 0.02 * g * g
-                p[k] -= np.float32(pace / (1 - 0.9**t)) * mean / (np.sqrt(square / np.float32(1 - 0.98**t)) + np.float32(1e-6))
+            to_key, to_value = inner.transpose(0, 2, 1) @ query, weight.transpose(0, 2, 1) @ back
+            to_query = inner @ key
+            step("out", slope[0])
+            step("bias", slope[1])
+            step("near", np.bincount(np.abs(_DISTANCE).reshape(-1), inner.sum(0).reshape(-1), 2 * BLOCK).astype(np.float32))
+            step_rows("now", rows[part], to_query, back)
+            step_rows("seen", seen, to_key, to_value)
     return model
