@@ -23,7 +23,8 @@ from regharvest.operators.sections import let
 @dataclass(frozen=True)
 class Field:
     """One field: the ``nth`` element matching ``sel`` inside the ancestor
-    chain ``within`` (of a repeated container's field, inside the container). ``value`` is ``cell`` (own text of the match's second
+    chain ``within`` (of a repeated container's field, inside the container) and
+    directly below the chain ``parents``. ``value`` is ``cell`` (own text of the match's second
     child div), ``text`` (the match's own text) or ``full`` (all its text)."""
 
     sel: Sel
@@ -31,6 +32,7 @@ class Field:
     value: str = "cell"
     nth: int = 1
     required: bool = False
+    parents: tuple = ()
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ class RowSpec:
 
 
 def _node(f: Field, row=None):
-    match = first(f.sel, within=f.within, row=row, nth=f.nth)
+    match = first(f.sel, within=f.within, row=row, parents=f.parents, nth=f.nth)
     return at(match["div2"]) if f.value == "cell" else match
 
 

@@ -140,15 +140,10 @@ def _typed(col, field: str):
     return col.cast(NESTED_TYPES[field])
 
 
-def typed_records(v: DataFrame) -> DataFrame:
-    """Complete visits as nested company records (struct-typed), keyed by
-    ``visit_id``, with the visit's kind, request key, first capture and arrival."""
-    complete = v.where(F.size("rejects") == 0)
-    company_id = F.when(F.col("kind") == "lookup", F.col("request_key")).otherwise(
-        paren_id(F.col("general.header_label"))
-    )
+def record_values() -> dict:
+    """The value of every record field but the key, read from a visit's tabs; NULL where its tab is missing."""
     parent = F.when(
-        F.col("is_overseas"), F.struct(*[F.col("parent")[f].alias(f) for f in PARENT_FIELDS])
+        F.col("is_overseas") & F.col("parent").isNotNull(), F.struct(*[F.col("parent")[f].alias(f) for f in PARENT_FIELDS])
     )
     addresses = F.struct(
         F.col("addresses.physical").alias("physical_office_addresses"),
@@ -165,9 +160,19 @@ def typed_records(v: DataFrame) -> DataFrame:
         "business_activities": F.col("general.activities"),
         "number_of_employees": F.col("general.employees"),
         "parent_company": parent,
-        "addresses": addresses,
-        "directors": directors,
+        "addresses": F.when(F.col("addresses").isNotNull(), addresses),
+        "directors": F.when(F.col("directors").isNotNull(), directors),
     }
+    return {f: F.col("general.scalars")[f] for f in SCALAR_FIELDS} | {f: _typed(nested[f], f) for f in NESTED_FIELDS}
+
+
+def typed_records(v: DataFrame) -> DataFrame:
+    """Complete visits as nested company records (struct-typed), keyed by
+    ``visit_id``, with the visit's kind, request key, first capture and arrival."""
+    complete = v.where(F.size("rejects") == 0)
+    company_id = F.when(F.col("kind") == "lookup", F.col("request_key")).otherwise(
+        paren_id(F.col("general.header_label"))
+    )
     return complete.select(
         "visit_id",
         "kind",
@@ -176,8 +181,7 @@ def typed_records(v: DataFrame) -> DataFrame:
         "first_captured_at",
         "first_loaded_at",
         company_id.alias("company_id"),
-        *[F.col("general.scalars")[f].alias(f) for f in SCALAR_FIELDS],
-        *[_typed(nested[f], f).alias(f) for f in NESTED_FIELDS],
+        *[value.alias(f) for f, value in record_values().items()],
     )
 
 

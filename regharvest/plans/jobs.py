@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 
 from regharvest.operators import flat
 from regharvest.operators import listing as LS
+from regharvest.operators.archive import spent_visits, visit_sizes
 from regharvest.operators.hosts import filter_hosts
+from regharvest.operators.locate import best_rules, locate_fields
+from regharvest.operators.revisits import daily_lists, revisit_plan
+from regharvest.operators.salvage import partial_records, tabs_to_fetch
 from regharvest.storage import materialize, read_or_none
 from regharvest.operators.ledger import (
     FIRST_POSITION,
@@ -66,13 +70,13 @@ def plan_harvest(captures: DataFrame, allowed_hosts: DataFrame) -> DataFrame:
     return LS.harvest_walks(materialize(LS.listing_pages(listing)))
 
 
-def write_packed_ids(walks: DataFrame, path: str) -> None:
-    """One CSV per walk under ``visit_id=<id>/``: header ``company_ids`` and one quoted cell."""
+def write_packed_ids(lists: DataFrame, path: str, key: str = "visit_id") -> None:
+    """One CSV per list under ``<key>=<its number>/``: header ``company_ids`` and one quoted cell."""
     (
-        walks.select("visit_id", "company_ids")
-        .repartition("visit_id")
+        lists.select(key, "company_ids")
+        .repartition(key)
         .write
-        .partitionBy("visit_id")
+        .partitionBy(key)
         .options(**PACKED_FILE_OPTIONS, quoteAll=True)
         .csv(path)
     )
@@ -267,6 +271,47 @@ def run_refresh(
     return spark.read.parquet(path)
 
 
+# -- upkeep of the store and the archive -------------------------------------------------
+
+def run_salvage(captures: DataFrame, allowed_hosts: DataFrame, store: DataFrame, out: str) -> DataFrame:
+    """Merge complete lookup visits and what failed ones did load into the store, in visit order.
+
+    Writes a new store snapshot under ``out/store`` and the tabs still to be fetched to ``out/to_fetch``; returns the partial records.
+    """
+    v = materialize(visits_of(filter_hosts(captures, allowed_hosts)).where(F.col("kind") == "lookup"))
+    partial = partial_records(v)
+    updates = typed_records(v).select("visit_id", *RECORD_FIELDS).unionByName(partial)
+    write_store_snapshot(upsert_records(store, updates, "visit_id"), f"{out}/store")
+    tabs_to_fetch(v).write.parquet(f"{out}/to_fetch")
+    return partial
+
+
+def run_prune(captures: DataFrame, allowed_hosts: DataFrame, out: str) -> DataFrame:
+    """Write the captures without the lookup visits that no current record rests on, as a new snapshot under ``out``; the old table stays.
+
+    Returns those visits with their number of snapshots and the size of their HTML.
+    """
+    spent = materialize(spent_visits(visits_of(filter_hosts(captures, allowed_hosts))))
+    sizes = captures.select("visit_id", "capture_id", "url", F.octet_length("html").alias("bytes")).join(spent.select("visit_id"), "visit_id", "left_semi")
+    write_store_snapshot(captures.join(spent.select("visit_id"), "visit_id", "left_anti").select(captures.columns), out)
+    return spent.join(visit_sizes(filter_hosts(sizes, allowed_hosts)), "visit_id")
+
+
+def run_revisit_plan(captures: DataFrame, allowed_hosts: DataFrame, out: str) -> DataFrame:
+    """Plan the next visits to known companies; each day's ids are written as a packed id file under ``out/day=<n>/``."""
+    allowed = filter_hosts(captures.select("url", "captured_at"), allowed_hosts)
+    plan = materialize(revisit_plan(visits_of(filter_hosts(captures, allowed_hosts)), allowed.agg(F.max("captured_at").alias("now"))))
+    write_packed_ids(daily_lists(plan), out, "day")
+    return plan
+
+
+def run_locate_fields(captures: DataFrame, store: DataFrame, out: str) -> DataFrame:
+    """Find the page elements that hold known values; the best rule of each field is written to ``out``, for ``selector_spec`` to read."""
+    found = materialize(locate_fields(captures, store))
+    best_rules(found).coalesce(1).write.json(out)
+    return found
+
+
 # -- data layout -------------------------------------------------------------------
 
 def run_layout_captures(captures: DataFrame, out: str) -> None:

@@ -19,6 +19,7 @@ from regharvest.operators import sections as S
 from regharvest.operators.copies import drop_copies
 from regharvest.operators.history import company_history, director_terms
 from regharvest.operators.hosts import filter_hosts
+from regharvest.operators.lookalikes import lookalike_names
 from regharvest.storage import checkpoint_root, materialize
 from regharvest.operators.store import record_changes, take_first, upsert_records
 from regharvest.operators.store import export_shape
@@ -376,6 +377,35 @@ def refresh_register(spark: SparkSession, data_dir: str) -> DataFrame:
     return nested_as_json(store)
 
 
+def _new_folder(spark, job):
+    return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex}"
+
+
+def salvage_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What failed lookup visits did load, as partial records. They are merged into a new store snapshot, which lies with the list of
+    tabs still to be fetched in a new folder under the checkpoint folder."""
+    tables = [_table(spark, data_dir, t) for t in ("captures", "allowed_hosts", "store_records")]
+    return nested_as_json(J.run_salvage(*tables, _new_folder(spark, "salvage")))
+
+
+def prune_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup visits that no current record rests on, with their size. The captures without them are written to a new folder
+    under the checkpoint folder."""
+    return J.run_prune(_captures(spark, data_dir), _table(spark, data_dir, "allowed_hosts"), _new_folder(spark, "captures"))
+
+
+def revisit_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known companies in the order in which to visit them again, most expected changes first. Each day's packed id file lies in
+    a new folder under the checkpoint folder."""
+    return J.run_revisit_plan(_captures(spark, data_dir), _table(spark, data_dir, "allowed_hosts"), _new_folder(spark, "revisits"))
+
+
+def locate_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each record field's known values stand on the pages. The best rule per field is written to a new folder under the
+    checkpoint folder."""
+    return J.run_locate_fields(_captures(spark, data_dir), _table(spark, data_dir, "store_records"), _new_folder(spark, "selectors"))
+
+
 # -- the store ---------------------------------------------------------------------------
 
 def upsert_company_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,6 +445,11 @@ def company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.company_groups(_merged_store(spark, data_dir))
 
 
+def lookalike_names_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies of the merged store whose English names are the same as another's, or one character apart."""
+    return lookalike_names(_merged_store(spark, data_dir))
+
+
 def typed_company_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged store as one typed row per company; its lists and the values that don't convert are
     written beside it, in a new folder under the checkpoint folder."""

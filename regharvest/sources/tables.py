@@ -137,12 +137,11 @@ PACKED_FILE_OPTIONS = {
 }
 
 
-def read_packed_files(spark: SparkSession, path: str) -> DataFrame:
-    """The packed id files that a harvest wrote, as ``id_lists`` rows: ``list_id``
-    is the walk's visit id."""
-    files = spark.read.options(**PACKED_FILE_OPTIONS, multiLine=True).schema("company_ids STRING, visit_id BIGINT").csv(path)
+def read_packed_files(spark: SparkSession, path: str, key: str = "visit_id") -> DataFrame:
+    """Packed id files as ``id_lists`` rows: ``list_id`` is the number in the name of their folder, such as a walk's visit id."""
+    files = spark.read.options(**PACKED_FILE_OPTIONS, multiLine=True).schema(f"company_ids STRING, {key} BIGINT").csv(path)
     return files.select(
-        F.col("visit_id").alias("list_id"),
+        F.col(key).alias("list_id"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("exported_at"),
         F.coalesce("company_ids", F.lit("")).alias("company_ids"),
