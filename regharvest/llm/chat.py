@@ -168,15 +168,19 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     Returns ``conv_id``, ``part``, ``n_turns``, ``n_changed`` (turns that were changed), ``cost`` and ``text``.
 
     A conversation of more than ``PART_TURNS`` turn numbers has several rows, whose texts join to the whole in the order of ``part``; each is repaired in a
-    task of its own once the states between them are known. Turns without a number come after the others of part 0. Turns of equal number are ordered by role and text.
+    task of its own once the states between them are known. Turns without a number come last, in a long conversation as a part of their own. Turns of equal number
+    are ordered by role and text.
     Unknown and null roles are cheap to label, null texts are empty, repeated rows count as turns. Turns without a ``conv_id`` belong to no conversation and are left out.
     """
     names = F.create_map(*[F.lit(x) for pair in ROLE_NAMES.items() for x in pair])
-    rows = turns.where("conv_id is not null").select(
+    given = turns.where("conv_id is not null").select(
         F.col("conv_id").cast("string").alias("conv"),
-        F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(0)).cast("long").alias("part"),
+        F.floor(F.col("turn") / PART_TURNS).cast("long").alias("part"),
         names[F.lower(F.trim("role"))].alias("role"), F.coalesce("text", F.lit("")).alias("text"), "turn",
     )
+    ends = given.groupBy("conv").agg(F.max("part").alias("end"), F.count_if(F.col("part").isNull()).alias("loose")).where("loose > 0 and end > 0")
+    loose = given.where("part is null").join(ends, "conv", "left").withColumn("part", F.coalesce(F.col("end") + 1, F.lit(0)))
+    rows = given.where("part is not null").unionByName(loose.select(given.columns))
     order = ["conv", "part", F.asc_nulls_last("turn"), "role", "text"]
     long = rows.select("conv", "part").distinct().withColumn("parts", F.count("*").over(Window.partitionBy("conv"))).where("parts > 1")
     costs = (

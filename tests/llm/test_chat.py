@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -61,3 +62,21 @@ def test_parts_join_to_the_whole(spark, monkeypatch):
         text = "".join(r.text for r in found)
         assert legal(text) and sum(r.cost for r in found) == whole[c].cost
         assert text.count(";") == whole[c].text.count(";") == sum(r.n_turns for r in found)
+
+
+def test_turns_without_a_number_come_last(spark, monkeypatch):
+    # Turns made up for this test: conversation 1 is longer than a part, 2 is not, 3 has no numbers at all.
+    rows = [(1, t, "user" if t % 2 == 0 else "assistant", f"{t};") for t in range(20)] + [(2, 0, "user", "0;")]
+    rows += [(c, None, role, text) for c in (1, 2, 3) for role, text in (("user", "y;"), ("assistant", "x;"))]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+
+    def orders():
+        found = {}
+        for r in chat.format_conversations(turns).orderBy("conv_id", "part").collect():
+            found[r.conv_id] = found.get(r.conv_id, "") + r.text
+        return {c: re.findall(r"\w+;", text) for c, text in found.items()}
+
+    whole = orders()
+    assert whole == {1: [f"{t};" for t in range(20)] + ["x;", "y;"], 2: ["0;", "x;", "y;"], 3: ["x;", "y;"]}
+    monkeypatch.setattr(chat, "PART_TURNS", 7)
+    assert orders() == whole
