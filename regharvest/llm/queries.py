@@ -112,4 +112,6 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule measures of every document, and whether it stays; a document's host is its source."""
-    return rules.check_documents(_table(spark, data_dir, "documents"), "source")
+    judged = rules.check_documents(_table(spark, data_dir, "documents"), "source")
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *[c for c in judged.columns if c not in first])
