@@ -169,3 +169,15 @@ def test_nested_elements_take_linear_time_and_memory():
     parse_columns("<div>" * 200_000)
     assert tracemalloc.get_traced_memory()[1] < 300e6
     tracemalloc.stop()
+
+
+def test_large_pages_are_parsed_in_smaller_output_batches():
+    import pyarrow as pa
+
+    from regharvest.functions.html import nodes_batches
+
+    pages = ["<p>" + "x" * n for n in (300_000, 300_000, 700_000, 3_000_000, 5)] + [None]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(6)), pa.array(pages)], names=["id", "html"])
+    out = list(nodes_batches([batch], "html", ["id"]))
+    assert [b.column("id").to_pylist() for b in out] == [[0, 1], [2], [3], [4, 5]]
+    assert list(nodes_batches([batch.slice(0, 0)], "html", ["id"])) == []
