@@ -6,13 +6,12 @@ the attention model over its subword ids, and how frequent the word is among all
 
 from __future__ import annotations
 
-import random
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regharvest.llm import attention
@@ -20,18 +19,18 @@ from regharvest.llm.bpe import SPLIT_PATTERN, _gather, _table
 from regharvest.llm.textkit import NOT_SPACE, lower, prefix_hashes, span_hashes, text_chunks, words
 from regharvest.storage import materialize
 
-#: About so many training texts choose the frequent words. Counts and the attention model cover all.
-SAMPLE_ROWS = 6_000
-
 #: The training texts are dealt into 64 parts. Each round learns from the parts up to the next of these numbers: a few texts first, so that all tasks soon go on from common weights.
 ROUNDS = (0, 1, 4, 16, 64)
 
 #: A task learns from no fewer words than this, unless there are no more.
 TASK_WORDS = 250_000
 
-#: So many frequent words are looked up in every task; the others' counts are joined.
+#: At most so many words, the most frequent of all training texts, are looked up in every task; the others' counts are joined.
 FREQUENT_WORDS = 150_000
 
+#: How much word frequencies can weigh against the attention model.
+SHARES = np.array([0.05, 0.1, 0.2, 0.3, 0.45, 0.6, 0.75, 0.9])
+
 #: Stands for the end of a text among the hashes of words.
 END = np.uint64(1)
 
@@ -49,11 +48,11 @@ def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...
 class Words:
     """Frequent words by hash: their subword ids (``spelled``), and their counts in all training texts."""
 
-    def __init__(self, hashes: np.ndarray, ids: list[list[int]]):
+    def __init__(self, hashes: np.ndarray, ids: list[list[int]], counts: np.ndarray):
         order = np.argsort(hashes)
         self.hashes = hashes[order]
         self.spelled = _table([ids[i] for i in order.tolist()], int)
-        self.counts = np.zeros(len(hashes))
+        self.counts = counts[order].astype(float)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Each hash's place, or -1."""
@@ -61,20 +60,54 @@ class Words:
         return np.where(self.hashes[at] == hashes, at, -1)
 
 
-def _choose(sample: list[str], ranks: dict[bytes, int]) -> Words:
-    """Frequent words of the sample."""
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word and the end stand in a batch of texts, and how the word is spelled."""
+    for batch in batches:
+        found = [pa.table({"word": pa.array([int(END)]), "spelled": pa.array([b""]), "n": pa.array([batch.num_rows])})]
+        for _, _, data, offsets in text_chunks(batch.column(0)):
+            data = lower(data)
+            hashes, starts, ends, _ = _word_hashes(data, offsets)
+            one, at, n = np.unique(hashes, return_index=True, return_counts=True)
+            raw = data.tobytes()
+            spelled = [raw[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
+            found.append(pa.table({"word": one.view(np.int64), "spelled": pa.array(spelled, pa.binary()), "n": n}))
+        found = pa.concat_tables(found).group_by("word").aggregate([("spelled", "one"), ("n", "sum")])
+        yield from found.select(["word", "spelled_one", "n_sum"]).rename_columns(["word", "spelled", "n"]).to_batches()
+
+
+def _choose(counted: pa.Table, ranks: dict[bytes, int]) -> Words:
+    """The words of a table of ``word``, ``spelled`` and ``n``, and the end."""
     encoding, end = _encoding(ranks), max(ranks.values()) + 1
-    hashes, spelled = [np.array([END])], {}
-    for _, _, data, offsets in text_chunks(pa.array(sample, pa.string())):
-        data = lower(data)
-        found, starts, ends, _ = _word_hashes(data, offsets)
-        one, at = np.unique(found, return_index=True)
-        raw = data.tobytes()
-        spelled |= {h: raw[a:b] for h, a, b in zip(one.tolist(), starts[at].tolist(), ends[at].tolist(), strict=True)}
-        hashes.append(found)
-    found, counts = np.unique(np.concatenate(hashes), return_counts=True)
-    found = np.union1d(found[np.argsort(-counts, kind="stable")][:FREQUENT_WORDS], [END])
-    return Words(found, [[end] if h == int(END) else encoding.encode_ordinary(" " + spelled[h].decode()) for h in found.tolist()])
+    hashes, n = counted["word"].to_numpy().view(np.uint64), counted["n"].to_numpy()
+    ids = [[end] if h == int(END) else encoding.encode_ordinary(" " + w.decode()) for h, w in zip(hashes.tolist(), counted["spelled"].to_pylist(), strict=True)]
+    if END not in hashes:
+        hashes, ids, n = np.r_[hashes, END], [*ids, [end]], np.r_[n, 0]
+    return Words(hashes, ids, n)
+
+
+def _frequent(counts: DataFrame, ranks: dict[bytes, int]) -> Words:
+    """The most frequent words. Words that are equally frequent are taken together or not at all."""
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toArrow()
+    n, words = (c.to_numpy() for c in sizes.columns)
+    fit = n[np.cumsum(words) <= FREQUENT_WORDS]
+    least = int(fit[-1]) if len(fit) else 1 << 62
+    return _choose(counts.where((F.col("n") >= least) | (F.col("word") == int(END))).toArrow(), ranks)
+
+
+def _subwords(ranks: dict[bytes, int]):
+    """How often each subword id occurs, from a batch of ``word``, ``spelled`` and ``n``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding, often = _encoding(ranks), np.zeros(max(ranks.values()) + 2)
+        for batch in batches:
+            word, spelled, n = batch.columns
+            ids = [[len(often) - 1] if h == int(END) else encoding.encode_ordinary(" " + w.decode()) for h, w in zip(word.to_pylist(), spelled.to_pylist(), strict=True)]
+            flat, _, size = _table(ids, int)
+            often += np.bincount(flat, np.repeat(n.to_numpy(), size), len(often))
+        used = np.flatnonzero(often)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(often[used])], ["id", "n"])
+
+    return run
 
 
 def _untrained(often: np.ndarray, ranks: dict[bytes, int]) -> attention.Model:
@@ -136,24 +169,6 @@ def _learn(training: DataFrame, total: int, frequent: Words, model: attention.Mo
     return model
 
 
-def _count(frequent: Words, ranks: dict[bytes, int]):
-    """Counts of the frequent words in a batch, at -1 the number of all words and ends, and from -2 downwards the counts of the subword ids."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks)
-        total, counts, often = 0, np.zeros(len(frequent.hashes), np.int64), np.zeros(max(ranks.values()) + 2, np.int64)
-        for batch in batches:
-            for _, _, data, offsets in text_chunks(batch.column(0)):
-                _, at, ids, _, _ = _spell(frequent, encoding, lower(data), offsets)
-                counts += np.bincount(at[at >= 0], minlength=len(counts))
-                often += np.bincount(ids, minlength=len(often))
-                total += len(at)
-        seen, used = np.flatnonzero(counts), np.flatnonzero(often)
-        yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, seen, -2 - used]), pa.array(np.r_[total, counts[seen], often[used]])], ["word", "n"])
-
-    return run
-
-
 def _spell(frequent: Words, encoding: tiktoken.Encoding, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """For all words and ends: hash and place among the frequent words (or -1); all their subword ids, where each word's start, and each text's first word.
 
@@ -191,46 +206,29 @@ def _chances(frequent: Words, model: attention.Model, encoding: tiktoken.Encodin
     return hashes, at, np.add.reduceat(chance, edges[:-1]) + after - start, first
 
 
-def _frequency_share(sample: DataFrame, frequent: Words, total: int, model: attention.Model, ranks: dict[bytes, int]) -> float:
-    """How much word frequencies weigh against the attention model: the share under which the sampled texts are most likely.
+_SCORED = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, scores array<double>, fits array<double>, words array<long>, chances array<float>"
 
-    Each word's own occurrence is taken out of its count. Tasks count how often the frequency is how many times the model's probability, in steps of 2 %.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, found = _encoding(ranks), np.zeros(4001, np.int64)
-        for batch in batches:
-            for _, _, data, offsets in text_chunks(batch.column(0)):
-                _, at, chance, _ = _chances(frequent, model, encoding, data, offsets)
-                often = np.where(at >= 0, np.maximum(frequent.counts[at] - 1, 0), 0) / max(total, 1)
-                steps = 50 * (np.log(often + 1e-300) - chance)
-                found += np.bincount(np.clip(np.rint(steps), -2000, 2000).astype(np.int64) + 2000, minlength=4001)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(4001)), pa.array(found)], ["step", "n"])
-
-    counted = sample.select("text").mapInArrow(run, "step long, n long").groupBy("step").agg(F.sum("n").alias("n")).where("n > 0").toArrow()
-    step, n = (c.to_numpy() for c in counted.columns)
-    times, share = np.exp((step - 2000) / 50), 0.5
-    for _ in range(30 if n.sum() else 0):
-        share = min(0.95, max(0.05, float(np.average(share * times / (share * times + 1 - share), weights=n))))
-    return share
 
+def _score(frequent: Words, total: int, model: attention.Model, ranks: dict[bytes, int]):
+    """A row for each text: the scores of its frequent words and its end, and its other words with their log probability by the attention model.
 
-_SCORED = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, words array<long>, chances array<float>"
-
+    There is a score for each of ``SHARES``. ``fits`` are the same with each word's own occurrence taken out of its count.
+    """
 
-def _score(frequent: Words, total: int, share: float, model: attention.Model, ranks: dict[bytes, int]):
-    """A row for each text: the scores of its frequent words and its end, and its other words with their log probability by the attention model."""
+    def mix(often: np.ndarray, chance: np.ndarray, first: np.ndarray) -> pa.Array:
+        sums = [np.add.reduceat(np.log10(often * (share / max(total, 1)) + chance * (1 - share) + 1e-300), first) for share in SHARES]
+        return pa.ListArray.from_arrays(np.arange(len(first) + 1, dtype=np.int32) * len(SHARES), pa.array(np.stack(sums, axis=1).ravel()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, rng = _encoding(ranks), np.random.default_rng()
-        known = frequent.counts * share / max(total, 1)
         plain = np.log10(frequent.counts + 1)
         for batch in batches:
             for i, j, data, offsets in text_chunks(batch.column(2)):
                 hashes, at, chance, first = _chances(frequent, model, encoding, data, offsets)
                 usual, rare = at >= 0, np.flatnonzero(at < 0)
-                mixed = np.where(usual, np.log10(known[at] + (1 - share) * np.exp(chance) + 1e-300), 0)
                 seen = usual & (frequent.counts[at] > 0)
+                place = np.r_[0, np.cumsum(usual)][first[:-1]]  # a text's first frequent word; its end is one
+                often, likely = frequent.counts[at[usual]], np.exp(chance[usual])
                 lists = pa.array(np.searchsorted(rare, first).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -238,7 +236,9 @@ def _score(frequent: Words, total: int, share: float, model: attention.Model, ra
                         batch.column(0).slice(i, j - i),
                         batch.column(1).slice(i, j - i),
                         pa.array(np.diff(first)),
-                        *(pa.array(np.add.reduceat(x, first[:-1])) for x in (seen.astype(np.int64), np.where(usual, plain[at], 0), mixed)),
+                        *(pa.array(np.add.reduceat(x, first[:-1])) for x in (seen.astype(np.int64), np.where(usual, plain[at], 0))),
+                        mix(often, likely, place),
+                        mix(np.maximum(often - 1, 0), likely, place),
                         pa.ListArray.from_arrays(lists, pa.array(hashes[rare].view(np.int64))),
                         pa.ListArray.from_arrays(lists, pa.array(chance[rare].astype(np.float32))),
                     ],
@@ -255,43 +255,44 @@ def score_texts(docs: DataFrame, ranks: dict[bytes, int], passes: int = 1) -> Da
     training text), ``train_tokens`` (words and ends of all training texts), ``base_score`` (log10 probability by word counts alone, one added to each)
     and ``score`` (log10 probability by the model). Null and empty texts are an end. A null ``held_out`` counts as false.
 
-    Word counts cover all training texts. Frequent words are counted and looked up within tasks; the counts of the others, which no text
-    has many of, come from a shuffle by word. The attention model learns from all training texts too; a sample only chooses the words that tasks count themselves.
+    Word counts, the attention model and the share of word frequencies in a word's probability all come from all training texts. Frequent words are
+    looked up within tasks; the counts of the others, which no text has many of, come from a shuffle by word.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("held_out", F.lit(False)).alias("held_out"), "text")
     training = docs.where("not held_out")
-    every = max(1, docs.count() // SAMPLE_ROWS)
-    chosen = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).where("text is not null").select("text")
-    texts = chosen.toArrow().column(0).to_pylist()
-    random.Random(0).shuffle(texts)
-    frequent = _choose(texts, ranks)
-    counted = training.select("text").mapInArrow(_count(frequent, ranks), "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
-    word, n = (counted.column(k).to_numpy() for k in range(2))
-    frequent.counts[word[word >= 0]] = n[word >= 0]
-    total = int(n[word == -1].sum())
+    counts = training.select("text").mapInArrow(_tally, "word long, spelled binary, n long")
+    counts = materialize(counts.groupBy("word", "spelled").agg(F.sum("n").alias("n")))
+    total, different = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    frequent = _frequent(counts, ranks)
+    used = counts.mapInArrow(_subwords(ranks), "id long, n double").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     often = np.zeros(max(ranks.values()) + 2)
-    often[-2 - word[word < -1]] = n[word < -1]
+    often[used["id"].to_numpy()] = used["n"].to_numpy()
     model = _learn(training, total, frequent, _untrained(often, ranks), ranks, passes)
-    share = _frequency_share(chosen, frequent, total, model, ranks)
 
-    scored = materialize(docs.mapInArrow(_score(frequent, total, share, model, ranks), _SCORED))
-    by_word = Window.partitionBy("word")
-    rare = (
+    scored = materialize(docs.mapInArrow(_score(frequent, total, model, ranks), _SCORED))
+    rare = materialize(
         scored.select("row", "held_out", F.explode(F.arrays_zip("words", "chances")).alias("pair"))
-        .select("row", F.col("pair.words").alias("word"), F.col("pair.chances").alias("chance"), (~F.col("held_out")).cast("int").alias("learnt"))
-        .withColumns({"count": F.sum("learnt").over(by_word), "place": F.row_number().over(by_word.orderBy("row"))})
+        .select("row", F.col("pair.words").alias("word"), F.exp("pair.chances").alias("chance"), (~F.col("held_out")).cast("int").alias("learnt"))
+        .withColumn("count", F.sum("learnt").over(Window.partitionBy("word")))
+        .drop("word")
     )
-    known = F.col("count") > 0
-    mixed = F.log10(F.col("count") * (share / max(total, 1)) + F.exp("chance") * (1 - share) + 1e-300)
-    rest = materialize(
-        rare.groupBy("row").agg(
-            F.sum(F.log10(F.col("count") + 1)).alias("rare_base"),
-            F.sum(mixed).alias("rare_score"),
-            F.sum(known.cast("int")).alias("rare_known"),
-            F.sum((known & (F.col("place") == 1)).cast("int")).alias("different"),
-        )
+
+    def mixed(count: Column, share: float) -> Column:
+        return F.log10(count * (share / max(total, 1)) + F.col("chance") * (1 - share) + 1e-300)
+
+    # The share under which the training texts are most likely, each word's own occurrence taken out of its count.
+    fits = np.zeros(len(SHARES))
+    for found in (
+        scored.where("not held_out").agg(*(F.sum(F.col("fits")[k]) for k in range(len(SHARES)))),
+        rare.where("learnt = 1").agg(*(F.sum(mixed(F.col("count") - 1, share)) for share in SHARES.tolist())),
+    ):
+        fits += [x or 0 for x in found.first()]
+    best = int(np.argmax(fits))
+    rest = rare.groupBy("row").agg(
+        F.sum(F.log10(F.col("count") + 1)).alias("rare_base"),
+        F.sum(mixed(F.col("count"), float(SHARES[best]))).alias("rare_score"),
+        F.sum((F.col("count") > 0).cast("int")).alias("rare_known"),
     )
-    different = int((frequent.counts > 0).sum()) + (rest.agg(F.sum("different")).first()[0] or 0)
     return scored.join(rest, "row", "left").select(
         "doc_id",
         "held_out",
@@ -299,5 +300,5 @@ def score_texts(docs: DataFrame, ranks: dict[bytes, int], passes: int = 1) -> Da
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(total + different + 1))).alias("base_score"),
-        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
+        (F.col("scores")[best] + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
     )
