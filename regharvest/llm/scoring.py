@@ -10,13 +10,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regharvest.llm import attention
 from regharvest.llm.bpe import SPLIT_PATTERN, _gather, _table
-from regharvest.llm.textkit import NOT_SPACE, lower, prefix_hashes, span_hashes, text_chunks, words
+from regharvest.llm.textkit import NOT_SPACE, lower, prefix_hashes, span_hashes, text_bytes, text_chunks, words
 from regharvest.storage import materialize
 
 #: The training texts are dealt into 64 parts. Each round learns from the parts up to the next of these numbers: a few texts first, so that all tasks soon go on from common weights.
@@ -35,8 +36,32 @@ SHARES = np.array([0.05, 0.1, 0.2, 0.3, 0.45, 0.6, 0.75, 0.9])
 END = np.uint64(1)
 
 
-def _encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN.removeprefix("(?U)"), mergeable_ranks=ranks, special_tokens={})
+class Subwords:
+    """Spells words in subword ids."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN.removeprefix("(?U)"), mergeable_ranks=ranks, special_tokens={})
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.sizes[list(ranks.values())] = [len(token) for token in ranks]
+
+    def spell(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of the words at these places of ``data``, each after a space: all ids, and each word's first and how many it has."""
+        sizes = ends - starts + 1
+        edges = np.r_[0, np.cumsum(sizes)]
+        joined = _gather(np.r_[np.uint8(32), data], starts, sizes)
+        joined[edges[:-1]] = 32
+        ids = self.encoding.encode_to_numpy(joined.tobytes().decode(), disallowed_special=())
+        at = np.r_[0, np.cumsum(self.sizes[ids])]
+        first = np.searchsorted(at, edges)
+        if (at[first] == edges).all():
+            return ids, first[:-1], np.diff(first)
+        # Where words end and begin with white space outside ASCII, an id can hold parts of both.
+        raw = joined.tobytes()
+        return _table([self.encoding.encode_ordinary(raw[a:b].decode()) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)], int)
+
+
+def _encoding(ranks: dict[bytes, int]) -> Subwords:
+    return Subwords(ranks)
 
 
 def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -48,10 +73,10 @@ def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...
 class Words:
     """Frequent words by hash: their subword ids (``spelled``), and their counts in all training texts."""
 
-    def __init__(self, hashes: np.ndarray, ids: list[list[int]], counts: np.ndarray):
+    def __init__(self, hashes: np.ndarray, spelled: tuple[np.ndarray, np.ndarray, np.ndarray], counts: np.ndarray):
         order = np.argsort(hashes)
         self.hashes = hashes[order]
-        self.spelled = _table([ids[i] for i in order.tolist()], int)
+        self.spelled = spelled[0], spelled[1][order], spelled[2][order]
         self.counts = counts[order].astype(float)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
@@ -77,12 +102,12 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _choose(counted: pa.Table, ranks: dict[bytes, int]) -> Words:
     """The words of a table of ``word``, ``spelled`` and ``n``, and the end."""
-    encoding, end = _encoding(ranks), max(ranks.values()) + 1
-    hashes, n = counted["word"].to_numpy().view(np.uint64), counted["n"].to_numpy()
-    ids = [[end] if h == int(END) else encoding.encode_ordinary(" " + w.decode()) for h, w in zip(hashes.tolist(), counted["spelled"].to_pylist(), strict=True)]
-    if END not in hashes:
-        hashes, ids, n = np.r_[hashes, END], [*ids, [end]], np.r_[n, 0]
-    return Words(hashes, ids, n)
+    words = counted.filter(pc.not_equal(counted["word"], int(END)))
+    data, offsets = text_bytes(words["spelled"])
+    ids, start, size = _encoding(ranks).spell(data, offsets[:-1], offsets[1:])
+    ends = pc.sum(counted.filter(pc.equal(counted["word"], int(END)))["n"]).as_py() or 0
+    spelled = np.r_[ids, max(ranks.values()) + 1], np.r_[start, len(ids)], np.r_[size, 1]
+    return Words(np.r_[words["word"].to_numpy().view(np.uint64), END], spelled, np.r_[words["n"].to_numpy(), ends])
 
 
 def _frequent(counts: DataFrame, ranks: dict[bytes, int]) -> Words:
@@ -94,16 +119,17 @@ def _frequent(counts: DataFrame, ranks: dict[bytes, int]) -> Words:
     return _choose(counts.where((F.col("n") >= least) | (F.col("word") == int(END))).toArrow(), ranks)
 
 
-def _subwords(ranks: dict[bytes, int]):
-    """How often each subword id occurs, from a batch of ``word``, ``spelled`` and ``n``."""
+def _subwords(frequent: Words, ranks: dict[bytes, int]):
+    """How often each subword id occurs in words that aren't frequent, from a batch of ``word``, ``spelled`` and ``n``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, often = _encoding(ranks), np.zeros(max(ranks.values()) + 2)
+        encoding = _encoding(ranks)
+        often = np.zeros(len(encoding.sizes))
         for batch in batches:
-            word, spelled, n = batch.columns
-            ids = [[len(often) - 1] if h == int(END) else encoding.encode_ordinary(" " + w.decode()) for h, w in zip(word.to_pylist(), spelled.to_pylist(), strict=True)]
-            flat, _, size = _table(ids, int)
-            often += np.bincount(flat, np.repeat(n.to_numpy(), size), len(often))
+            rare = np.flatnonzero(frequent.find(batch.column(0).to_numpy().view(np.uint64)) < 0)
+            data, offsets = text_bytes(batch.column(1))
+            ids, _, size = encoding.spell(data, offsets[rare], offsets[rare + 1])
+            often += np.bincount(ids, np.repeat(batch.column(2).to_numpy()[rare], size), len(often))
         used = np.flatnonzero(often)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(often[used])], ["id", "n"])
 
@@ -169,7 +195,7 @@ def _learn(training: DataFrame, total: int, frequent: Words, model: attention.Mo
     return model
 
 
-def _spell(frequent: Words, encoding: tiktoken.Encoding, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+def _spell(frequent: Words, encoding: Subwords, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """For all words and ends: hash and place among the frequent words (or -1); all their subword ids, where each word's start, and each text's first word.
 
     ``data`` is in lower case.
@@ -181,9 +207,7 @@ def _spell(frequent: Words, encoding: tiktoken.Encoding, data: np.ndarray, offse
     _, one, which = np.unique(hashes[rare], return_index=True, return_inverse=True)
     texts = np.repeat(np.arange(len(offsets) - 1), np.diff(first) + 1)
     word = (rare - texts[rare])[one]  # ends don't count among the words of the bytes
-    raw = data.tobytes()
-    spans = zip(starts[word].tolist(), ends[word].tolist(), strict=True)
-    more, more_start, more_size = _table([encoding.encode_ordinary(" " + raw[a:b].decode()) for a, b in spans], int)
+    more, more_start, more_size = encoding.spell(data, starts[word], ends[word])
     flat, start, size = frequent.spelled
     spelled = at.copy()
     spelled[rare] = len(size) + which
@@ -192,7 +216,7 @@ def _spell(frequent: Words, encoding: tiktoken.Encoding, data: np.ndarray, offse
     return hashes, at, ids, np.r_[0, np.cumsum(sizes)], first + np.arange(len(offsets))
 
 
-def _chances(frequent: Words, model: attention.Model, encoding: tiktoken.Encoding, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+def _chances(frequent: Words, model: attention.Model, encoding: Subwords, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """For all words and ends: hash, place among the frequent words (or -1), and log probability by the attention model; and each text's first word.
 
     A word is its subword ids, followed by one that starts the next word or ends the text: otherwise the probability of "sun" would include
@@ -216,7 +240,7 @@ def _score(frequent: Words, total: int, model: attention.Model, ranks: dict[byte
     """
 
     def mix(often: np.ndarray, chance: np.ndarray, first: np.ndarray) -> pa.Array:
-        sums = [np.add.reduceat(np.log10(often * (share / max(total, 1)) + chance * (1 - share) + 1e-300), first) for share in SHARES]
+        sums = [np.add.reduceat(np.log(often * (share / max(total, 1)) + chance * (1 - share) + 1e-300), first) / np.log(10) for share in SHARES]
         return pa.ListArray.from_arrays(np.arange(len(first) + 1, dtype=np.int32) * len(SHARES), pa.array(np.stack(sums, axis=1).ravel()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,9 +288,10 @@ def score_texts(docs: DataFrame, ranks: dict[bytes, int], passes: int = 1) -> Da
     counts = materialize(counts.groupBy("word", "spelled").agg(F.sum("n").alias("n")))
     total, different = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = _frequent(counts, ranks)
-    used = counts.mapInArrow(_subwords(ranks), "id long, n double").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    often = np.zeros(max(ranks.values()) + 2)
-    often[used["id"].to_numpy()] = used["n"].to_numpy()
+    used = counts.mapInArrow(_subwords(frequent, ranks), "id long, n double").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    ids, start, size = frequent.spelled
+    often = np.bincount(_gather(ids, start, size), np.repeat(frequent.counts, size), max(ranks.values()) + 2)
+    often[used["id"].to_numpy()] += used["n"].to_numpy()
     model = _learn(training, total, frequent, _untrained(often, ranks), ranks, passes)
 
     scored = materialize(docs.mapInArrow(_score(frequent, total, model, ranks), _SCORED))
